@@ -64,10 +64,16 @@ def gold_feed(master: DataFrame, n: int | None = 500) -> DataFrame:
     return rows if n is None else rows.limit(n)
 
 
-def filter_sensors(feed: DataFrame, ids: Sequence[str] | Column | None = None) -> DataFrame:
-    """Keep the selected sensors (exact ids; NULL never selected); all rows when ``ids`` is None."""
+def filter_sensors(feed: DataFrame, ids: Sequence[str] | DataFrame | None = None) -> DataFrame:
+    """Keep the selected sensors (exact ids; NULL never selected); all rows when ``ids`` is None.
+
+    ``ids`` is a list of ids, or a DataFrame with a ``sensor_id`` column when the
+    selection is itself computed (it is then applied as a semi-join).
+    """
     if ids is None:
         return feed
+    if isinstance(ids, DataFrame):
+        return feed.join(ids.select("sensor_id").where(F.col("sensor_id").isNotNull()), "sensor_id", "left_semi")
     return feed.where(F.col("sensor_id").isin(list(ids)))
 
 
@@ -76,7 +82,9 @@ def filter_metric(feed: DataFrame, pattern: str = "vibration") -> DataFrame:
     return feed.where(F.lower(F.col("metric_name")).contains(pattern.lower()))
 
 
-def recent_records(feed: DataFrame, order: Sequence[Column], ids: Sequence[str] | None = None, n: int = 20) -> DataFrame:
+def recent_records(
+    feed: DataFrame, order: Sequence[Column], ids: Sequence[str] | DataFrame | None = None, n: int = 20
+) -> DataFrame:
     """Preview table: the first ``n`` feed rows of the selected sensors, in feed order."""
     return filter_sensors(feed, ids).orderBy(*order).limit(n)
 

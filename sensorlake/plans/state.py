@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import state
+from sensorlake.plans import readings as readings_sql
 from sensorlake.plans.readings import bronze_readings
 from sensorlake.sources.tables import read_table
 
@@ -29,3 +30,63 @@ def upsert_late_loss(spark: SparkSession, root: str) -> DataFrame:
     target = read_table(spark, root, "master_state")
     source = bronze_readings(spark, root)
     return state.late_loss(state.upsert_latest(target, source, "drop"), state.upsert_latest(target, source, "keep"))
+
+
+# Reference SQL (DuckDB dialect) for the current-state jobs.
+_BRONZE_CTE_SQL = readings_sql.MESSAGES_CLASSIFIED_SQL + "," + readings_sql.TYPED_FIELDS_SQL + r""",
+bronze AS (
+  SELECT topic, kafka_partition, kafka_offset, create_time_ms, sensor_id, metric_name, metric_value,
+         reading_time AS last_updated_at FROM typed
+)"""
+
+_NEWEST_FIRST_SQL = (
+    "last_updated_at DESC NULLS FIRST, create_time_ms DESC, topic DESC, kafka_partition DESC, kafka_offset DESC"
+)
+
+LATEST_PER_SENSOR_SQL = "WITH" + _BRONZE_CTE_SQL + f"""
+SELECT sensor_id, metric_name, metric_value, last_updated_at FROM bronze
+QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY {_NEWEST_FIRST_SQL}) = 1"""
+
+_UPSERT_DROP_CTE_SQL = "WITH" + _BRONZE_CTE_SQL + f""",
+batch AS (
+  SELECT sensor_id, metric_name, metric_value, last_updated_at FROM bronze
+  WHERE (SELECT count(*) FROM master_state) = 0
+     OR last_updated_at > (SELECT max(last_updated_at) FROM master_state)
+  QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY {_NEWEST_FIRST_SQL}) = 1
+),
+upsert_drop AS (
+  SELECT * FROM master_state t
+  WHERE t.sensor_id IS NULL OR t.sensor_id NOT IN (SELECT sensor_id FROM batch WHERE sensor_id IS NOT NULL)
+  UNION ALL SELECT * FROM batch
+)"""
+
+UPSERT_SENSOR_MASTER_SQL = _UPSERT_DROP_CTE_SQL + "\nSELECT * FROM upsert_drop"
+
+_UPSERT_KEEP_CTE_SQL = f""",
+candidates AS (
+  SELECT sensor_id, metric_name, metric_value, last_updated_at, 0 AS from_source,
+         NULL::BIGINT AS create_time_ms, NULL::VARCHAR AS topic, NULL::INTEGER AS kafka_partition,
+         NULL::BIGINT AS kafka_offset
+  FROM master_state WHERE sensor_id IS NOT NULL
+  UNION ALL
+  SELECT sensor_id, metric_name, metric_value, last_updated_at, 1, create_time_ms, topic, kafka_partition, kafka_offset
+  FROM bronze
+),
+upsert_keep AS (
+  SELECT sensor_id, metric_name, metric_value, last_updated_at FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY last_updated_at DESC NULLS FIRST, from_source DESC,
+                             create_time_ms DESC NULLS LAST, topic DESC NULLS LAST, kafka_partition DESC NULLS LAST,
+                             kafka_offset DESC NULLS LAST) = 1
+  UNION ALL SELECT * FROM master_state WHERE sensor_id IS NULL
+)"""
+
+UPSERT_SENSOR_MASTER_KEEP_LATE_SQL = "WITH" + _BRONZE_CTE_SQL + _UPSERT_KEEP_CTE_SQL + "\nSELECT * FROM upsert_keep"
+
+UPSERT_LATE_LOSS_SQL = _UPSERT_DROP_CTE_SQL + _UPSERT_KEEP_CTE_SQL + r"""
+SELECT coalesce(d.sensor_id, k.sensor_id) AS sensor_id, d.metric_value AS drop_value,
+       d.last_updated_at AS drop_updated_at, k.metric_value AS keep_value, k.last_updated_at AS keep_updated_at
+FROM (SELECT * FROM upsert_drop WHERE sensor_id IS NOT NULL) d
+FULL OUTER JOIN (SELECT * FROM upsert_keep WHERE sensor_id IS NOT NULL) k ON d.sensor_id = k.sensor_id
+WHERE d.sensor_id IS NULL OR k.sensor_id IS NULL
+   OR d.metric_name IS DISTINCT FROM k.metric_name OR d.metric_value IS DISTINCT FROM k.metric_value
+   OR d.last_updated_at IS DISTINCT FROM k.last_updated_at"""
