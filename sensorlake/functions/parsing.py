@@ -90,3 +90,11 @@ def epoch_millis_to_ntz(millis: Column) -> Column:
 def hour_floor(ts: Column) -> Column:
     """Truncate a ``timestamp_ntz`` to the whole hour; NULL stays NULL."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def ntz_literal(moment) -> Column:
+    """A ``timestamp_ntz`` literal from a naive ``datetime`` or text, independent of any time zone."""
+    if isinstance(moment, Column):
+        return moment
+    text = moment.isoformat(sep=" ") if hasattr(moment, "isoformat") else str(moment)
+    return F.lit(text).cast("timestamp_ntz")

@@ -13,12 +13,10 @@ row per run, so a sensor that sends a large share of all readings stays cheap.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.parsing import hour_floor
+from sensorlake.functions.parsing import hour_floor, ntz_literal
 from sensorlake.operators.state import latest_per_key
 
 HISTORY_COLUMNS = ("sensor_id", "metric_name", "metric_value", "ingestion_timestamp", "valid_from", "valid_to")
@@ -34,13 +32,9 @@ LOAD_NEWEST_FIRST = (
 CALENDAR_BROADCAST_LIMIT = 2_000_000
 
 
-def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp_ntz") if isinstance(value, (dt.datetime, str)) else value
-
-
 def snapshot_source(load: DataFrame, run_ts, lookback: str = "24 hours") -> DataFrame:
     """Per non-NULL sensor, its latest load row with reading time in ``(run_ts - lookback, run_ts]``."""
-    r = _ts(run_ts)
+    r = ntz_literal(run_ts)
     window = load.where(
         F.col("sensor_id").isNotNull()
         & (F.col("ingestion_timestamp") > r - F.expr(f"INTERVAL {lookback}"))
@@ -59,7 +53,7 @@ def apply_snapshot(history: DataFrame, source: DataFrame, run_ts, close_deleted:
     missing from the source closes too. Closed versions and unchanged open ones
     are kept as they are, so applying the same run twice changes nothing.
     """
-    r = _ts(run_ts)
+    r = ntz_literal(run_ts)
     hist = history.select(*HISTORY_COLUMNS)
     closed = hist.where(F.col("valid_to").isNotNull())
     open_ = hist.where(F.col("valid_to").isNull())
@@ -193,7 +187,7 @@ def replay_history(load: DataFrame, run_times: DataFrame, close_deleted: bool =
 
 def history_as_of(history: DataFrame, moment) -> DataFrame:
     """Versions valid at ``moment``: started at or before it, and open or closed after it."""
-    t = _ts(moment)
+    t = ntz_literal(moment)
     return history.where(
         (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
     ).select("sensor_id", "metric_name", "metric_value", "ingestion_timestamp", "valid_from")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.health import ACCEPTED_METRICS
+from sensorlake.functions.parsing import ntz_literal
 
 SILVER_REQUIRED = ("sensor_id", "metric_name", "metric_value", "ingestion_timestamp")
 
@@ -61,7 +62,7 @@ def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def check_freshness(envelope: DataFrame, as_of: dt.datetime, within: str = "1 hour") -> DataFrame:
     """Messages received strictly after ``as_of - within`` (no upper bound); stale when none."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {within}")
+    cutoff = ntz_literal(as_of) - F.expr(f"INTERVAL {within}")
     return envelope.agg(F.count_if(F.col("create_time") > cutoff).alias("recent_count")).withColumn(
         "stale", F.col("recent_count") == F.lit(0)
     )
