@@ -21,12 +21,10 @@ from sensorlake.operators.state import latest_per_key
 
 HISTORY_COLUMNS = ("sensor_id", "metric_name", "metric_value", "ingestion_timestamp", "valid_from", "valid_to")
 
-# Latest load row first: newest reading time, then larger staged file and line number.
-LOAD_NEWEST_FIRST = (
-    F.col("ingestion_timestamp").desc(),
-    F.col("stage_file").desc(),
-    F.col("line_no").desc(),
-)
+def load_newest_first() -> tuple[Column, ...]:
+    """Latest load row first: newest reading time, then larger staged file and line number."""
+    return (F.col("ingestion_timestamp").desc(), F.col("stage_file").desc(), F.col("line_no").desc())
+
 
 # Largest calendar (hours between the first and last run) that is broadcast to the tasks.
 CALENDAR_BROADCAST_LIMIT = 2_000_000
@@ -40,7 +38,7 @@ def snapshot_source(load: DataFrame, run_ts, lookback: str = "24 hours") -> Data
         & (F.col("ingestion_timestamp") > r - F.expr(f"INTERVAL {lookback}"))
         & (F.col("ingestion_timestamp") <= r)
     )
-    return latest_per_key(window, order=LOAD_NEWEST_FIRST).select(
+    return latest_per_key(window, order=load_newest_first()).select(
         "sensor_id", "metric_name", "metric_value", "ingestion_timestamp"
     )
 
@@ -144,7 +142,7 @@ def replay_history(load: DataFrame, run_times: DataFrame, close_deleted: bool =
     events = _first_run_at_or_after(events, "ingestion_timestamp", "open_run", calendar, first_run)
     events = events.where(F.col("open_run").isNotNull())
     # At each run only the latest row of each sensor counts.
-    events = latest_per_key(events, keys=("sensor_id", "open_run"), order=LOAD_NEWEST_FIRST)
+    events = latest_per_key(events, keys=("sensor_id", "open_run"), order=load_newest_first())
     # The first run at which the row has left the lookback window.
     events = _first_run_at_or_after(events, "_expires_at", "expire_run", calendar, first_run)
 

@@ -18,17 +18,21 @@ from sensorlake.functions.health import health_band
 LIVE_COLUMNS = ("sensor_id", "metric_name", "current_value", "status", "ts")
 GOLD_COLUMNS = ("sensor_id", "metric_name", "metric_value", "ts", "status")
 
-# Live feed order: newest reading first (NULL time first), then later broker time,
-# larger topic, partition and offset.
-LIVE_ORDER = (
-    F.col("ts").desc_nulls_first(),
-    F.col("create_time_ms").desc_nulls_last(),
-    F.col("topic").desc_nulls_last(),
-    F.col("kafka_partition").desc_nulls_last(),
-    F.col("kafka_offset").desc_nulls_last(),
-)
-# Gold feed order: most recently updated sensor first (NULL time first), then sensor id.
-GOLD_ORDER = (F.col("ts").desc_nulls_first(), F.col("sensor_id").asc_nulls_last())
+def live_order() -> tuple[Column, ...]:
+    """Live feed order: newest reading first (NULL time first), then later broker time,
+    larger topic, partition and offset."""
+    return (
+        F.col("ts").desc_nulls_first(),
+        F.col("create_time_ms").desc_nulls_last(),
+        F.col("topic").desc_nulls_last(),
+        F.col("kafka_partition").desc_nulls_last(),
+        F.col("kafka_offset").desc_nulls_last(),
+    )
+
+
+def gold_order() -> tuple[Column, ...]:
+    """Gold feed order: most recently updated sensor first (NULL time first), then sensor id."""
+    return (F.col("ts").desc_nulls_first(), F.col("sensor_id").asc_nulls_last())
 
 
 def live_feed_rows(staging: DataFrame, n: int | None = 200) -> DataFrame:
@@ -43,7 +47,7 @@ def live_feed_rows(staging: DataFrame, n: int | None = 200) -> DataFrame:
         "topic",
         "kafka_partition",
         "kafka_offset",
-    ).orderBy(*LIVE_ORDER)
+    ).orderBy(*live_order())
     return rows if n is None else rows.limit(n)
 
 
@@ -60,7 +64,7 @@ def gold_feed(master: DataFrame, n: int | None = 500) -> DataFrame:
         "metric_value",
         F.col("last_updated_at").alias("ts"),
         health_band(F.col("metric_value")).alias("status"),
-    ).orderBy(*GOLD_ORDER)
+    ).orderBy(*gold_order())
     return rows if n is None else rows.limit(n)
 
 

@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 
 MASTER_COLUMNS = ("sensor_id", "metric_name", "metric_value", "last_updated_at")
 
-# Newest first; a NULL time ranks above every time. Ties go to the later broker
-# time, then the larger topic, partition and offset.
-NEWEST_FIRST = (
-    F.col("last_updated_at").desc_nulls_first(),
-    F.col("create_time_ms").desc_nulls_last(),
-    F.col("topic").desc_nulls_last(),
-    F.col("kafka_partition").desc_nulls_last(),
-    F.col("kafka_offset").desc_nulls_last(),
-)
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str] = ("sensor_id",), order: Sequence[Column] = NEWEST_FIRST) -> DataFrame:
-    """Keep the first row per key under ``order``; NULL keys form one group."""
-    window = Window.partitionBy(*keys).orderBy(*order)
+def newest_first() -> tuple[Column, ...]:
+    """Newest reading first; a NULL time ranks above every time.
+
+    Ties go to the later broker time, then the larger topic, partition and offset.
+    """
+    return (
+        F.col("last_updated_at").desc_nulls_first(),
+        F.col("create_time_ms").desc_nulls_last(),
+        F.col("topic").desc_nulls_last(),
+        F.col("kafka_partition").desc_nulls_last(),
+        F.col("kafka_offset").desc_nulls_last(),
+    )
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str] = ("sensor_id",), order: Sequence[Column] | None = None) -> DataFrame:
+    """Keep the first row per key under ``order`` (default :func:`newest_first`); NULL keys form one group."""
+    window = Window.partitionBy(*keys).orderBy(*(order or newest_first()))
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -88,7 +91,7 @@ def upsert_latest_keep_late(target: DataFrame, source: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("kafka_partition"),
         F.lit(None).cast("long").alias("kafka_offset"),
     )
-    order = (F.col("last_updated_at").desc_nulls_first(), F.col("_from_source").desc()) + NEWEST_FIRST[1:]
+    order = (F.col("last_updated_at").desc_nulls_first(), F.col("_from_source").desc()) + newest_first()[1:]
     newest = latest_per_key(tgt.unionByName(src), order=order).select(*MASTER_COLUMNS)
     null_targets = target.where(F.col("sensor_id").isNull()).select(*MASTER_COLUMNS)
     return newest.unionByName(null_targets)

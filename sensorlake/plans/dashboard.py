@@ -29,12 +29,12 @@ def gold_feed(spark: SparkSession, root: str) -> DataFrame:
 def recent_records_live(spark: SparkSession, root: str) -> DataFrame:
     """First 20 live-feed rows of the selected sensor, after the feed's limit."""
     feed = serving.live_feed_rows(staging_readings(spark, root))
-    return serving.recent_records(feed, serving.LIVE_ORDER, ids=LIVE_SELECTION, n=20).select(*serving.LIVE_COLUMNS)
+    return serving.recent_records(feed, serving.live_order(), ids=LIVE_SELECTION, n=20).select(*serving.LIVE_COLUMNS)
 
 
 def recent_records_gold(spark: SparkSession, root: str) -> DataFrame:
     """First 10 gold-feed rows with every sensor selected."""
-    return serving.recent_records(gold_feed(spark, root), serving.GOLD_ORDER, ids=None, n=10)
+    return serving.recent_records(gold_feed(spark, root), serving.gold_order(), ids=None, n=10)
 
 
 def trend_series(spark: SparkSession, root: str) -> DataFrame:

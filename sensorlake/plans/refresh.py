@@ -148,7 +148,7 @@ def live_dashboard_refresh(spark: SparkSession, root: str, out: str | None = Non
             "selector": serving.distinct_sensors(feed),
             "box_stats": distribution.box_stats(feed, value="current_value"),
             "trend_series": serving.trend_series(rows),
-            "preview": serving.recent_records(rows, serving.LIVE_ORDER, ids=None, n=20).select(*serving.LIVE_COLUMNS),
+            "preview": serving.recent_records(rows, serving.live_order(), ids=None, n=20).select(*serving.LIVE_COLUMNS),
         }
         written = {}
         for name, df in parts.items():
@@ -170,7 +170,7 @@ def gold_dashboard_refresh(spark: SparkSession, root: str, out: str | None = Non
             "selector": serving.distinct_sensors(feed),
             "density": distribution.value_density(feed),
             "trend_series": feed.select("sensor_id", "ts", F.col("metric_value").alias("value")),
-            "preview": serving.recent_records(feed, serving.GOLD_ORDER, ids=None, n=10),
+            "preview": serving.recent_records(feed, serving.gold_order(), ids=None, n=10),
         }
         written = {}
         for name, df in parts.items():
