@@ -30,8 +30,19 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column, n: int) -> tuple[Column, list[Column]]:
-    """(whether the line has exactly ``n`` well-formed fields, the ``n`` unquoted fields)."""
+    """(whether the line has exactly ``n`` well-formed fields, the ``n`` unquoted fields).
+
+    Lines without a double quote, nearly all of them, are split on commas; only
+    quoted lines go through the full-line pattern.
+    """
     pattern = fields_pattern(n)
-    ok = line.rlike(pattern)
-    fields = [unquote(F.regexp_extract(line, pattern, i + 1)) for i in range(n)]
+    quoted = F.instr(line, '"') > F.lit(0)
+    plain = F.split(line, ",", -1)
+    ok = F.when(quoted, line.rlike(pattern)).otherwise(F.size(plain) == F.lit(n))
+    fields = [
+        unquote(
+            F.when(quoted, F.regexp_extract(line, pattern, i + 1)).otherwise(F.try_element_at(plain, F.lit(i + 1)))
+        )
+        for i in range(n)
+    ]
     return ok, fields

@@ -25,34 +25,55 @@ def _group_key(by: Sequence[str]):
     return [F.col(c) for c in by]
 
 
+def value_counts(df: DataFrame, value: str, by: Sequence[str], materialize: bool = True) -> DataFrame:
+    """Distinct non-NULL values per group with their number of rows (partial aggregation).
+
+    Every later step of the quantile search reads this table several times, so
+    by default it is checkpointed once to the shared checkpoint folder, which
+    also cuts the lineage back to the raw readings.
+    """
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*by, F.col(value).cast("double").alias("v"))
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    return counts.checkpoint(eager=True) if materialize else counts
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     by: Sequence[str],
     probabilities: Sequence[float] = QUARTILES,
-    buckets: int = 256,
+    buckets: int = 64,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group (NULL values ignored).
 
     For a group's sorted values x0..x(n-1), the p-quantile is
     ``x[floor(h)] + (h - floor(h)) * (x[ceil(h)] - x[floor(h)])`` with ``h = (n - 1) p``.
     Returns ``by`` columns, ``n`` and one ``q<i>`` column per probability.
-    ``buckets`` bounds how many distinct values any single ordering step sees
-    (about 1/buckets of a group's distinct values).
     """
-    by = list(by)
-    values = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("v"))
-    distinct = values.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
+    return quantiles_from_counts(value_counts(df, value, by), by, probabilities, buckets)
 
-    # Bucket bounds from a sketch (bounded memory per group), and the group sizes.
+
+def quantiles_from_counts(
+    counts: DataFrame, by: Sequence[str], probabilities: Sequence[float] = QUARTILES, buckets: int = 64
+) -> DataFrame:
+    """Exact quantiles from distinct (value ``v``, count ``c``) rows per group.
+
+    Bucket bounds are sketch quantiles of the distinct values, so each bucket
+    holds about 1/``buckets`` of a group's distinct values; only buckets that
+    contain a wanted position are ordered, one task per bucket.
+    """
+    by = list(by)
     fractions = [i / buckets for i in range(1, buckets)]
-    sketch = values.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
+    sketch = counts.groupBy(*by).agg(
+        F.sum("c").alias("n"),
         F.percentile_approx("v", fractions, 10 * buckets).alias("bounds"),
     )
-    bucketed = join_null_safe(distinct, sketch, by).withColumn(
+    bucketed = join_null_safe(counts, sketch.select(*by, "bounds"), by).withColumn(
         "b", F.size(F.filter(F.col("bounds"), lambda bound: bound < F.col("v")))
-    )
+    ).drop("bounds")
 
     # Rows per bucket and each bucket's first position within its group (small: groups x buckets).
     totals = bucketed.groupBy(*by, "b").agg(F.sum("c").alias("rows"))
@@ -77,8 +98,9 @@ def exact_quantiles(
     chunk = chunk.withColumn("last", F.col("start") + F.sum("c").over(within) - 1).withColumn(
         "first", F.col("last") - F.col("c") + 1
     )
-    hits = join_null_safe(located.select(*by, "b", "i", "side", "k"), chunk.select(*by, "b", "v", "first", "last"), by + ["b"])
-    hits = hits.where((F.col("k") >= F.col("first")) & (F.col("k") <= F.col("last")))
+    hits = join_null_safe(
+        located.select(*by, "b", "i", "side", "k"), chunk.select(*by, "b", "v", "first", "last"), by + ["b"]
+    ).where((F.col("k") >= F.col("first")) & (F.col("k") <= F.col("last")))
 
     picked = hits.groupBy(*by).pivot("side", ["lo", "hi"]).agg(
         *[F.max(F.when(F.col("i") == i, F.col("v"))).alias(f"x{i}") for i in range(len(probabilities))]
@@ -100,21 +122,17 @@ def box_stats(df: DataFrame, value: str = "metric_value", by: Sequence[str] = ("
     ``q3 + 1.5 iqr``, ``outliers`` the number of values outside that interval.
     """
     by = list(by)
-    quart = exact_quantiles(df, value, by).select(
+    counts = value_counts(df, value, by)
+    quart = quantiles_from_counts(counts, by).select(
         *by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(
         *by, (F.col("q1") - 1.5 * iqr).alias("low_fence"), (F.col("q3") + 1.5 * iqr).alias("high_fence")
     )
-    distinct = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, F.col(value).cast("double").alias("v"))
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
     inside = (F.col("v") >= F.col("low_fence")) & (F.col("v") <= F.col("high_fence"))
     whiskers = (
-        join_null_safe(distinct, fences, by)
+        join_null_safe(counts, fences, by)
         .groupBy(*by)
         .agg(
             F.min(F.when(inside, F.col("v"))).alias("whisker_low"),

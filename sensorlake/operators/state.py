@@ -51,9 +51,18 @@ def newer_than_target(source: DataFrame, target: DataFrame, ts: str = "last_upda
 
 
 def _replace_matching(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Target rows whose key no batch row has (NULL matches nothing), plus every batch row."""
-    kept = target.join(batch.select("sensor_id").where(F.col("sensor_id").isNotNull()), "sensor_id", "left_anti")
-    return kept.select(*MASTER_COLUMNS).unionByName(batch.select(*MASTER_COLUMNS))
+    """Target rows whose key no batch row has (NULL matches nothing), plus every batch row.
+
+    One pass: both sides are unioned and a per-sensor window tells whether the
+    sensor has a batch row, so the batch is computed once. Per sensor the window
+    sees its target row(s) and at most one batch row.
+    """
+    rows = target.select(*MASTER_COLUMNS, F.lit(False).alias("_from_batch")).unionByName(
+        batch.select(*MASTER_COLUMNS, F.lit(True).alias("_from_batch"))
+    )
+    rows = rows.withColumn("_has_batch", F.max("_from_batch").over(Window.partitionBy("sensor_id")))
+    keep = F.col("_from_batch") | F.col("sensor_id").isNull() | ~F.col("_has_batch")
+    return rows.where(keep).select(*MASTER_COLUMNS)
 
 
 def upsert_latest_drop_late(target: DataFrame, source: DataFrame) -> DataFrame:
