@@ -200,3 +200,28 @@ def active_sensors_per_hour(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     return silver.groupBy(hour_floor(F.col("ingestion_timestamp")).alias("hour")).agg(
         F.approx_count_distinct("sensor_id", rsd).alias("approx_sensors")
     )
+
+
+def arrival_lateness(bronze: DataFrame, late_after_seconds: int = 3600, accuracy: int = 1000) -> DataFrame:
+    """How late readings reach the broker, per topic: broker time minus device reading time.
+
+    Sizes the lateness bound of the watermarked streaming marts. Readings
+    without a readable time are counted apart. Quantiles come from a sketch,
+    so the whole history can be profiled in one pass.
+    """
+    t = F.col("last_updated_at")
+    reading_instant = F.make_timestamp(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), F.lit("UTC")
+    )
+    seconds = (F.col("create_time_ms") - F.unix_millis(reading_instant)) / F.lit(1000.0)
+    timed = bronze.withColumn("lateness_s", seconds)
+    q = F.percentile_approx(F.col("lateness_s"), [0.5, 0.95, 0.99], accuracy)
+    return timed.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("lateness_s").isNull()).alias("without_time"),
+        q[0].alias("p50_seconds"),
+        q[1].alias("p95_seconds"),
+        q[2].alias("p99_seconds"),
+        F.max("lateness_s").alias("max_seconds"),
+        F.count_if(F.col("lateness_s") > F.lit(late_after_seconds)).alias("late_messages"),
+    )

@@ -67,3 +67,10 @@ SELECT g.metric_name, g.status, g.point_no, g.x,
        sum(exp(-0.5 * ((g.x - v.v) / g.h) ^ 2) / sqrt(2 * pi())) / (g.n * g.h) AS density
 FROM grid g JOIN vals v ON g.metric_name IS NOT DISTINCT FROM v.metric_name AND g.status = v.status
 GROUP BY g.metric_name, g.status, g.point_no, g.x, g.n, g.h"""
+
+
+def arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: how late device readings reach the broker, to size streaming lateness bounds."""
+    from sensorlake.plans.readings import bronze_readings
+
+    return distribution.arrival_lateness(bronze_readings(spark, root))
