@@ -51,10 +51,10 @@ def check_unique(df: DataFrame, keys: Sequence[str] = ("sensor_id",)) -> DataFra
 
 def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     """Row counts of two tables and their absolute difference; a mismatch only warns."""
-    s = source.agg(F.count(F.lit(1)).alias("source_count"))
-    t = target.agg(F.count(F.lit(1)).alias("target_count"))
+    target_count = target.agg(F.count(F.lit(1))).scalar()
     return (
-        s.crossJoin(t)
+        source.agg(F.count(F.lit(1)).alias("source_count"))
+        .withColumn("target_count", target_count)
         .withColumn("difference", F.abs(F.col("source_count") - F.col("target_count")))
         .withColumn("consistent", F.col("difference") == F.lit(0))
     )

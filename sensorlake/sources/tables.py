@@ -44,6 +44,20 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def materialize(df: DataFrame, root: str, name: str, kind: str = "table") -> DataFrame:
+    """Publish a result as a temporary view, or as a Parquet table rebuilt on each run.
+
+    Returns what readers see: the view itself, or the written table read back.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind != "table":
+        raise ValueError(f"kind must be 'table' or 'view', not {kind!r}")
+    df.write.mode("overwrite").parquet(table_path(root, name))
+    return df.sparkSession.read.parquet(table_path(root, name))
+
+
 def empty_source(spark: SparkSession, schema=schemas.DOCUMENT_STORE_SENSORS) -> DataFrame:
     """Typed zero-row placeholder for a source that is declared but not connected."""
     return spark.createDataFrame([], schema)

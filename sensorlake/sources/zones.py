@@ -18,7 +18,11 @@ DEFAULT_ZONES = ("raw", "curated")
 
 
 def publish_zones(rows: DataFrame, zones_root: str, zones: Sequence[str] = DEFAULT_ZONES, name_col: str = "batch_file") -> list[str]:
-    """Write the same rows unchanged to every zone, one partition per file name; returns zone paths."""
+    """Write the same rows unchanged to every zone, one partition per file name; returns zone paths.
+
+    ``rows`` feeds one write per zone, so it is persisted (memory, spilling to
+    disk) for the duration of the writes and the landing selection runs once.
+    """
     rows = rows.persist()
     paths = []
     try:
