@@ -86,3 +86,53 @@ UNION ALL
 SELECT s.sensor_id, s.metric_name, s.metric_value, s.ingestion_timestamp, TIMESTAMP '2025-02-15 00:00:00', NULL
 FROM src s LEFT JOIN open_v o ON o.sensor_id = s.sensor_id
 WHERE o.sensor_id IS NULL OR o.metric_value IS DISTINCT FROM s.metric_value"""
+
+# The full replay stated per run: each sensor's state at every successful run
+# (latest load row at or before the run, present when inside the 24-hour
+# window), then one version per stretch of equal states.
+_RUN_STATES_SQL = loading_sql.LOAD_TABLE_CTE_SQL + """,
+runs AS (SELECT DISTINCT run_ts FROM refresh_runs WHERE run_status = 'success'),
+rows_ AS (
+  SELECT sensor_id, metric_name, metric_value, ingestion_timestamp FROM load_table
+  WHERE sensor_id IS NOT NULL AND ingestion_timestamp IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sensor_id, ingestion_timestamp ORDER BY stage_file DESC, line_no DESC) = 1
+),
+grid AS (SELECT s.sensor_id, r.run_ts FROM (SELECT DISTINCT sensor_id FROM rows_) s CROSS JOIN runs r),
+states AS (
+  SELECT g.sensor_id, g.run_ts, l.metric_name, l.metric_value, l.ingestion_timestamp,
+         coalesce(l.ingestion_timestamp > g.run_ts - INTERVAL 24 HOUR, false) AS present
+  FROM grid g ASOF LEFT JOIN rows_ l ON g.sensor_id = l.sensor_id AND g.run_ts >= l.ingestion_timestamp
+)"""
+
+SNAPSHOT_SENSOR_HISTORY_SQL = _RUN_STATES_SQL + """,
+marked AS (
+  SELECT *, lag(present) OVER w AS prev_present, lag(metric_value) OVER w AS prev_value,
+         row_number() OVER w AS rn
+  FROM states WINDOW w AS (PARTITION BY sensor_id ORDER BY run_ts)
+),
+starts AS (
+  SELECT *, sum(CASE WHEN present AND (rn = 1 OR NOT prev_present OR metric_value IS DISTINCT FROM prev_value)
+                     THEN 1 ELSE 0 END) OVER (PARTITION BY sensor_id ORDER BY run_ts) AS version
+  FROM marked
+),
+ends AS (
+  SELECT sensor_id, version, min(run_ts) FILTER (WHERE NOT present) AS first_absent FROM starts GROUP BY ALL
+),
+firsts AS (
+  SELECT * FROM starts WHERE present
+  QUALIFY row_number() OVER (PARTITION BY sensor_id, version ORDER BY run_ts) = 1
+)
+SELECT f.sensor_id, f.metric_name, f.metric_value, f.ingestion_timestamp, f.run_ts AS valid_from,
+       coalesce(e.first_absent,
+                (SELECT min(n.run_ts) FROM firsts n WHERE n.sensor_id = f.sensor_id AND n.run_ts > f.run_ts)) AS valid_to
+FROM firsts f JOIN ends e ON f.sensor_id = e.sensor_id AND f.version = e.version"""
+
+SNAPSHOT_HISTORY_KEEP_DELETED_SQL = _RUN_STATES_SQL + """,
+seen AS (
+  SELECT *, lag(metric_value) OVER w AS prev_value, row_number() OVER w AS rn
+  FROM states WHERE present WINDOW w AS (PARTITION BY sensor_id ORDER BY run_ts)
+),
+firsts AS (SELECT * FROM seen WHERE rn = 1 OR metric_value IS DISTINCT FROM prev_value)
+SELECT sensor_id, metric_name, metric_value, ingestion_timestamp, run_ts AS valid_from,
+       lead(run_ts) OVER (PARTITION BY sensor_id ORDER BY run_ts) AS valid_to
+FROM firsts"""

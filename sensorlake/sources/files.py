@@ -70,3 +70,47 @@ def start_csv_to_parquet(
         .outputMode("append")
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+# Finished landing files of the batch producer.
+LANDING_GLOB = "line_batch_*.parquet"
+
+
+def scan_landing(spark: SparkSession, landing_dir: str, glob: str = LANDING_GLOB) -> DataFrame:
+    """Batch read of the finished landing files in ``landing_dir`` (names matching ``glob``).
+
+    Unfinished uploads (``.tmp`` and other suffixes) do not match and are skipped.
+    The file name of each row is kept as ``batch_file``.
+    """
+    from sensorlake import schemas
+
+    wide = schemas.BATCH_READINGS
+    file_schema = type(wide)([f for f in wide.fields if f.name != "batch_file"])
+    return (
+        spark.read.schema(file_schema)
+        .option("pathGlobFilter", glob)
+        .parquet(landing_dir)
+        .withColumn("batch_file", F.col("_metadata.file_name"))
+        .select(*wide.fieldNames())
+    )
+
+
+def landing_stream(spark: SparkSession, landing_dir: str, archive_dir: str, glob: str = LANDING_GLOB) -> DataFrame:
+    """Stream of finished landing files; Spark moves each consumed file to ``archive_dir``.
+
+    Only files that a completed micro-batch consumed are moved, and the move
+    happens in a later batch, so it must never be used to detect duplicates.
+    """
+    from sensorlake import schemas
+
+    wide = schemas.BATCH_READINGS
+    file_schema = type(wide)([f for f in wide.fields if f.name != "batch_file"])
+    return (
+        spark.readStream.schema(file_schema)
+        .option("pathGlobFilter", glob)
+        .option("cleanSource", "archive")
+        .option("sourceArchiveDir", archive_dir)
+        .parquet(landing_dir)
+        .withColumn("batch_file", F.col("_metadata.file_name"))
+        .select(*wide.fieldNames())
+    )

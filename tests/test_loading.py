@@ -81,3 +81,22 @@ def test_publishing_twice_leaves_one_copy(spark, work_dir):
     assert sorted(tuple(r) for r in read_zone(spark, raw).collect()) == sorted(
         tuple(r) for r in read_zone(spark, curated).collect()
     )
+
+
+def test_scan_landing_skips_unfinished_files(spark, work_dir):
+    import datetime as dt
+    import os
+
+    from sensorlake.sources.files import scan_landing
+
+    t = dt.datetime(2025, 1, 1)
+    rows = spark.createDataFrame([("S1", 1.0, 2.0, 3.0, "2025-01-01 00:00:00", t)], schemas.BATCH_READINGS.fieldNames()[1:])
+    landing = os.path.join(work_dir, "landing")
+    for name in ["line_batch_1.parquet", "line_batch_2.parquet.tmp"]:
+        tmp = os.path.join(work_dir, f"w_{name}")
+        rows.coalesce(1).write.parquet(tmp)
+        part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        os.makedirs(landing, exist_ok=True)
+        os.rename(os.path.join(tmp, part), os.path.join(landing, name))
+    got = scan_landing(spark, landing).collect()
+    assert [r.batch_file for r in got] == ["line_batch_1.parquet"]
