@@ -37,8 +37,8 @@ def hourly_sensor_stats(staging: DataFrame) -> DataFrame:
 def hourly_metric_stats(silver: DataFrame, match: str = "exact", rules=METRIC_RULES) -> DataFrame:
     """Per sensor, cleaned metric and hour: mean, peak, minimum, row count and health flag.
 
-    ``match="exact"`` reproduces the original flag, which compares upper-case
-    silver names with mixed-case rule names and therefore is always NORMAL;
+    ``match="exact"`` compares upper-case silver names with the mixed-case rule
+    names as written, so it is always NORMAL; existing reports depend on it.
     ``match="ignore_case"`` gives the intended flags.
     """
     stats = silver.groupBy(

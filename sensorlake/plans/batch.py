@@ -45,7 +45,7 @@ def unified_readings(spark: SparkSession, root: str) -> DataFrame:
     return batch.unified_readings(silver_readings(spark, root), batch.to_long(landing_rows(spark, root)))
 
 
-# Reference SQL (DuckDB dialect) for the batch jobs.
+# DuckDB SQL stating the result of the batch jobs.
 LANDING_ROWS_CTE_SQL = r"""
 landing AS (
   SELECT * FROM batch_readings b

@@ -69,7 +69,7 @@ def filter_sensors(spark: SparkSession, root: str) -> DataFrame:
     return serving.filter_sensors(feed, selection)
 
 
-# Reference SQL (DuckDB dialect) for the dashboard jobs.
+# DuckDB SQL stating the result of the dashboard jobs.
 _LIVE_ORDER_SQL = "ts DESC NULLS FIRST, create_time_ms DESC, topic DESC, kafka_partition DESC, kafka_offset DESC"
 _LIVE_FEED_CTE_SQL = "WITH" + readings_sql.MESSAGES_CLASSIFIED_SQL + "," + readings_sql.TYPED_FIELDS_SQL + f""",
 live AS (

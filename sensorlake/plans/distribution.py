@@ -33,7 +33,7 @@ def active_sensor_count_approx(spark: SparkSession, root: str) -> DataFrame:
     return distribution.active_sensors_per_hour(silver_readings(spark, root))
 
 
-# Reference SQL (DuckDB dialect) for the exact distribution jobs.
+# DuckDB SQL stating the result of the exact distribution jobs.
 BOX_STATS_SQL = (
     "WITH" + readings_sql.MESSAGES_CLASSIFIED_SQL + "," + readings_sql.TYPED_FIELDS_SQL + """,
 vals AS (SELECT metric_name, status, metric_value AS v FROM typed WHERE metric_value IS NOT NULL),

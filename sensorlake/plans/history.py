@@ -47,7 +47,7 @@ def check_history_intervals(spark: SparkSession, root: str) -> DataFrame:
     return history.interval_violations(read_table(spark, root, "history_versions"))
 
 
-# Reference SQL (DuckDB dialect) for the history jobs with a closed-form answer.
+# DuckDB SQL stating the result of the history jobs with a closed-form answer.
 HISTORY_AS_OF_SQL = """
 SELECT sensor_id, metric_name, metric_value, ingestion_timestamp, valid_from FROM history_versions
 WHERE valid_from <= TIMESTAMP '2025-02-10 12:00:00' AND (valid_to IS NULL OR valid_to > TIMESTAMP '2025-02-10 12:00:00')"""

@@ -23,7 +23,7 @@ def check_unique_load_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_unique(load_stage_files(spark, root))
 
 
-# Reference SQL (DuckDB dialect) for the loading jobs.
+# DuckDB SQL stating the result of the loading jobs.
 _FIELD_SQL = r'("(?:[^"]|"")*"|[^,"]*)'
 _LINE_SQL = "^" + ",".join([_FIELD_SQL] * 5) + "$"
 

@@ -16,7 +16,7 @@ def hourly_sensor_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_metric_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly statistics per sensor and metric with the flag as originally computed (always NORMAL)."""
+    """Hourly statistics per sensor and metric with the exact-match flag, kept for existing reports (always NORMAL)."""
     return marts.hourly_metric_stats(silver_readings(spark, root), match="exact")
 
 
@@ -45,7 +45,7 @@ def sensor_analytics(spark: SparkSession, root: str) -> DataFrame:
     return marts.sensor_analytics(read_table(spark, root, "master_state"), read_table(spark, root, "history_versions"))
 
 
-# Reference SQL (DuckDB dialect) for the marts, over views named after the tables.
+# DuckDB SQL stating the result of the marts, over views named after the tables.
 HOURLY_SENSOR_STATS_SQL = readings_sql.STAGING_READINGS_SQL.replace(
     "\nSELECT topic, kafka_partition, kafka_offset, create_time_ms, sensor_id, metric_name, metric_value, status,\n"
     "       reading_time AS ingestion_ts\nFROM typed",

@@ -58,7 +58,7 @@ def run_quality_suite(spark: SparkSession, root: str, as_of: dt.datetime = FRESH
     )
 
 
-# Reference SQL (DuckDB dialect) for the quality jobs.
+# DuckDB SQL stating the result of the quality jobs.
 CHECK_NOT_NULL_SQL = readings_sql.SILVER_CTE_SQL + """
 SELECT * FROM (UNPIVOT (SELECT count(*) FILTER (WHERE sensor_id IS NULL) AS sensor_id,
                                count(*) FILTER (WHERE metric_name IS NULL) AS metric_name,

@@ -57,7 +57,7 @@ def metric_name_catalog(spark: SparkSession, root: str) -> DataFrame:
     return refine.metric_name_catalog(bronze_readings(spark, root))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over views
+# DuckDB SQL stating what the jobs above return, over views
 # named after the tables. Used by the tests as an independent second opinion.
 # Only top-level repeated keys are detected here, which covers every payload
 # the producers send (flat objects).

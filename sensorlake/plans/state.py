@@ -32,7 +32,7 @@ def upsert_late_loss(spark: SparkSession, root: str) -> DataFrame:
     return state.late_loss(state.upsert_latest(target, source, "drop"), state.upsert_latest(target, source, "keep"))
 
 
-# Reference SQL (DuckDB dialect) for the current-state jobs.
+# DuckDB SQL stating the result of the current-state jobs.
 _BRONZE_CTE_SQL = readings_sql.MESSAGES_CLASSIFIED_SQL + "," + readings_sql.TYPED_FIELDS_SQL + r""",
 bronze AS (
   SELECT topic, kafka_partition, kafka_offset, create_time_ms, sensor_id, metric_name, metric_value,

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL, order-free and with a float tolerance."""
+"""Comparing Spark results with DuckDB results, order-free and with a float tolerance."""
 
 from __future__ import annotations
 

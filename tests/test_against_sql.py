@@ -1,4 +1,4 @@
-"""Every job with a closed-form answer equals its DuckDB reference SQL on the small and odd tables."""
+"""Every job with a closed-form answer equals its DuckDB statement on the small and odd tables."""
 
 import pytest
 
@@ -59,7 +59,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_its_sql(spark, data_dir, folder, job, sql):
     root = f"{data_dir}/{folder}"
     got = job(spark, root).collect()
     expected = duck(root).sql(sql).fetchall()
