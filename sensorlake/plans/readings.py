@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import landing, refine
+from sensorlake.schemas import MESSAGE_KEY
 from sensorlake.sources.tables import read_table
 
 
@@ -32,24 +33,35 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
     return landing.duplicate_payloads(messages(spark, root))
 
 
+def _typed_messages(spark: SparkSession, root: str, typer) -> DataFrame:
+    """Type every landable message, then collapse repeated deliveries.
+
+    Repeated deliveries are identical rows, so typing before the dedup gives
+    the same rows; the dedup shuffle then carries a few typed columns instead
+    of the JSON text.
+    """
+    classified = landing.with_reject_reason(messages(spark, root))
+    return typer(landing.landed(classified)).dropDuplicates(list(MESSAGE_KEY))
+
+
 def bronze_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings of every landed message; unconvertible values are NULL."""
-    return refine.bronze_readings(landed_messages(spark, root))
+    return _typed_messages(spark, root, refine.bronze_readings)
 
 
 def bronze_readings_strict(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings that fail the job on the first value that does not convert."""
-    return refine.bronze_readings(landed_messages(spark, root), strict=True)
+    return _typed_messages(spark, root, lambda envelope: refine.bronze_readings(envelope, strict=True))
 
 
 def staging_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings keeping the producer's status, for the live feed."""
-    return refine.staging_readings(landed_messages(spark, root))
+    return _typed_messages(spark, root, refine.staging_readings)
 
 
 def silver_readings(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned readings: sensor present, unit stripped, metric upper-cased."""
-    return refine.silver_readings(bronze_readings(spark, root))
+    return _typed_messages(spark, root, lambda envelope: refine.silver_readings(refine.bronze_readings(envelope)))
 
 
 def metric_name_catalog(spark: SparkSession, root: str) -> DataFrame:
