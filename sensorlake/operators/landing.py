@@ -81,12 +81,22 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Producer retries: one payload text sent as several distinct messages of one topic.
 
-    Repeated deliveries are collapsed first, so they never form a group on their own.
-    Payloads compare as exact text. Grouping is partial (map-side) before the
-    shuffle, so a payload repeated very often costs one row per task.
+    Repeated deliveries are collapsed first, so they never form a group on their
+    own. Payloads compare as exact text. Only 64-bit payload hashes travel
+    through the shuffles for all messages; the texts are fetched just for the
+    hash groups holding several messages, and grouped by exact text there, so a
+    hash collision can never merge two different payloads.
     """
+    present = messages.where(F.col("payload").isNotNull() & (F.col("payload") != F.lit(""))).withColumn(
+        "_hash", F.xxhash64("payload")
+    )
+    hashed = present.select(*MESSAGE_KEY, "_hash").dropDuplicates(list(MESSAGE_KEY))
+    candidates = (
+        hashed.groupBy("topic", "_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("topic", "_hash")
+    )
+    retried = present.join(candidates, ["topic", "_hash"], "left_semi")
     return (
-        distinct_messages(messages.where(F.col("payload").isNotNull() & (F.col("payload") != F.lit(""))))
+        distinct_messages(retried)
         .groupBy("topic", "payload")
         .agg(
             F.count(F.lit(1)).alias("copies"),
