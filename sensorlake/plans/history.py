@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import history
 from sensorlake.plans import loading as loading_sql
-from sensorlake.plans.loading import load_stage_files
+from sensorlake.plans.loading import load_table
 from sensorlake.sources.tables import read_table
 
 # Run applied by the one-run extension job and the moment of the point-in-time lookup.
@@ -23,17 +23,17 @@ def successful_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_sensor_history(spark: SparkSession, root: str) -> DataFrame:
     """History after replaying every successful run; vanished sensors close their version."""
-    return history.replay_history(load_stage_files(spark, root), successful_runs(spark, root), close_deleted=True)
+    return history.replay_history(load_table(spark, root), successful_runs(spark, root), close_deleted=True)
 
 
 def snapshot_history_keep_deleted(spark: SparkSession, root: str) -> DataFrame:
     """History after replaying every successful run; versions never close by absence."""
-    return history.replay_history(load_stage_files(spark, root), successful_runs(spark, root), close_deleted=False)
+    return history.replay_history(load_table(spark, root), successful_runs(spark, root), close_deleted=False)
 
 
 def extend_history_one_run(spark: SparkSession, root: str, run_ts: dt.datetime = EXTEND_RUN_TS) -> DataFrame:
     """The existing history after one more snapshot run."""
-    source = history.snapshot_source(load_stage_files(spark, root), run_ts)
+    source = history.snapshot_source(load_table(spark, root), run_ts)
     return history.apply_snapshot(read_table(spark, root, "history_versions"), source, run_ts, close_deleted=True)
 
 

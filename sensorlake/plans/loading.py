@@ -13,6 +13,16 @@ def load_stage_files(spark: SparkSession, root: str) -> DataFrame:
     return loading.load_stage_files(read_table(spark, root, "stage_lines"))
 
 
+def load_table(spark: SparkSession, root: str) -> DataFrame:
+    """The load table as later steps read it: loaded once and checkpointed to the shared folder.
+
+    Jobs that read the load table (history snapshots, reconciliation, key
+    checks) filter and join it; reading a written table keeps those filters
+    from being pushed into the CSV parsing and parses every line only once.
+    """
+    return load_stage_files(spark, root).checkpoint(eager=True)
+
+
 def stage_load_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Staged files that fail to load, with their first bad line."""
     return loading.stage_load_rejects(read_table(spark, root, "stage_lines"))
@@ -20,7 +30,7 @@ def stage_load_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def check_unique_load_keys(spark: SparkSession, root: str) -> DataFrame:
     """Sensor ids found on more than one loaded row (the key the history snapshot assumes)."""
-    return quality.check_unique(load_stage_files(spark, root))
+    return quality.check_unique(load_table(spark, root))
 
 
 # DuckDB SQL stating the result of the loading jobs.

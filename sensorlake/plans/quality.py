@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.operators import quality
 from sensorlake.plans import loading as loading_sql
 from sensorlake.plans import readings as readings_sql
-from sensorlake.plans.loading import load_stage_files
+from sensorlake.plans.loading import load_table
 from sensorlake.plans.readings import landed_messages, silver_readings
 from sensorlake.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def check_unique_master(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of the load table against the current-state table."""
-    return quality.reconcile_counts(load_stage_files(spark, root), read_table(spark, root, "master_state"))
+    return quality.reconcile_counts(load_table(spark, root), read_table(spark, root, "master_state"))
 
 
 def check_freshness(spark: SparkSession, root: str, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
@@ -52,7 +52,7 @@ def run_quality_suite(spark: SparkSession, root: str, as_of: dt.datetime = FRESH
     return quality.quality_report(
         silver_readings(spark, root),
         read_table(spark, root, "master_state"),
-        load_stage_files(spark, root),
+        load_table(spark, root),
         landed_messages(spark, root),
         as_of,
     )

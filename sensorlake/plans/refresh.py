@@ -28,8 +28,17 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _run_number(run_ts: dt.datetime) -> int:
+    """A refresh run's batch number: its logical time in seconds since the epoch."""
+    return int((run_ts - dt.datetime(1970, 1, 1)).total_seconds())
+
+
 def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
-    rows = [(name, path, spark.read.parquet(path).count()) for name, path in written.items()]
+    rows = []
+    for name, path in written.items():
+        batches = versions.complete_batches(spark, path)
+        table = spark.read.parquet(*[versions.batch_path(path, b) for b in batches]) if batches else spark.read.parquet(path)
+        rows.append((name, path, table.count()))
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
 
 
@@ -51,15 +60,17 @@ def refresh(spark: SparkSession, root: str, out: str, run_ts: dt.datetime, as_of
     as_of = as_of or run_ts
     written: dict[str, str] = {}
 
-    # 1. Load newly staged files; files already in the load table add nothing.
+    # 1. Load newly staged files into the append-only load table; files already
+    #    loaded add nothing, and a rerun of this refresh finds its batch written.
     load_path = f"{out}/load_table"
-    previous_load = versions.read_latest(spark, load_path, schemas.LOAD_TABLE)
-    new_lines = loading.load_stage_files(read_table(spark, root, "stage_lines"), previous_load)
-    load = new_lines if previous_load is None else previous_load.unionByName(new_lines)
-    load_version = (versions.latest_version(spark, load_path) or 0) + 1
-    versions.write_version(load, load_path, load_version)
-    load = versions.read_version(spark, load_path, load_version, schemas.LOAD_TABLE)
-    written["load_table"] = versions.version_path(load_path, load_version)
+    done = versions.complete_batches(spark, load_path)
+    this_batch = _run_number(run_ts)
+    if this_batch not in done:
+        previous_load = versions.read_batches(spark, load_path, schemas.LOAD_TABLE, upto=this_batch - 1)
+        new_lines = loading.load_stage_files(read_table(spark, root, "stage_lines"), previous_load)
+        versions.append_batch(new_lines, load_path, this_batch)
+    load = versions.read_batches(spark, load_path, schemas.LOAD_TABLE)
+    written["load_table"] = load_path
     _write(loading.stage_load_rejects(read_table(spark, root, "stage_lines")), f"{out}/stage_load_rejects")
     written["stage_load_rejects"] = f"{out}/stage_load_rejects"
 

@@ -64,3 +64,41 @@ def read_version(spark: SparkSession, root: str, version: int, schema: StructTyp
 def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
     version = latest_version(spark, root)
     return None if version is None else read_version(spark, root, version, schema)
+
+
+def batch_path(root: str, batch: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch:012d}"
+
+
+def append_batch(df: DataFrame, root: str, batch: int) -> bool:
+    """Append ``df`` to an append-only table as its own ``batch=<n>`` folder.
+
+    A batch folder that is already complete is left as it is, so running the
+    same batch again adds nothing; returns True if written.
+    """
+    path = batch_path(root, batch)
+    if is_complete(df.sparkSession, path):
+        return False
+    df.write.mode("overwrite").parquet(path)
+    return True
+
+
+def complete_batches(spark: SparkSession, root: str) -> list[int]:
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and name[6:].isdigit():
+            if is_complete(spark, batch_path(root, int(name[6:]))):
+                found.append(int(name[6:]))
+    return sorted(found)
+
+
+def read_batches(spark: SparkSession, root: str, schema: StructType, upto: int | None = None) -> DataFrame:
+    """All complete batches of an append-only table (optionally only those up to ``upto``)."""
+    batches = [b for b in complete_batches(spark, root) if upto is None or b <= upto]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[batch_path(root, b) for b in batches])
