@@ -25,26 +25,27 @@ def fields_pattern(n: int) -> str:
 def unquote(field: Column) -> Column:
     """Drop surrounding quotes and undouble inner quotes; an empty field becomes NULL.
 
-    Unquoted fields cannot contain a quote (see the field pattern), so
-    undoubling touches quoted fields only.
+    Only quoted fields reach a regex; unquoted fields are kept as they are.
     """
-    inner = F.regexp_replace(field, r'(?s)^"(.*)"$', "$1")
-    return F.nullif(F.regexp_replace(inner, '""', '"'), F.lit(""))
+    inner = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
+    value = F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    return F.nullif(value, F.lit(""))
 
 
 def split_fields(line: Column, n: int) -> tuple[Column, list[Column]]:
     """(whether the line has exactly ``n`` well-formed fields, the ``n`` unquoted fields).
 
     Lines without a double quote, nearly all of them, are split on commas; only
-    quoted lines go through the full-line pattern. All fields are unquoted in
-    one ``transform`` over the field array, so the line expression is not
-    repeated once per field in the generated code.
+    quoted lines go through the full-line pattern.
     """
     pattern = fields_pattern(n)
     quoted = F.instr(line, '"') > F.lit(0)
-    raw = F.when(quoted, F.array(*[F.regexp_extract(line, pattern, i + 1) for i in range(n)])).otherwise(
-        F.split(line, ",", -1)
-    )
-    ok = F.when(quoted, line.rlike(pattern)).otherwise(F.size(raw) == F.lit(n))
-    fields = F.transform(raw, unquote)
-    return ok, [F.try_element_at(fields, F.lit(i + 1)) for i in range(n)]
+    plain = F.split(line, ",", -1)
+    ok = F.when(quoted, line.rlike(pattern)).otherwise(F.size(plain) == F.lit(n))
+    fields = [
+        unquote(
+            F.when(quoted, F.regexp_extract(line, pattern, i + 1)).otherwise(F.try_element_at(plain, F.lit(i + 1)))
+        )
+        for i in range(n)
+    ]
+    return ok, fields

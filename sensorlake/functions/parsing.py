@@ -64,18 +64,21 @@ def json_number(variant: Column, field: str) -> Column:
 def reading_time(text: Column, allow_iso_z: bool = True) -> Column:
     """Reading-time text as ``timestamp_ntz``; text in no accepted layout gives NULL.
 
-    Built from the parsed fields, so the result never depends on the session
-    time zone, and impossible dates (February 30th) give NULL.
+    Both layouts keep every field at the same position, so the fields are cut
+    by position once the layout is checked. Built from the fields, the result
+    never depends on the session time zone, and impossible dates (February
+    30th) give NULL.
     """
     accepted = text.rlike(SPACE_TIME)
     if allow_iso_z:
         accepted = accepted | text.rlike(ISO_Z_TIME)
-    digits = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
 
-    def part(i: int) -> Column:
-        return F.element_at(digits, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
 
-    return F.when(accepted, F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)))
+    return F.when(
+        accepted, F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    )
 
 
 def epoch_millis_to_ntz(millis: Column) -> Column:

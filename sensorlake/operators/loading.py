@@ -55,28 +55,37 @@ def parse_stage_lines(stage_lines: DataFrame) -> DataFrame:
     )
 
 
+def _file_checks(parsed: DataFrame) -> DataFrame:
+    """Per staged file: its first bad line and number of bad lines (0 when the file is good).
+
+    One partial aggregation per file; filters apply to its output only, so they
+    are never pushed into the line parsing.
+    """
+    return parsed.groupBy("stage_file").agg(
+        F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
+        F.count_if(F.col("bad")).alias("bad_lines"),
+    )
+
+
 def stage_load_rejects(stage_lines: DataFrame) -> DataFrame:
     """Staged files that fail to load: first bad line and number of bad lines per file.
 
     Aggregated per file with partial aggregation, so a very large file does not
     concentrate on one task.
     """
-    parsed = parse_stage_lines(stage_lines)
-    return (
-        parsed.where(F.col("bad"))
-        .groupBy("stage_file")
-        .agg(F.min("line_no").alias("first_bad_line"), F.count(F.lit(1)).alias("bad_lines"))
-    )
+    return _file_checks(parse_stage_lines(stage_lines)).where(F.col("bad_lines") > 0)
 
 
 def load_stage_files(stage_lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """Rows to append to the load table: every data line of each good, not yet loaded file.
 
     ``loaded`` is the current load table; files already in it add nothing, so a
-    rerun is a no-op and a new file adds only its own lines.
+    rerun is a no-op and a new file adds only its own lines. Bad files are
+    found by one aggregation and removed by an anti-join against that small
+    list of names.
     """
     parsed = parse_stage_lines(stage_lines)
     if loaded is not None:
         parsed = parsed.join(loaded.select("stage_file").distinct(), "stage_file", "left_anti")
-    bad_files = parsed.where(F.col("bad")).select("stage_file").distinct()
+    bad_files = _file_checks(parsed).where(F.col("bad_lines") > 0).select("stage_file")
     return parsed.join(bad_files, "stage_file", "left_anti").select(*LOAD_COLUMNS)

@@ -17,9 +17,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data; their per-row parsing is the heavy part of the jobs.
+LARGE_TABLES = ("sensor_messages", "stage_lines", "batch_readings")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than there are cores over all cores.
+
+    A large table stored as one file with a single row group scans as one task,
+    and the parsing that follows would run on one core. Such an input is
+    redistributed round-robin; an input that already has a partition per core
+    (any table of real size) is returned unchanged and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch scan of table ``name`` under ``root`` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    return spread(df) if name in LARGE_TABLES else df
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
