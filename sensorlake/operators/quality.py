@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.health import ACCEPTED_METRICS
-from sensorlake.functions.parsing import ntz_literal
+from sensorlake.functions.health import ACCEPTED_METRICS, clean_metric_name
+from sensorlake.functions.parsing import epoch_millis_to_ntz, ntz_literal
 
 SILVER_REQUIRED = ("sensor_id", "metric_name", "metric_value", "ingestion_timestamp")
 
@@ -101,28 +101,38 @@ def check_value_range(silver: DataFrame, ranges=VALUE_RANGES) -> DataFrame:
 
 
 def quality_report(
-    silver: DataFrame,
+    bronze: DataFrame,
     master: DataFrame,
     load: DataFrame,
-    envelope: DataFrame,
     as_of: dt.datetime,
+    within: str = "1 hour",
+    accepted: Sequence[str] = ACCEPTED_METRICS,
 ) -> DataFrame:
-    """One pass/fail line per check of a refresh; failures warn and never stop the refresh."""
-    not_null = check_not_null(silver).select(
-        F.concat(F.lit("not_null:"), F.col("column_name")).alias("check_name"), "failures"
-    )
-    accepted = check_accepted_values(silver).agg(
-        F.lit("accepted_values:metric_name").alias("check_name"),
-        F.coalesce(F.sum("failures"), F.lit(0)).cast("long").alias("failures"),
+    """One pass/fail line per check of a refresh; failures warn and never stop the refresh.
+
+    The silver checks and the freshness check read the typed messages in one
+    aggregation: every typed message counts for freshness, and the rows with a
+    sensor id (the silver rows, with the cleaned metric name) for the rest.
+    """
+    silver_row = F.col("sensor_id").isNotNull()
+    metric = clean_metric_name(F.col("metric_name"))
+    cutoff = ntz_literal(as_of) - F.expr(f"INTERVAL {within}")
+    figures = bronze.agg(
+        F.lit(0).cast("long").alias("not_null:sensor_id"),
+        F.count_if(silver_row & F.col("metric_name").isNull()).alias("not_null:metric_name"),
+        F.count_if(silver_row & F.col("metric_value").isNull()).alias("not_null:metric_value"),
+        F.count_if(silver_row & F.col("last_updated_at").isNull()).alias("not_null:ingestion_timestamp"),
+        F.count_if(silver_row & metric.isNotNull() & ~metric.isin(*accepted)).alias("accepted_values:metric_name"),
+        (F.count_if(epoch_millis_to_ntz(F.col("create_time_ms")) > cutoff) == F.lit(0)).cast("long").alias(
+            "freshness:messages"
+        ),
     )
+    message_lines = figures.unpivot([], figures.columns, "check_name", "failures")
     unique = check_unique(master).agg(
         F.lit("unique:master_state.sensor_id").alias("check_name"), F.count(F.lit(1)).alias("failures")
     )
     reconcile = reconcile_counts(load, master).select(
-        F.lit("reconcile:load_vs_master").alias("check_name"), "difference"
-    ).withColumnRenamed("difference", "failures")
-    fresh = check_freshness(envelope, as_of).select(
-        F.lit("freshness:messages").alias("check_name"), F.col("stale").cast("long").alias("failures")
+        F.lit("reconcile:load_vs_master").alias("check_name"), F.col("difference").alias("failures")
     )
-    report = not_null.unionByName(accepted).unionByName(unique).unionByName(reconcile).unionByName(fresh)
+    report = message_lines.unionByName(unique).unionByName(reconcile)
     return report.withColumn("passed", F.col("failures") == F.lit(0))

@@ -10,7 +10,7 @@ from sensorlake.operators import quality
 from sensorlake.plans import loading as loading_sql
 from sensorlake.plans import readings as readings_sql
 from sensorlake.plans.loading import load_table
-from sensorlake.plans.readings import landed_messages, silver_readings
+from sensorlake.plans.readings import bronze_readings, landed_messages, silver_readings
 from sensorlake.sources.tables import read_table
 
 # Moment the freshness check looks back from (end of the covered period).
@@ -50,10 +50,9 @@ def check_value_range(spark: SparkSession, root: str) -> DataFrame:
 def run_quality_suite(spark: SparkSession, root: str, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
     """One pass/fail line per check of a refresh."""
     return quality.quality_report(
-        silver_readings(spark, root),
+        bronze_readings(spark, root),
         read_table(spark, root, "master_state"),
         load_table(spark, root),
-        landed_messages(spark, root),
         as_of,
     )
 

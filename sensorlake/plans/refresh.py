@@ -127,7 +127,7 @@ def refresh(spark: SparkSession, root: str, out: str, run_ts: dt.datetime, as_of
         written[name] = f"{out}/{name}"
 
     # 7. Quality checks warn; the refresh goes on.
-    report = quality.quality_report(silver, master, load, envelope, as_of)
+    report = quality.quality_report(bronze, master, load, as_of)
     _write(report.withColumn("run_ts", ntz_literal(run_ts)), f"{out}/quality_report")
     written["quality_report"] = f"{out}/quality_report"
 
