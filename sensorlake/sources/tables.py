@@ -29,8 +29,13 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin; an input that already has a partition per core
     (any table of real size) is returned unchanged and costs no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
