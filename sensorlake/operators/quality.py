@@ -9,11 +9,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.health import ACCEPTED_METRICS, clean_metric_name
-from sensorlake.functions.parsing import epoch_millis_to_ntz, ntz_literal
+from sensorlake.functions.parsing import epoch_millis_to_ntz, hour_floor, ntz_literal
 
 SILVER_REQUIRED = ("sensor_id", "metric_name", "metric_value", "ingestion_timestamp")
 
@@ -136,3 +136,42 @@ def quality_report(
     )
     report = message_lines.unionByName(unique).unionByName(reconcile)
     return report.withColumn("passed", F.col("failures") == F.lit(0))
+
+
+def reporting_gaps(silver: DataFrame, min_gap_hours: int = 6) -> DataFrame:
+    """Stretches of at least ``min_gap_hours`` whole hours in which a sensor sent no reading.
+
+    Readings are first reduced to the hours each sensor was active (a partial
+    aggregation, so a busy sensor costs one row per task and hour); the gaps
+    come from consecutive active hours per sensor, a window over at most one
+    row per hour of the covered period. Readings without a time are ignored.
+    """
+    active = (
+        silver.where(F.col("ingestion_timestamp").isNotNull())
+        .groupBy("sensor_id", hour_floor(F.col("ingestion_timestamp")).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("readings"))
+    )
+    following = F.lead("hour").over(Window.partitionBy("sensor_id").orderBy("hour"))
+    hours_between = F.timestamp_diff("HOUR", F.col("hour"), F.col("next_hour"))
+    return (
+        active.withColumn("next_hour", following)
+        .where(F.col("next_hour").isNotNull())
+        .withColumn("silent_hours", (hours_between - 1).cast("long"))
+        .where(F.col("silent_hours") >= F.lit(min_gap_hours))
+        .select("sensor_id", F.col("hour").alias("last_active_hour"), F.col("next_hour").alias("next_active_hour"), "silent_hours")
+    )
+
+
+def quarantine_rates(classified: DataFrame) -> DataFrame:
+    """Per topic and arrival hour: messages, quarantined messages and the count per reason."""
+    hour = hour_floor(epoch_millis_to_ntz(F.col("create_time_ms"))).alias("arrival_hour")
+    reasons = ("null_payload", "empty_payload", "invalid_json", "duplicate_key")
+    return (
+        classified.groupBy("topic", hour)
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+            *[F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in reasons],
+        )
+        .withColumn("quarantined_share", F.col("quarantined") / F.col("messages"))
+    )

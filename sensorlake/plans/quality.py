@@ -57,6 +57,18 @@ def run_quality_suite(spark: SparkSession, root: str, as_of: dt.datetime = FRESH
     )
 
 
+def sensor_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor, stretches of six or more whole hours without any silver reading."""
+    return quality.reporting_gaps(silver_readings(spark, root))
+
+
+def quarantine_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and arrival hour, the share of messages quarantined, by reason."""
+    from sensorlake.operators import landing
+
+    return quality.quarantine_rates(landing.with_reject_reason(landing.distinct_messages(read_table(spark, root, "sensor_messages"))))
+
+
 # DuckDB SQL stating the result of the quality jobs.
 CHECK_NOT_NULL_SQL = readings_sql.SILVER_CTE_SQL + """
 SELECT * FROM (UNPIVOT (SELECT count(*) FILTER (WHERE sensor_id IS NULL) AS sensor_id,
@@ -77,6 +89,24 @@ SELECT sensor_id, count(*) AS failures FROM master_state GROUP BY sensor_id HAVI
 RECONCILE_COUNTS_SQL = loading_sql.LOAD_TABLE_CTE_SQL + """
 SELECT s, t, abs(s - t), s = t FROM (SELECT (SELECT count(*) FROM load_table) AS s, (SELECT count(*) FROM master_state) AS t)"""
 
+SENSOR_REPORTING_GAPS_SQL = readings_sql.SILVER_CTE_SQL + """,
+active AS (
+  SELECT DISTINCT sensor_id, date_trunc('hour', ingestion_timestamp) AS hour FROM silver WHERE ingestion_timestamp IS NOT NULL
+),
+nexts AS (SELECT sensor_id, hour, lead(hour) OVER (PARTITION BY sensor_id ORDER BY hour) AS next_hour FROM active)
+SELECT sensor_id, hour AS last_active_hour, next_hour AS next_active_hour, date_diff('hour', hour, next_hour) - 1 AS silent_hours
+FROM nexts WHERE next_hour IS NOT NULL AND date_diff('hour', hour, next_hour) - 1 >= 6"""
+
+QUARANTINE_RATES_SQL = "WITH" + readings_sql.MESSAGES_CLASSIFIED_SQL + """
+SELECT topic, date_trunc('hour', make_timestamp(create_time_ms * 1000)) AS arrival_hour, count(*) AS messages,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined,
+       count(*) FILTER (WHERE reason = 'null_payload') AS null_payload,
+       count(*) FILTER (WHERE reason = 'empty_payload') AS empty_payload,
+       count(*) FILTER (WHERE reason = 'invalid_json') AS invalid_json,
+       count(*) FILTER (WHERE reason = 'duplicate_key') AS duplicate_key,
+       (count(*) FILTER (WHERE reason IS NOT NULL)) / count(*) AS quarantined_share
+FROM classified GROUP BY ALL"""
+
 CHECK_FRESHNESS_SQL = "WITH" + readings_sql.MESSAGES_CLASSIFIED_SQL + """
 SELECT count(*) FILTER (WHERE make_timestamp(create_time_ms * 1000) > TIMESTAMP '2025-03-03 00:00:00' - INTERVAL 1 HOUR)
          AS recent_count,

@@ -33,6 +33,8 @@ CASES = [
     (quality.check_unique_master, quality.CHECK_UNIQUE_MASTER_SQL),
     (quality.reconcile_counts, quality.RECONCILE_COUNTS_SQL),
     (quality.check_freshness, quality.CHECK_FRESHNESS_SQL),
+    (quality.sensor_reporting_gaps, quality.SENSOR_REPORTING_GAPS_SQL),
+    (quality.quarantine_rates, quality.QUARANTINE_RATES_SQL),
     (state.latest_per_sensor, state.LATEST_PER_SENSOR_SQL),
     (state.upsert_sensor_master, state.UPSERT_SENSOR_MASTER_SQL),
     (state.upsert_sensor_master_keep_late, state.UPSERT_SENSOR_MASTER_KEEP_LATE_SQL),
