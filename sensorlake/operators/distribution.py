@@ -225,3 +225,32 @@ def arrival_lateness(bronze: DataFrame, late_after_seconds: int = 3600, accuracy
         F.max("lateness_s").alias("max_seconds"),
         F.count_if(F.col("lateness_s") > F.lit(late_after_seconds)).alias("late_messages"),
     )
+
+
+def device_clock_drift(bronze: DataFrame, ahead_seconds: float = 60.0, accuracy: int = 1000) -> DataFrame:
+    """Per sensor: typical broker-minus-device time, to find devices whose clock is off.
+
+    The median of a sensor's delays is robust against its occasional late
+    (buffered) readings; a negative median means the device clock runs ahead
+    of the broker. ``clock_ahead`` flags a median more than ``ahead_seconds``
+    below zero. Quantiles come from a sketch, partial per task.
+    """
+    t = F.col("last_updated_at")
+    reading_instant = F.make_timestamp(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), F.lit("UTC")
+    )
+    delay = (F.col("create_time_ms") - F.unix_millis(reading_instant)) / F.lit(1000.0)
+    q = F.percentile_approx(delay, [0.5, 0.95], accuracy)
+    return (
+        bronze.where(F.col("sensor_id").isNotNull() & t.isNotNull())
+        .groupBy("sensor_id")
+        .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"), F.min(delay).alias("min_delay_seconds"))
+        .select(
+            "sensor_id",
+            "readings",
+            F.col("q")[0].alias("median_delay_seconds"),
+            F.col("q")[1].alias("p95_delay_seconds"),
+            "min_delay_seconds",
+            (F.col("q")[0] < F.lit(-ahead_seconds)).alias("clock_ahead"),
+        )
+    )

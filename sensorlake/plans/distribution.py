@@ -74,3 +74,10 @@ def arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     from sensorlake.plans.readings import bronze_readings
 
     return distribution.arrival_lateness(bronze_readings(spark, root))
+
+
+def device_clock_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor, the typical delay between device time and broker time, flagging clocks that run ahead."""
+    from sensorlake.plans.readings import bronze_readings
+
+    return distribution.device_clock_drift(bronze_readings(spark, root))

@@ -100,3 +100,22 @@ def test_active_sensors_within_tolerance(spark, data_dir):
     assert approx.keys() == exact.keys()
     for hour, n in exact.items():
         assert abs(approx[hour] - n) <= max(1, 0.05 * n)
+
+
+def test_clock_drift_median_is_a_real_delay(spark):
+    import datetime as dt
+
+    rows = []
+    base = dt.datetime(2025, 1, 1)
+    epoch_ms = int((base - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+    for i, delay in enumerate([1.0, 2.0, 3.0, 500.0, -120.0]):
+        rows.append(("t", 0, i, epoch_ms + int(delay * 1000), "A", "m", 1.0, base))
+    for i, delay in enumerate([-300.0, -310.0, -290.0]):
+        rows.append(("t", 0, 10 + i, epoch_ms + int(delay * 1000), "B", "m", 1.0, base))
+    bronze = spark.createDataFrame(
+        rows,
+        "topic string, kafka_partition int, kafka_offset bigint, create_time_ms bigint, sensor_id string, "
+        "metric_name string, metric_value double, last_updated_at timestamp_ntz",
+    )
+    got = {r.sensor_id: (r.readings, r.median_delay_seconds, r.clock_ahead) for r in distribution.device_clock_drift(bronze).collect()}
+    assert got == {"A": (5, 2.0, False), "B": (3, -300.0, True)}
