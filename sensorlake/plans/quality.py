@@ -5,16 +5,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.operators import quality
 from sensorlake.plans import loading as loading_sql
 from sensorlake.plans import readings as readings_sql
 from sensorlake.plans.loading import load_table
-from sensorlake.plans.readings import bronze_readings, landed_messages, silver_readings
+from sensorlake.plans.readings import bronze_readings, silver_readings
 from sensorlake.sources.tables import read_table
 
 # Moment the freshness check looks back from (end of the covered period).
 FRESHNESS_AS_OF = dt.datetime(2025, 3, 3, 0, 0, 0)
+FRESHNESS_WINDOW = dt.timedelta(hours=1)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -38,8 +40,18 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_freshness(spark: SparkSession, root: str, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
-    """Messages received within the hour before ``as_of``."""
-    return quality.check_freshness(landed_messages(spark, root), as_of)
+    """Messages received within the hour before ``as_of``.
+
+    Only messages after the cutoff can count, and the broker time is the same
+    on every copy of a message, so the messages are filtered on it before
+    landing; the filter reaches the Parquet scan and skips older row groups.
+    """
+    from sensorlake.operators import landing
+
+    cutoff_ms = int((as_of - FRESHNESS_WINDOW - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+    recent = read_table(spark, root, "sensor_messages").where(F.col("create_time_ms") > F.lit(cutoff_ms))
+    within = f"{int(FRESHNESS_WINDOW.total_seconds())} SECONDS"
+    return quality.check_freshness(landing.land_messages(recent), as_of, within=within)
 
 
 def check_value_range(spark: SparkSession, root: str) -> DataFrame:

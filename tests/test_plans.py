@@ -42,3 +42,11 @@ def test_point_in_time_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(history.history_as_of(spark, f"{data_dir}/sf0.001"))
     pushed = plan.split("PushedFilters:")[1].split("]")[0]
     assert "LessThanOrEqual(valid_from" in pushed
+
+
+def test_freshness_cutoff_reaches_the_messages_scan(spark, data_dir):
+    from sensorlake.plans import quality
+
+    plan = _plan(quality.check_freshness(spark, f"{data_dir}/sf0.001"))
+    pushed = plan.split("PushedFilters:")[1].split("]")[0]
+    assert "GreaterThan(create_time_ms" in pushed
