@@ -70,19 +70,27 @@ def apply_snapshot(history: DataFrame, source: DataFrame, run_ts, close_deleted:
     closes = in_hist & ((in_src & ~same) | (~in_src & F.lit(close_deleted)))
     opens = in_src & (~in_hist | ~same)
 
-    kept = j.where(stays_open).select(*HISTORY_COLUMNS)
-    closed_now = j.where(closes).select(
-        "sensor_id", "metric_name", "metric_value", "ingestion_timestamp", "valid_from", r.alias("valid_to")
-    )
-    opened = j.where(opens).select(
-        "sensor_id",
-        F.col("s_name").alias("metric_name"),
-        F.col("s_value").alias("metric_value"),
-        F.col("s_time").alias("ingestion_timestamp"),
-        r.alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+    def version(name, value, time, start, end):
+        return F.struct(
+            F.col("sensor_id").alias("sensor_id"),
+            name.alias("metric_name"),
+            value.alias("metric_value"),
+            time.alias("ingestion_timestamp"),
+            start.alias("valid_from"),
+            end.alias("valid_to"),
+        )
+
+    old_version = (F.col("metric_name"), F.col("metric_value"), F.col("ingestion_timestamp"), F.col("valid_from"))
+    # Each joined row yields up to two versions (a closed one and a new one), from one pass over the join.
+    outputs = F.array_compact(
+        F.array(
+            F.when(stays_open, version(*old_version, F.col("valid_to"))),
+            F.when(closes, version(*old_version, r)),
+            F.when(opens, version(F.col("s_name"), F.col("s_value"), F.col("s_time"), r, F.lit(None).cast("timestamp_ntz"))),
+        )
     )
-    return closed.unionByName(kept).unionByName(closed_now).unionByName(opened)
+    touched = j.select(F.explode(outputs).alias("v")).select("v.*")
+    return closed.unionByName(touched)
 
 
 def _calendar(run_times: DataFrame) -> tuple[DataFrame, Column]:

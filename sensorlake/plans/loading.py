@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import loading, quality
-from sensorlake.sources.tables import read_table
+from sensorlake import schemas
+from sensorlake.sources.tables import read_table, scratch_dir
 
 
 def load_stage_files(spark: SparkSession, root: str) -> DataFrame:
@@ -14,13 +15,16 @@ def load_stage_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, root: str) -> DataFrame:
-    """The load table as later steps read it: loaded once and checkpointed to the shared folder.
+    """The load table as later steps read it: loaded once and written as Parquet to the shared folder.
 
     Jobs that read the load table (history snapshots, reconciliation, key
-    checks) filter and join it; reading a written table keeps those filters
-    from being pushed into the CSV parsing and parses every line only once.
+    checks) filter and join it. Reading a written table parses every line only
+    once, keeps those filters out of the CSV parsing, and lets them reach the
+    Parquet scan (the snapshot's time window prunes row groups).
     """
-    return load_stage_files(spark, root).checkpoint(eager=True)
+    path = scratch_dir(spark, "load_table")
+    load_stage_files(spark, root).write.parquet(path)
+    return spark.read.schema(schemas.LOAD_TABLE).parquet(path)
 
 
 def stage_load_rejects(spark: SparkSession, root: str) -> DataFrame:
