@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import landing, refine
 from sensorlake.schemas import MESSAGE_KEY
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.tables import read_table, scratch_dir
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
@@ -54,6 +54,13 @@ def bronze_readings_strict(spark: SparkSession, root: str) -> DataFrame:
     return _typed_messages(spark, root, lambda envelope: refine.bronze_readings(envelope, strict=True))
 
 
+def bronze_table(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze readings written once as Parquet to the shared folder, for jobs that read them twice."""
+    path = scratch_dir(spark, "bronze_readings")
+    bronze_readings(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def staging_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings keeping the producer's status, for the live feed."""
     return _typed_messages(spark, root, refine.staging_readings)

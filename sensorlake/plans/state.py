@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import state
 from sensorlake.plans import readings as readings_sql
-from sensorlake.plans.readings import bronze_readings
+from sensorlake.plans.readings import bronze_readings, bronze_table
 from sensorlake.sources.tables import read_table
 
 
@@ -28,7 +28,7 @@ def upsert_sensor_master_keep_late(spark: SparkSession, root: str) -> DataFrame:
 def upsert_late_loss(spark: SparkSession, root: str) -> DataFrame:
     """Sensors whose current state differs because the high-water mark dropped late readings."""
     target = read_table(spark, root, "master_state")
-    source = bronze_readings(spark, root)
+    source = bronze_table(spark, root)
     return state.late_loss(state.upsert_latest(target, source, "drop"), state.upsert_latest(target, source, "keep"))
 
 
