@@ -132,3 +132,20 @@ def test_split_fields(spark):
     assert got[2] == (True, "a", 'Nozzle 3" gauge', None, "t", "f")
     assert got[3][0] is False and got[4][0] is False and got[5][0] is False
     assert got[6] == (True, None, None, None, None, None)
+
+
+def test_kafka_columns_become_message_rows(spark):
+    import datetime as dt
+
+    from sensorlake.operators.landing import from_kafka
+
+    # A made-up Kafka record for the test, in the connector's column layout.
+    kafka = spark.createDataFrame(
+        [(b"S1", b'{"sensor_id": "S1"}', "plant.telemetry.readings", 3, 42, dt.datetime(2025, 2, 1, 2, 23, 10, 451000))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    row = from_kafka(kafka).first()
+    assert (row.topic, row.kafka_partition, row.kafka_offset, row.payload) == (
+        "plant.telemetry.readings", 3, 42, '{"sensor_id": "S1"}'
+    )
+    assert row.create_time_ms % 1000 == 451
