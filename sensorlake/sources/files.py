@@ -114,3 +114,52 @@ def landing_stream(spark: SparkSession, landing_dir: str, archive_dir: str, glob
         .withColumn("batch_file", F.col("_metadata.file_name"))
         .select(*wide.fieldNames())
     )
+
+
+def _lines_of_files(files: DataFrame) -> DataFrame:
+    """(stage_file, line_no, line) rows from (path, whole text) rows; a final line feed ends the last line."""
+    text = F.regexp_replace(F.col("value"), "\n$", "")
+    return files.select(
+        F.col("path").alias("stage_file"),
+        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
+    ).select("stage_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_stage_files(spark: SparkSession, stage_dir: str, glob: str = "*.csv") -> DataFrame:
+    """Staged CSV files as one row per physical line, in the shape the stage loader reads.
+
+    Each file is read whole by one task (staged files are bounded in size), so
+    line numbers are exact.
+    """
+    files = spark.read.text(stage_dir, wholetext=True, pathGlobFilter=glob)
+    return _lines_of_files(files.select(F.col("_metadata.file_path").alias("path"), "value"))
+
+
+def start_stage_load(
+    spark: SparkSession, stage_dir: str, load_path: str, checkpoint: str, glob: str = "*.csv", trigger: dict | None = None
+) -> StreamingQuery:
+    """Load newly staged CSV files into the append-only load table, each file once.
+
+    The file source's log remembers loaded files, so a file is read once across
+    runs; each micro-batch appends its good files' lines as its own
+    ``batch_id`` partition (a replayed batch replaces it), and rejected files
+    are left out whole.
+    """
+    from sensorlake.operators import loading
+
+    files = spark.readStream.text(stage_dir, wholetext=True, pathGlobFilter=glob).select(
+        F.col("_metadata.file_path").alias("path"), "value"
+    )
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = loading.load_stage_files(_lines_of_files(batch))
+        (
+            rows.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(load_path)
+        )
+
+    writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

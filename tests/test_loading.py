@@ -100,3 +100,29 @@ def test_scan_landing_skips_unfinished_files(spark, work_dir):
         os.rename(os.path.join(tmp, part), os.path.join(landing, name))
     got = scan_landing(spark, landing).collect()
     assert [r.batch_file for r in got] == ["line_batch_1.parquet"]
+
+
+def test_stage_folder_loads_like_staged_lines(spark, work_dir):
+    import os
+
+    from sensorlake.sources.files import read_stage_files, start_stage_load
+
+    stage = os.path.join(work_dir, "stage")
+    os.makedirs(stage)
+    # Made-up staged files for the test: CRLF endings, a quoted comma, a bad value, no final line feed.
+    files = {
+        "one.csv": 'a,b,c,d,e\r\nS1,"Flow, inlet (l/s)",1.5,2024-01-01 10:00:00,one.csv\r\nS2,"Pipe 2"" (bar)",,2024-01-01 10:00:01,one.csv\r\n',
+        "bad.csv": "h\nS1,m,abc,2024-01-01 10:00:00,bad.csv\n",
+        "last.csv": "h\nS3,m,2,2024-01-01 11:00:00,last.csv",
+    }
+    for name, text in files.items():
+        with open(os.path.join(stage, name), "w", newline="") as fh:
+            fh.write(text)
+    lines = read_stage_files(spark, stage)
+    assert lines.count() == 7
+    loaded = sorted((os.path.basename(r.stage_file), r.line_no, r.metric_name, r.metric_value) for r in loading.load_stage_files(lines).collect())
+    assert loaded == [("last.csv", 2, "m", 2.0), ("one.csv", 2, "Flow, inlet (l/s)", 1.5), ("one.csv", 3, 'Pipe 2" (bar)', None)]
+    target, checkpoint = os.path.join(work_dir, "load"), os.path.join(work_dir, "ckpt")
+    start_stage_load(spark, stage, target, checkpoint).awaitTermination()
+    start_stage_load(spark, stage, target, checkpoint).awaitTermination()
+    assert spark.read.parquet(target).count() == 3
