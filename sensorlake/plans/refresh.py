@@ -94,8 +94,13 @@ def refresh(spark: SparkSession, root: str, out: str, run_ts: dt.datetime, as_of
     # Typed once: staging is bronze plus the producer's status, so bronze is read from it.
     staging = _write(refine.staging_readings(envelope), f"{out}/staging_readings")
     written["staging_readings"] = f"{out}/staging_readings"
-    bronze = staging.select(*refine.ORDER_COLUMNS, "sensor_id", "metric_name", "metric_value",
-                            F.col("ingestion_ts").alias("last_updated_at"))
+    bronze = staging.select(
+        *refine.ORDER_COLUMNS,
+        "sensor_id",
+        "metric_name",
+        "metric_value",
+        F.col("ingestion_ts").alias("last_updated_at"),
+    )
     silver = _write(refine.silver_readings(bronze), f"{out}/silver_readings")
     written["silver_readings"] = f"{out}/silver_readings"
 
