@@ -126,3 +126,17 @@ def test_stage_folder_loads_like_staged_lines(spark, work_dir):
     start_stage_load(spark, stage, target, checkpoint).awaitTermination()
     start_stage_load(spark, stage, target, checkpoint).awaitTermination()
     assert spark.read.parquet(target).count() == 3
+
+
+def test_materialize_view_and_table(spark, work_dir):
+    from sensorlake.sources.tables import empty_source, materialize
+
+    df = spark.createDataFrame([("S1", 1.0)], "sensor_id string, metric_value double")
+    view = materialize(df, work_dir, "readings_view", kind="view")
+    assert spark.table("readings_view").count() == 1 and view.count() == 1
+    table = materialize(df, work_dir, "readings_table")
+    assert table.collect() == df.collect()
+    placeholder = empty_source(spark)
+    assert placeholder.count() == 0 and placeholder.columns == [
+        "sensor_id", "metric_name", "metric_value", "source_timestamp", "load_timestamp"
+    ]
