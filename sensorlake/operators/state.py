@@ -151,3 +151,25 @@ def late_loss(dropped: DataFrame, kept: DataFrame) -> DataFrame:
         .where(~same)
         .select("sensor_id", "drop_value", "drop_updated_at", "keep_value", "keep_updated_at")
     )
+
+
+def metric_overwrites(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Sensors whose current-state metric name differs between two versions of the table.
+
+    The table keys on the sensor alone, so a sensor reporting several metrics
+    has one metric's reading replaced by another's; this lists where that
+    happened. Compared null-safely on sensors with an id present in both.
+    """
+    b = before.where(F.col("sensor_id").isNotNull()).select(
+        "sensor_id",
+        F.col("metric_name").alias("previous_metric"),
+        F.col("metric_value").alias("previous_value"),
+        F.col("last_updated_at").alias("previous_updated_at"),
+    )
+    a = after.where(F.col("sensor_id").isNotNull()).select(
+        "sensor_id",
+        F.col("metric_name").alias("current_metric"),
+        F.col("metric_value").alias("current_value"),
+        F.col("last_updated_at").alias("current_updated_at"),
+    )
+    return b.join(a, "sensor_id", "inner").where(~F.col("previous_metric").eqNullSafe(F.col("current_metric")))

@@ -32,6 +32,12 @@ def upsert_late_loss(spark: SparkSession, root: str) -> DataFrame:
     return state.late_loss(state.upsert_latest(target, source, "drop"), state.upsert_latest(target, source, "keep"))
 
 
+def metric_overwrites(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors whose current-state metric changes in the next upsert (one metric overwriting another)."""
+    target = read_table(spark, root, "master_state")
+    return state.metric_overwrites(target, state.upsert_latest(target, bronze_readings(spark, root), late="drop"))
+
+
 # DuckDB SQL stating the result of the current-state jobs.
 _BRONZE_CTE_SQL = readings_sql.MESSAGES_CLASSIFIED_SQL + "," + readings_sql.TYPED_FIELDS_SQL + r""",
 bronze AS (
@@ -90,3 +96,10 @@ FULL OUTER JOIN (SELECT * FROM upsert_keep WHERE sensor_id IS NOT NULL) k ON d.s
 WHERE d.sensor_id IS NULL OR k.sensor_id IS NULL
    OR d.metric_name IS DISTINCT FROM k.metric_name OR d.metric_value IS DISTINCT FROM k.metric_value
    OR d.last_updated_at IS DISTINCT FROM k.last_updated_at"""
+
+METRIC_OVERWRITES_SQL = _UPSERT_DROP_CTE_SQL + r"""
+SELECT b.sensor_id, b.metric_name AS previous_metric, b.metric_value AS previous_value,
+       b.last_updated_at AS previous_updated_at, a.metric_name AS current_metric, a.metric_value AS current_value,
+       a.last_updated_at AS current_updated_at
+FROM master_state b JOIN upsert_drop a ON a.sensor_id = b.sensor_id
+WHERE b.sensor_id IS NOT NULL AND b.metric_name IS DISTINCT FROM a.metric_name"""
