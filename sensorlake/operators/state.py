@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.parsing import epoch_millis_to_ntz, hour_floor
+
 MASTER_COLUMNS = ("sensor_id", "metric_name", "metric_value", "last_updated_at")
 
 def newest_first() -> tuple[Column, ...]:
@@ -173,3 +175,26 @@ def metric_overwrites(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("last_updated_at").alias("current_updated_at"),
     )
     return b.join(a, "sensor_id", "inner").where(~F.col("previous_metric").eqNullSafe(F.col("current_metric")))
+
+
+def late_rows_by_hour(bronze: DataFrame) -> DataFrame:
+    """Per broker arrival hour: readings an hourly upsert with the global high-water mark would drop.
+
+    The mark before an hour is the newest device time among all readings that
+    arrived earlier; readings of the hour at or before it are lost, and
+    readings without a time never load after the first run. Per-hour maxima
+    are a partial aggregation; the running mark is a window over one row per
+    hour of the covered period.
+    """
+    arrival = hour_floor(epoch_millis_to_ntz(F.col("create_time_ms")))
+    rows = bronze.withColumn("arrival_hour", arrival)
+    hours = rows.groupBy("arrival_hour").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("last_updated_at").alias("_newest")
+    )
+    earlier = Window.orderBy("arrival_hour").rowsBetween(Window.unboundedPreceding, -1)
+    marks = hours.withColumn("mark_before", F.max("_newest").over(earlier)).drop("_newest")
+    counted = rows.join(marks.select("arrival_hour", "mark_before"), "arrival_hour").groupBy("arrival_hour").agg(
+        F.count_if(F.col("last_updated_at") <= F.col("mark_before")).alias("dropped"),
+        F.count_if(F.col("last_updated_at").isNull()).alias("without_time"),
+    )
+    return marks.join(counted, "arrival_hour").select("arrival_hour", "readings", "mark_before", "dropped", "without_time")

@@ -38,6 +38,11 @@ def metric_overwrites(spark: SparkSession, root: str) -> DataFrame:
     return state.metric_overwrites(target, state.upsert_latest(target, bronze_readings(spark, root), late="drop"))
 
 
+def late_rows_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival hour, readings an hourly high-water-mark upsert would drop."""
+    return state.late_rows_by_hour(bronze_readings(spark, root))
+
+
 # DuckDB SQL stating the result of the current-state jobs.
 _BRONZE_CTE_SQL = readings_sql.MESSAGES_CLASSIFIED_SQL + "," + readings_sql.TYPED_FIELDS_SQL + r""",
 bronze AS (
@@ -103,3 +108,17 @@ SELECT b.sensor_id, b.metric_name AS previous_metric, b.metric_value AS previous
        a.last_updated_at AS current_updated_at
 FROM master_state b JOIN upsert_drop a ON a.sensor_id = b.sensor_id
 WHERE b.sensor_id IS NOT NULL AND b.metric_name IS DISTINCT FROM a.metric_name"""
+
+LATE_ROWS_BY_HOUR_SQL = "WITH" + _BRONZE_CTE_SQL + r""",
+arrived AS (SELECT *, date_trunc('hour', make_timestamp(create_time_ms * 1000)) AS arrival_hour FROM bronze),
+hours AS (SELECT arrival_hour, count(*) AS readings, max(last_updated_at) AS newest FROM arrived GROUP BY arrival_hour),
+marks AS (
+  SELECT arrival_hour, readings,
+         max(newest) OVER (ORDER BY arrival_hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark_before
+  FROM hours
+)
+SELECT m.arrival_hour, m.readings, m.mark_before,
+       count(*) FILTER (WHERE a.last_updated_at <= m.mark_before) AS dropped,
+       count(*) FILTER (WHERE a.last_updated_at IS NULL) AS without_time
+FROM marks m JOIN arrived a ON a.arrival_hour = m.arrival_hour
+GROUP BY m.arrival_hour, m.readings, m.mark_before"""

@@ -40,6 +40,7 @@ CASES = [
     (state.upsert_sensor_master_keep_late, state.UPSERT_SENSOR_MASTER_KEEP_LATE_SQL),
     (state.upsert_late_loss, state.UPSERT_LATE_LOSS_SQL),
     (state.metric_overwrites, state.METRIC_OVERWRITES_SQL),
+    (state.late_rows_by_hour, state.LATE_ROWS_BY_HOUR_SQL),
     (history.snapshot_sensor_history, history.SNAPSHOT_SENSOR_HISTORY_SQL),
     (history.snapshot_history_keep_deleted, history.SNAPSHOT_HISTORY_KEEP_DELETED_SQL),
     (history.extend_history_one_run, history.EXTEND_HISTORY_ONE_RUN_SQL),
