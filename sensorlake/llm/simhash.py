@@ -10,8 +10,6 @@ only where the counts allow a match.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -59,7 +57,7 @@ def fingerprints(text: Column, shingle: int = SHINGLE) -> Column:
 
 def _cells(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Values sorted by the population counts of their four 16-bit parts, the cells' counts and bounds."""
-    counts = np.bitwise_count(values.view(np.uint16).reshape(-1, 4)).astype(np.int64)
+    counts = np.bitwise_count(np.ascontiguousarray(values).view(np.uint16).reshape(-1, 4)).astype(np.int64)
     key = counts @ np.array([17**3, 17**2, 17, 1])
     order = np.argsort(key, kind="stable")
     _, first = np.unique(key[order], return_index=True)

@@ -22,6 +22,7 @@ from sensorlake.llm.common import store
 
 LENGTH = 200
 HALF = LENGTH // 2
+PLACES = 2**20
 # A random odd multiplier and one random value per byte make the rolling hash.
 _RANDOM = np.random.default_rng(20)
 STEP = int(_RANDOM.integers(2**62, dtype=np.uint64)) * 2 + 1
@@ -73,19 +74,26 @@ def sampled_windows(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     hashes = Hashes(data)
     at = np.arange(len(data) - HALF + 1)
     halves = hashes.of(at, at + HALF)
-    chosen = _window_minimum(halves, HALF + 1)
+    # The lowest bits hold the place, so of equal windows (in periodic text) each string chooses one.
+    place = np.uint64(PLACES - 1)
+    ranks = (halves & ~place) | (at.astype(np.uint64) & place)
+    starts = at[: len(at) - HALF]
+    low = (_window_minimum(ranks, HALF + 1) & place).astype(np.int64)
+    chosen = starts + (low - starts) % PLACES
     cut = np.flatnonzero(chosen[1:] != chosen[:-1]) + 1
     first = np.append(0, cut)
     last = np.append(cut, len(chosen)) - 1
     stretch = hashes.of(first, last + LENGTH) ^ (last - first).astype(np.uint64)
-    return chosen[first].view(np.int64), stretch.view(np.int64), first, last
+    return halves[chosen[first]].view(np.int64), stretch.view(np.int64), first, last
 
 
 def _runs(docs: DataFrame) -> DataFrame:
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, text in zip(batch["row"], batch["text"]):
-                half, stretch, first, last = sampled_windows((text or "").encode())
+            found = [sampled_windows((text or "").encode()) for text in batch["text"]]
+            if found:
+                half, stretch, first, last = (np.concatenate(column) for column in zip(*found))
+                row = np.repeat(batch["row"].to_numpy(), [len(f[0]) for f in found])
                 yield pd.DataFrame({"half": half, "stretch": stretch, "row": row, "first": first, "last": last})
 
     return docs.select("row", "text").mapInPandas(runs, "half long, stretch long, row long, first int, last int")
