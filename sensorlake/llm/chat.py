@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -73,7 +71,8 @@ def read_turns(formatted: Column) -> Column:
             F.url_decode(F.substring(piece, F.lit(1), split - 1)).alias("role"), unescape(body).alias("text")
         )
 
-    return F.transform(F.slice(F.split(formatted, r"<\|im_start\|>", -1), 2, 2**31 - 1), turn)
+    pieces = F.split(formatted, r"<\|im_start\|>", -1)
+    return F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), turn)
 
 
 def conversation_digest(conversations: DataFrame) -> DataFrame:

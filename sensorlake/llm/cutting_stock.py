@@ -37,21 +37,29 @@ def best_pattern(prices: np.ndarray) -> tuple[float, np.ndarray]:
 
 
 def solve(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns (one per row) and how often to use each, as the linear program's fractional optimum."""
+    """Patterns (one per row) and how often to use each, as the linear program's fractional optimum.
+
+    Only sizes in demand take part, and their demand is raised by tiny distinct
+    amounts, so that no exchange of patterns leaves the plan as it was.
+    """
     n = len(demand)
-    sizes = np.arange(1, n + 1)
-    patterns = np.diag(n // sizes).astype(float)
-    inverse = np.diag(1.0 / (n // sizes))
-    uses = inverse @ demand
-    for turn in range(50 * n):
+    used = np.flatnonzero(demand)
+    fits = n // (used + 1)
+    wanted = demand[used] + np.linspace(1e-3, 2e-3, len(used))
+    patterns = np.diag(fits).astype(float)
+    inverse = np.diag(1.0 / fits)
+    uses = inverse @ wanted
+    for turn in range(20 * n):
         if turn % 200 == 199:
             inverse = np.linalg.inv(patterns.T)
-            uses = np.maximum(inverse @ demand, 0)
-        prices = inverse.sum(axis=0)
+            uses = np.maximum(inverse @ wanted, 0)
+        prices = np.zeros(n)
+        prices[used] = inverse.sum(axis=0)
         value, pattern = best_pattern(prices)
         # uses.sum() / value is a lower bound of the optimum.
-        if value <= 1 + TOLERANCE or uses.sum() * (1 - 1 / value) < 1e-4 * uses.sum():
+        if value <= 1 + TOLERANCE or uses.sum() * (1 - 1 / value) < max(1e-4 * uses.sum(), 0.1):
             break
+        pattern = pattern[used]
         step = inverse @ pattern
         ratios = np.where(step > TOLERANCE, uses / np.where(step > TOLERANCE, step, 1), np.inf)
         out = int(ratios.argmin())
@@ -62,7 +70,9 @@ def solve(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         row = inverse[out] / step[out]
         inverse -= np.outer(step, row)
         inverse[out] = row
-    return patterns.astype(np.int64), uses
+    whole = np.zeros((len(used), n), np.int64)
+    whole[:, used] = patterns
+    return whole, uses
 
 
 def plan(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
