@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ CONTEXT_SHARE = 1e-6
 BUCKET_BASE = 4
 END = xxhash.xxh64_intdigest(b"\n") - 2**63
 ROUNDS = 40
+# Documents whose words a task holds at a time.
+DOCUMENTS_AT_ONCE = 2500
 
 
 def fold(doc_id: str = "doc_id"):
@@ -45,15 +48,15 @@ def word_hashes(text: str | None) -> list[int]:
 def word_counts(docs: DataFrame) -> DataFrame:
     """Occurrences of every word in the training documents: ``word`` and ``n``."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [np.array(word_hashes(t), np.int64) for t in batch["text"]]
+            words = [np.array(word_hashes(t), np.int64) for t in batch["text"].to_pylist()]
             if words:
                 word, n = np.unique(np.concatenate(words), return_counts=True)
-                yield pd.DataFrame({"word": word, "n": n})
+                yield pa.RecordBatch.from_pydict({"word": word, "n": n})
 
     training = docs.where(fold() != HELD_OUT).select("text")
-    return training.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return training.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def occurrences(docs: DataFrame, contexts: np.ndarray, frequent: np.ndarray, per_document: bool) -> DataFrame:
@@ -65,33 +68,33 @@ def occurrences(docs: DataFrame, contexts: np.ndarray, frequent: np.ndarray, per
     occurrence. ``slot`` deals the pairs of frequent words over many tasks.
     """
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [np.array(word_hashes(t), np.int64) for t in batch["text"]]
-            if not texts:
-                continue
-            sizes = np.array([len(t) for t in texts])
-            word = np.concatenate(texts)
-            before = np.concatenate([np.append(END, t[:-1]) for t in texts])
-            at = np.minimum(np.searchsorted(contexts, before), max(len(contexts) - 1, 0))
-            context = np.where(contexts[at] == before, at + 1, 0) if len(contexts) else np.zeros_like(before)
-            part = np.repeat(batch["fold"].to_numpy(), sizes)
-            doc = np.repeat(np.arange(len(texts)), sizes)
-            order = np.lexsort((doc, context, word))
-            word, context, part, doc = word[order], context[order], part[order], doc[order]
-            first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])))
-            weights = np.add.reduceat((part == WEIGHTS).astype(np.int64), first)
-            main = np.add.reduceat(((part != WEIGHTS) & (part != HELD_OUT)).astype(np.int64), first)
-            rows = pd.DataFrame({"word": word[first], "context": context[first], "n_main": main, "n_weights": weights})
-            spread = np.isin(rows["word"], frequent)
-            rows["slot"] = np.where(spread, rows["context"], -1)
-            if per_document:
-                ids = batch["doc_id"].to_numpy()[doc]
-                rows["docs"] = np.split(ids, first[1:])
-            yield rows
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
+                batch = whole.slice(start, DOCUMENTS_AT_ONCE)
+                texts = [np.array(word_hashes(t), np.int64) for t in batch["text"].to_pylist()]
+                sizes = np.array([len(t) for t in texts])
+                word = np.concatenate(texts)
+                before = np.concatenate([np.append(END, t[:-1]) for t in texts])
+                at = np.minimum(np.searchsorted(contexts, before), max(len(contexts) - 1, 0))
+                context = np.where(contexts[at] == before, at + 1, 0) if len(contexts) else np.zeros_like(before)
+                doc = np.repeat(np.arange(len(texts)), sizes)
+                order = np.lexsort((doc, context, word))
+                word, context, doc = word[order], context[order].astype(np.int32), doc[order]
+                part = batch["fold"].to_numpy()[doc]
+                first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])))
+                main = np.add.reduceat(((part != WEIGHTS) & (part != HELD_OUT)).astype(np.int64), first)
+                weights = np.add.reduceat((part == WEIGHTS).astype(np.int64), first)
+                word, context = word[first], context[first]
+                slot = np.where(np.isin(word, frequent), context, -1).astype(np.int32)
+                columns = {"word": word, "context": context, "n_main": main, "n_weights": weights, "slot": slot}
+                if per_document:
+                    ids = batch["doc_id"].take(pa.array(doc))
+                    columns["docs"] = pa.ListArray.from_arrays(np.append(first, len(doc)).astype(np.int32), ids)
+                yield pa.RecordBatch.from_pydict(columns)
 
     kind = "word long, context int, n_main long, n_weights long, slot int" + ", docs array<long>" * per_document
-    return docs.withColumn("fold", fold()).select("doc_id", "text", "fold").mapInPandas(pairs, kind)
+    return docs.withColumn("fold", fold()).select("doc_id", "text", "fold").mapInArrow(pairs, kind)
 
 
 def _estimates(pairs: DataFrame, contexts: DataFrame, train: str, total: int, vocabulary: int) -> DataFrame:
