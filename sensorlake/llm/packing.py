@@ -10,6 +10,7 @@ search however many there are.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ END_ID = 2
 GRAIN = 16
 # Words whose ids a Python worker remembers before it starts afresh.
 CACHED_WORDS = 400_000
+ENCODED_TOGETHER = 10_000
 # Pieces that are ranked together.
 RANKED_TOGETHER = 50_000
 
@@ -37,10 +39,18 @@ def default_tokenizer() -> str:
 def token_ids(text: Column, tokenizer: str, end_id: int = END_ID) -> Column:
     """Token ids of a text followed by ``end_id``, as little-endian unsigned 32-bit numbers.
 
-    The tokenizer never joins anything across a blank or line feed, so each
-    distinct stretch between them is encoded once and remembered. A missing
+    The tokenizer ignores case, never joins anything across a blank or line
+    feed, and parts words from a full stop or comma. So each distinct word is
+    encoded once, all new ones of a batch together, and remembered. A missing
     text has the end id only.
     """
+    last_mark = re.compile(r"(?<=[a-z])([.,])(?=[ \n]|$)")
+
+    def words_of(text: str | None) -> list[str]:
+        text = text or ""
+        # Beyond ASCII, lower case may depend on the neighbours; the tokenizer sees to it.
+        text = text.lower() if text.isascii() else text
+        return last_mark.sub(r" \1", text).replace("\n", " ").split(" ")
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -51,18 +61,15 @@ def token_ids(text: Column, tokenizer: str, end_id: int = END_ID) -> Column:
         end = np.array([end_id], "<u4").tobytes()
         known: dict[str, bytes] = {}
         for texts in batches:
-            result = []
-            for text in texts:
-                words = (text or "").replace("\n", " ").split(" ")
-                new = [w for w in set(words) if w not in known]
-                if new:
-                    if len(known) > CACHED_WORDS:
-                        known.clear()
-                        new = list(set(words))
-                    for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
-                        known[word] = np.array(found.ids, "<u4").tobytes()
-                result.append(b"".join([known[w] for w in words]) + end)
-            yield pd.Series(result)
+            split = [words_of(text) for text in texts]
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            new = list({word for words in split for word in words} - known.keys())
+            for start in range(0, len(new), ENCODED_TOGETHER):
+                part = new[start : start + ENCODED_TOGETHER]
+                for word, found in zip(part, model.encode_batch_fast(part, add_special_tokens=False)):
+                    known[word] = np.array(found.ids, "<u4").tobytes()
+            yield pd.Series([b"".join([known[word] for word in words]) + end for words in split])
 
     return encode(text)
 
