@@ -3,7 +3,8 @@
 Each micro-batch is landed, typed and merged into the previous table version
 by the batch upsert rules, and written as the next complete version
 (``version = batch id + 1``; version 0 is the starting table). A replayed
-micro-batch finds its version complete and changes nothing.
+micro-batch finds its version complete and changes nothing. Repeated deliveries
+are identical rows and cannot change which reading of a sensor is the newest.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake import schemas
 from sensorlake.operators import landing, refine, state
 from sensorlake.sources import versions
-from sensorlake.streaming.topic import distinct_stream
 
 
 def start_latest_state(
@@ -37,5 +37,5 @@ def start_latest_state(
         readings = refine.bronze_readings(landing.landed(landing.with_reject_reason(batch)))
         versions.write_version(state.upsert_latest(previous, readings, late=late), table_root, version)
 
-    writer = distinct_stream(messages).writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
