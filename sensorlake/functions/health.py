@@ -21,7 +21,6 @@ METRIC_RULES = (
     ("Temperature", 80.0, "CRITICAL"),
     ("Vibration", 5.0, "MAINTENANCE_REQUIRED"),
 )
-METRIC_RULES_UPPER = tuple((name.upper(), bound, status) for name, bound, status in METRIC_RULES)
 NORMAL = "NORMAL"
 
 

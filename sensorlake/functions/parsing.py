@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits with an optional fraction,
 # optional exponent. No surrounding white space, no NaN or Infinity.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The two accepted reading-time layouts: `yyyy-MM-dd HH:mm:ss` and
 # `yyyy-MM-ddTHH:mm:ssZ` (read as the same wall-clock time).
-SPACE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]$"
-ISO_Z_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-5][0-9]:[0-5][0-9]Z$"
+SPACE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
+ISO_Z_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-5][0-9]:[0-5][0-9]Z\z"
 
 # Payload reasons for quarantine.
 NULL_PAYLOAD = "null_payload"
@@ -28,32 +28,43 @@ INVALID_JSON = "invalid_json"
 def payload_reject_reason(payload: Column) -> Column:
     """Why a payload cannot land, or NULL when it is valid JSON without repeated keys.
 
-    ``try_parse_json`` is strict: it rejects invalid text and any object holding
-    a key twice. To tell the two apart, the text is re-read by the lenient JSON
-    path reader, which keeps repeated keys; if that normalised text still fails
-    the strict parse, the only remaining fault is a repeated key.
+    The strict parser stops after one complete value, so the payload is parsed
+    inside an array and inside an object; text after the value breaks at least
+    one of them. The strict parser also rejects objects that hold a key twice.
+    What it rejects is read again by a reader that allows just that: if both
+    forms are fine there, a repeated key is the only fault.
     """
-    lenient = F.get_json_object(payload, "$")
+    in_array = F.concat(F.lit("["), payload, F.lit("]"))
+    in_object = F.concat(F.lit('{"v":'), payload, F.lit("}"))
+    standard = {"allowSingleQuotes": "false"}
+    readable = (
+        F.get(F.from_json(in_array, "array<string>", standard), F.lit(0)).isNotNull()
+        & F.from_json(in_object, "v string", standard)["v"].isNotNull()
+    )
     return (
         F.when(payload.isNull(), F.lit(NULL_PAYLOAD))
         .when(payload.rlike(r"^\s*$"), F.lit(EMPTY_PAYLOAD))
-        .when(F.try_parse_json(payload).isNotNull(), F.lit(None).cast("string"))
-        .when(lenient.isNotNull() & F.try_parse_json(lenient).isNull(), F.lit(DUPLICATE_KEY))
+        .when(
+            F.try_parse_json(in_array).isNotNull() & F.try_parse_json(in_object).isNotNull(),
+            F.lit(None).cast("string"),
+        )
+        .when(readable, F.lit(DUPLICATE_KEY))
         .otherwise(F.lit(INVALID_JSON))
     )
 
 
 def json_text(variant: Column, field: str) -> Column:
-    """Top-level field as text, by exact key: strings unchanged, numbers as decimal text.
+    """Top-level field as text, by exact key: strings unchanged, numbers as plain decimal text.
 
     A missing key, JSON null, or a document that is not an object gives NULL.
     """
-    return F.try_variant_get(variant, f"$.{field}", "string")
-
-
-def decimal_text_to_double(text: Column) -> Column:
-    """Decimal-number text as double; any other text gives NULL."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.cast("double"))
+    text = F.try_variant_get(variant, f"$.{field}", "string")
+    kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
+    number = F.try_variant_get(variant, f"$.{field}", "decimal(38,10)").cast("string")
+    # A number written with an exponent is a double, whose text would have an exponent or ".0" too.
+    exact = number.cast("double") == text.try_cast("double")
+    plain = F.when(exact, F.regexp_replace(number, r"\.?0+$", "")).otherwise(text)
+    return F.when(text.rlike(r"^-?[0-9.]+(E-?[0-9]+|\.0)\z") & (kind == "DOUBLE"), plain).otherwise(text)
 
 
 def json_number(variant: Column, field: str) -> Column:

@@ -26,10 +26,6 @@ def load_newest_first() -> tuple[Column, ...]:
     return (F.col("ingestion_timestamp").desc(), F.col("stage_file").desc(), F.col("line_no").desc())
 
 
-# Largest calendar (hours between the first and last run) that is broadcast to the tasks.
-CALENDAR_BROADCAST_LIMIT = 2_000_000
-
-
 def snapshot_source(load: DataFrame, run_ts, lookback: str = "24 hours") -> DataFrame:
     """Per non-NULL sensor, its latest load row with reading time in ``(run_ts - lookback, run_ts]``."""
     r = ntz_literal(run_ts)
@@ -134,8 +130,6 @@ def replay_history(load: DataFrame, run_times: DataFrame, close_deleted: bool =
     :func:`snapshot_source` as the source, but computed in one plan.
     """
     calendar, first_run = _calendar(run_times)
-    if calendar.count() <= CALENDAR_BROADCAST_LIMIT:
-        calendar = F.broadcast(calendar)
 
     events = load.where(F.col("sensor_id").isNotNull() & F.col("ingestion_timestamp").isNotNull()).select(
         "sensor_id",

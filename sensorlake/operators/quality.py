@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.health import ACCEPTED_METRICS, clean_metric_name
@@ -138,25 +138,30 @@ def quality_report(
     return report.withColumn("passed", F.col("failures") == F.lit(0))
 
 
-def reporting_gaps(silver: DataFrame, min_gap_hours: int = 6) -> DataFrame:
+def reporting_gaps(silver: DataFrame, until: Column, min_gap_hours: int = 6) -> DataFrame:
     """Stretches of at least ``min_gap_hours`` whole hours in which a sensor sent no reading.
 
+    A sensor that has been silent up to the hour ``until`` has an open gap: its
+    ``next_active_hour`` is NULL. Readings without a time, or from after
+    ``until`` (a device clock that runs ahead), are ignored.
+
     Readings are first reduced to the hours each sensor was active (a partial
     aggregation, so a busy sensor costs one row per task and hour); the gaps
     come from consecutive active hours per sensor, a window over at most one
-    row per hour of the covered period. Readings without a time are ignored.
+    row per hour of the covered period.
     """
     active = (
-        silver.where(F.col("ingestion_timestamp").isNotNull())
-        .groupBy("sensor_id", hour_floor(F.col("ingestion_timestamp")).alias("hour"))
+        silver.groupBy("sensor_id", hour_floor(F.col("ingestion_timestamp")).alias("hour"))
         .agg(F.count(F.lit(1)).alias("readings"))
+        .withColumn("until", until)
+        .where(F.col("hour") <= F.col("until"))
     )
     following = F.lead("hour").over(Window.partitionBy("sensor_id").orderBy("hour"))
-    hours_between = F.timestamp_diff("HOUR", F.col("hour"), F.col("next_hour"))
+    to_next = F.timestamp_diff("HOUR", F.col("hour"), F.col("next_hour")) - 1
+    to_end = F.timestamp_diff("HOUR", F.col("hour"), F.col("until"))
     return (
         active.withColumn("next_hour", following)
-        .where(F.col("next_hour").isNotNull())
-        .withColumn("silent_hours", (hours_between - 1).cast("long"))
+        .withColumn("silent_hours", F.coalesce(to_next, to_end).cast("long"))
         .where(F.col("silent_hours") >= F.lit(min_gap_hours))
         .select("sensor_id", F.col("hour").alias("last_active_hour"), F.col("next_hour").alias("next_active_hour"), "silent_hours")
     )

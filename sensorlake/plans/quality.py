@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.parsing import epoch_millis_to_ntz, hour_floor
 from sensorlake.operators import quality
 from sensorlake.plans import loading as loading_sql
 from sensorlake.plans import readings as readings_sql
@@ -70,8 +71,10 @@ def run_quality_suite(spark: SparkSession, root: str, as_of: dt.datetime = FRESH
 
 
 def sensor_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Per sensor, stretches of six or more whole hours without any silver reading."""
-    return quality.reporting_gaps(silver_readings(spark, root))
+    """Per sensor, stretches of six or more whole hours without any silver reading, up to the last message."""
+    newest = read_table(spark, root, "sensor_messages").agg(F.max("create_time_ms").alias("newest"))
+    until = newest.select(hour_floor(epoch_millis_to_ntz(F.col("newest")))).scalar()
+    return quality.reporting_gaps(silver_readings(spark, root), until)
 
 
 def quarantine_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -102,12 +105,18 @@ RECONCILE_COUNTS_SQL = loading_sql.LOAD_TABLE_CTE_SQL + """
 SELECT s, t, abs(s - t), s = t FROM (SELECT (SELECT count(*) FROM load_table) AS s, (SELECT count(*) FROM master_state) AS t)"""
 
 SENSOR_REPORTING_GAPS_SQL = readings_sql.SILVER_CTE_SQL + """,
+period AS (SELECT date_trunc('hour', make_timestamp(max(create_time_ms) * 1000)) AS until FROM sensor_messages),
 active AS (
-  SELECT DISTINCT sensor_id, date_trunc('hour', ingestion_timestamp) AS hour FROM silver WHERE ingestion_timestamp IS NOT NULL
+  SELECT DISTINCT sensor_id, date_trunc('hour', ingestion_timestamp) AS hour FROM silver
+  WHERE date_trunc('hour', ingestion_timestamp) <= (SELECT until FROM period)
 ),
-nexts AS (SELECT sensor_id, hour, lead(hour) OVER (PARTITION BY sensor_id ORDER BY hour) AS next_hour FROM active)
-SELECT sensor_id, hour AS last_active_hour, next_hour AS next_active_hour, date_diff('hour', hour, next_hour) - 1 AS silent_hours
-FROM nexts WHERE next_hour IS NOT NULL AND date_diff('hour', hour, next_hour) - 1 >= 6"""
+nexts AS (SELECT sensor_id, hour, lead(hour) OVER (PARTITION BY sensor_id ORDER BY hour) AS next_hour FROM active),
+gaps AS (
+  SELECT sensor_id, hour AS last_active_hour, next_hour AS next_active_hour,
+         coalesce(date_diff('hour', hour, next_hour) - 1, date_diff('hour', hour, (SELECT until FROM period))) AS silent_hours
+  FROM nexts
+)
+SELECT * FROM gaps WHERE silent_hours >= 6"""
 
 QUARANTINE_RATES_SQL = "WITH" + readings_sql.MESSAGES_CLASSIFIED_SQL + """
 SELECT topic, date_trunc('hour', make_timestamp(create_time_ms * 1000)) AS arrival_hour, count(*) AS messages,

@@ -28,13 +28,30 @@ def start_latest_state(
     """Merge every micro-batch of readings into the current-state table, one version per batch."""
     spark = messages.sparkSession
     versions.write_version(initial.select(*state.MASTER_COLUMNS), table_root, 0)
+    newest_root = f"{checkpoint}-newest"
+
+    def newest_readings(readings: DataFrame, batch_id: int) -> DataFrame:
+        """The newest reading per sensor over all micro-batches so far.
+
+        Kept with its broker time and offset, which the published table lacks:
+        readings that tie on the device time then win or lose alike however the
+        stream was cut.
+        """
+        if batch_id:
+            readings = readings.unionByName(versions.read_version(spark, newest_root, batch_id - 1, readings.schema))
+        versions.write_version(state.latest_per_key(readings), newest_root, batch_id)
+        return versions.read_version(spark, newest_root, batch_id, readings.schema)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if versions.is_complete(spark, versions.version_path(table_root, version)):
             return
-        previous = versions.read_version(spark, table_root, batch_id, schemas.MASTER_STATE)
         readings = refine.bronze_readings(landing.landed(landing.with_reject_reason(batch)))
+        if late == "keep":
+            readings, base = newest_readings(readings, batch_id), 0
+        else:
+            base = batch_id
+        previous = versions.read_version(spark, table_root, base, schemas.MASTER_STATE)
         versions.write_version(state.upsert_latest(previous, readings, late=late), table_root, version)
 
     writer = messages.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
