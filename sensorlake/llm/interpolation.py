@@ -9,18 +9,20 @@ occurrences in a part of the training documents that the estimates leave out.
 A word is a context of its own if it makes up at least one millionth of the
 corpus, so there are a million contexts at most whatever the corpus' size; rarer
 predecessors share one context. Occurrences travel to the counts of their
-words, and only sums per document come back.
+words in compressed blocks, and only sums per document come back. Words and
+pairs that are frequent have their counts in every task, so their occurrences
+are dealt over many blocks and no task gets a large share of the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import store
@@ -28,112 +30,165 @@ from sensorlake.llm.common import store
 # Documents are dealt into folds by a checksum of their id.
 FOLDS, HELD_OUT, WEIGHTS = 7, 2, 3
 CONTEXT_SHARE = 1e-6
+# Pairs of words that make up this share of the corpus are counted ahead.
+PAIR_SHARE = 1e-5
 # Contexts whose frequencies lie within a factor of four share their weights.
 BUCKET_BASE = 4
-END = xxhash.xxh64_intdigest(b"\n") - 2**63
+BUCKETS = 34
+END = np.frombuffer(xxhash.xxh64_digest(b"\n"), ">i8")[0].astype(np.int64)
+MIX = np.int64(0x1E3779B97F4A7C15)
 ROUNDS = 40
-# Documents whose words a task holds at a time.
+# Documents whose words a task holds at a time, and tokens that meet in one group.
 DOCUMENTS_AT_ONCE = 2500
+GROUP_TOKENS = 2_000_000
 
 
 def fold(doc_id: str = "doc_id"):
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(FOLDS)).cast("int")
 
 
-def word_hashes(text: str | None) -> list[int]:
+def word_hashes(text: str | None) -> np.ndarray:
     """Hashes of a text's words (A-Z lower-cased) and of the end that closes every text."""
-    return [xxhash.xxh64_intdigest(w) - 2**63 for w in (text or "").encode().lower().split()] + [END]
+    words = [*(text or "").encode().lower().split(), b"\n"]
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">i8")
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of every word in the training documents: ``word`` and ``n``."""
+def sorted_order(*keys: np.ndarray) -> np.ndarray:
+    """The order by the last key, then by the one before it, and so on; quick for small types and sorted runs."""
+    order = np.argsort(keys[0])
+    for key in keys[1:]:
+        order = order[np.argsort(key[order], kind="stable")]
+    return order
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [np.array(word_hashes(t), np.int64) for t in batch["text"].to_pylist()]
-            if words:
-                word, n = np.unique(np.concatenate(words), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"word": word, "n": n})
 
-    training = docs.where(fold() != HELD_OUT).select("text")
-    return training.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def pair_key(word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return (word ^ (word >> 31)) * MIX + before
 
 
-def occurrences(docs: DataFrame, contexts: np.ndarray, frequent: np.ndarray, per_document: bool) -> DataFrame:
-    """Every distinct pair of context and word in a batch of documents.
+class Counts:
+    """Counts of frequent words or pairs, in the main training part and in all of it."""
 
-    Columns: ``word``, ``context`` (0 for all rare ones), ``slot`` (see below),
-    ``n_main`` and ``n_weights`` (occurrences in the two training parts), and
-    with ``per_document`` the ids of the documents that hold it, once per
-    occurrence. ``slot`` deals the pairs of frequent words over many tasks.
-    """
+    def __init__(self, rows: pd.DataFrame):
+        rows = rows.sort_values("key")
+        self.key = rows["key"].to_numpy(np.int64)
+        self.n = rows[["n_main", "n"]].to_numpy(np.int64)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
-                batch = whole.slice(start, DOCUMENTS_AT_ONCE)
-                texts = [np.array(word_hashes(t), np.int64) for t in batch["text"].to_pylist()]
-                sizes = np.array([len(t) for t in texts])
-                word = np.concatenate(texts)
-                before = np.concatenate([np.append(END, t[:-1]) for t in texts])
-                at = np.minimum(np.searchsorted(contexts, before), max(len(contexts) - 1, 0))
-                context = np.where(contexts[at] == before, at + 1, 0) if len(contexts) else np.zeros_like(before)
-                doc = np.repeat(np.arange(len(texts)), sizes)
-                order = np.lexsort((doc, context, word))
-                word, context, doc = word[order], context[order].astype(np.int32), doc[order]
-                part = batch["fold"].to_numpy()[doc]
-                first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])))
-                main = np.add.reduceat(((part != WEIGHTS) & (part != HELD_OUT)).astype(np.int64), first)
-                weights = np.add.reduceat((part == WEIGHTS).astype(np.int64), first)
-                word, context = word[first], context[first]
-                slot = np.where(np.isin(word, frequent), context, -1).astype(np.int32)
-                columns = {"word": word, "context": context, "n_main": main, "n_weights": weights, "slot": slot}
-                if per_document:
-                    ids = batch["doc_id"].take(pa.array(doc))
-                    columns["docs"] = pa.ListArray.from_arrays(np.append(first, len(doc)).astype(np.int32), ids)
-                yield pa.RecordBatch.from_pydict(columns)
-
-    kind = "word long, context int, n_main long, n_weights long, slot int" + ", docs array<long>" * per_document
-    return docs.withColumn("fold", fold()).select("doc_id", "text", "fold").mapInArrow(pairs, kind)
-
-
-def _estimates(pairs: DataFrame, contexts: DataFrame, train: str, total: int, vocabulary: int) -> DataFrame:
-    """``pairs`` with the three estimates, the context's bucket and the word's count."""
-    together = Window.partitionBy("word", "slot", "context")
-    word = Window.partitionBy("word", "slot")
-    counted = pairs.withColumn("n_pair", F.sum(train).over(together)).withColumn("n_here", F.sum(train).over(word))
-    # Words dealt over several slots are frequent, so their counts are in the bounded table.
-    own = F.broadcast(contexts.select(F.col("word").alias("known"), F.col("n").alias("n_known")))
-    before = F.broadcast(contexts.select(F.col("context").alias("in_context"), F.col("n").alias("n_context")))
-    joined = counted.join(own, (F.col("word") == F.col("known")) & (F.col("slot") >= 0), "left").join(
-        before, F.col("context") == F.col("in_context"), "left"
-    )
-    n_word = F.coalesce("n_known", "n_here")
-    n_context = F.coalesce("n_context", F.lit(0))
-    return joined.select(
-        *pairs.columns,
-        n_word.alias("n_word"),
-        F.when(n_context > 0, F.col("n_pair") / n_context).otherwise(0.0).alias("p_pair"),
-        (n_word / F.lit(max(total, 1))).alias("p_word"),
-        F.lit(1.0 / (vocabulary + 1)).alias("p_any"),
-        F.when(n_context > 0, F.floor(F.log(float(BUCKET_BASE), n_context)) + 1).otherwise(0).cast("int").alias("bucket"),
-    )
+    def find(self, key: np.ndarray) -> np.ndarray:
+        """The row of every key, or -1."""
+        if not len(self.key):
+            return np.full(len(key), -1)
+        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        return np.where(self.key[at] == key, at, -1)
+
+
+def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of documents with the words in them, their predecessors and the document of each."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
+            batch = whole.slice(start, DOCUMENTS_AT_ONCE)
+            texts = [word_hashes(t) for t in batch["text"].to_pylist()]
+            word = np.concatenate(texts).astype(np.int64)
+            # Every text ends in the closing token, which so stands before the next one's first word.
+            yield batch, word, np.append(END, word[:-1]), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+
+
+def tally(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """How often the keys made from (words, predecessors) occur in training: ``key``, ``n_main``, ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, word, before, doc in tokens(batches):
+            chosen, key = keys(word, before)
+            key, at = np.unique(key, return_inverse=True)
+            main = (batch["fold"].to_numpy() != WEIGHTS)[doc[chosen]]
+            n_main = np.bincount(at, main, len(key)).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"key": key, "n_main": n_main, "n": np.bincount(at, minlength=len(key))})
+
+    training = docs.where(fold() != HELD_OUT).select("text", fold().alias("fold"))
+    counted = training.mapInArrow(count, "key long, n_main long, n long")
+    return counted.groupBy("key").agg(F.sum("n_main").alias("n_main"), F.sum("n").alias("n"))
 
 
-def learn_weights(events: pd.DataFrame, buckets: int) -> np.ndarray:
+def occurrences(docs: DataFrame, words: Counts, pairs: Counts, groups: int) -> DataFrame:
+    """All tokens in compressed blocks, dealt so that those whose counts must meet share a ``group``.
+
+    A block holds ``word``, ``context`` (a row of ``words``, -1 for all rare
+    ones), ``fold`` and ``doc_id`` of every token.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        zstd = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch, word, before, doc in tokens(batches):
+            context = words.find(before)
+            key = pair_key(word, np.where(context < 0, 0, before))
+            # Frequent pairs may go anywhere, frequent words by pair, and rare words stay together.
+            place = np.where(pairs.find(key) >= 0, doc, np.where(words.find(word) >= 0, key, word))
+            group = ((place * MIX).view(np.uint64) >> np.uint64(33)) % np.uint64(groups)
+            group, context = group.astype(np.min_scalar_type(groups)), context.astype(np.int32)
+            order = sorted_order(context, word, group)
+            block = pa.RecordBatch.from_arrays(
+                [pa.array(word[order]), pa.array(context[order])]
+                + [batch[c].take(pa.array(doc[order])) for c in ("fold", "doc_id")],
+                ["word", "context", "fold", "doc_id"],
+            )
+            group, first = np.unique(group[order], return_index=True)
+            data = []
+            for a, b in zip(first, np.append(first[1:], len(order))):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, block.schema, options=zstd) as out:
+                    out.write_batch(block.slice(a, b - a))
+                data.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_pydict({"group": group.astype(np.int64), "block": data})
+
+    return docs.select("doc_id", "text", fold().alias("fold")).mapInArrow(deal, "group long, block binary")
+
+
+def _sums(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` from each start to the next, given back for every row."""
+    return np.repeat(np.add.reduceat(values, starts), np.diff(np.append(starts, len(values))))
+
+
+def estimates(blocks: pa.Table, words: Counts, pairs: Counts, main: bool) -> tuple[pa.Table, pd.DataFrame]:
+    """The tokens of a group, and for each its context's bucket, its count and its share after the context.
+
+    With ``main`` the counts leave out the part that the weights are learned from.
+    """
+    table = pa.concat_tables(pa.ipc.open_stream(b).read_all() for b in blocks["block"].to_pylist())
+    word, context, part = (table[c].to_numpy() for c in ("word", "context", "fold"))
+    order = sorted_order(context, word)
+    word, context, part = word[order], context[order], part[order]
+    counted = ((part != HELD_OUT) & ~(main & (part == WEIGHTS))).astype(np.int64)
+    new_word = np.append(True, word[1:] != word[:-1])
+    new_pair = new_word | np.append(True, context[1:] != context[:-1])
+    n_word = _sums(np.flatnonzero(new_word), counted)
+    n_pair = _sums(np.flatnonzero(new_pair), counted)
+    column = 0 if main else 1
+    at = words.find(word)
+    n_word[at >= 0] = words.n[at[at >= 0], column]
+    before = np.zeros_like(word)
+    before[context >= 0] = words.key[context[context >= 0]]
+    at = pairs.find(pair_key(word, before))
+    n_pair[at >= 0] = pairs.n[at[at >= 0], column]
+    n_context = np.zeros_like(word)
+    n_context[context >= 0] = words.n[context[context >= 0], column]
+    bucket = np.where(n_context > 0, np.log(np.maximum(n_context, 1)) // np.log(BUCKET_BASE) + 1, 0).astype(int)
+    columns = {"bucket": bucket, "n_word": n_word, "p_pair": n_pair / np.maximum(n_context, 1) * (n_context > 0)}
+    return table.take(pa.array(order)), pd.DataFrame(columns)
+
+
+def learn_weights(events: pd.DataFrame) -> np.ndarray:
     """Weights of the three estimates per bucket, by expectation-maximisation.
 
     ``events`` holds ``bucket``, ``pair`` and ``word`` (estimates relative to the
     uniform one) and ``n``. A bucket without events keeps the starting weights.
     """
-    weights = np.tile([0.4, 0.5, 0.1], (buckets, 1))
+    weights = np.tile([0.4, 0.5, 0.1], (BUCKETS, 1))
     bucket, n = events["bucket"].to_numpy(int), events["n"].to_numpy(float)
     shares = np.stack([events["pair"], events["word"], np.ones(len(events))], axis=1).astype(float)
     for _ in range(ROUNDS):
         mix = weights[bucket] * shares
         mix *= (n / mix.sum(axis=1))[:, None]
-        sums = np.stack([np.bincount(bucket, mix[:, k], buckets) for k in range(3)], axis=1) + 1e-3
-        seen = np.bincount(bucket, n, buckets) > 0
+        sums = np.stack([np.bincount(bucket, mix[:, k], BUCKETS) for k in range(3)], axis=1) + 1e-3
+        seen = np.bincount(bucket, n, BUCKETS) > 0
         weights[seen] = (sums / sums.sum(axis=1, keepdims=True))[seen]
     return weights
 
@@ -146,54 +201,53 @@ def score_documents(docs: DataFrame) -> DataFrame:
     A missing text is empty and has the closing token only. Rows that share an
     id, or have none, are scored together as one document in several parts.
     """
-    spark = docs.sparkSession
-    counts = store(word_counts(docs), "word_counts")
-    total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    counts = store(tally(docs, lambda word, before: (slice(None), word)), "word_counts")
+    total, total_main, vocabulary = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_main"), F.lit(0)), F.count("*")
+    ).first()
     # Every row stands for at least a millionth of all tokens, so there are a million at most.
-    frequent = counts.where(F.col("n") >= CONTEXT_SHARE * total).toPandas().sort_values("word")
-    words = frequent["word"].to_numpy(np.int64)
-    hot = np.sort(frequent.loc[frequent["n"] >= 1e-4 * total, "word"].to_numpy(np.int64))
-    frequent["context"] = np.arange(1, len(frequent) + 1)
-
-    contexts = spark.createDataFrame(frequent[["word", "n", "context"]], "word long, n long, context int")
-    pairs = occurrences(docs.where(fold() != HELD_OUT), words, hot, per_document=False)
-    pairs = pairs.groupBy("word", "slot", "context").agg(F.sum("n_main").alias("n_main"), F.sum("n_weights").alias("n_weights"))
-    # The estimates for the weights leave one training part out, which scales all counts alike.
-    left_out = _estimates(pairs, contexts, "n_main", total, vocabulary)
-    fine = lambda p: F.when(F.col(p) > 0, F.round(F.log2(F.col(p) / F.col("p_any")) * 8) / 8)
-    events = (
-        left_out.where("n_weights > 0")
-        .groupBy("bucket", fine("p_pair").alias("pair"), fine("p_word").alias("word"))
-        .agg(F.sum("n_weights").alias("n"))
-        .toPandas()
-    )
-    for c in ("pair", "word"):
-        events[c] = np.exp2(events[c].astype(float)).fillna(0)
-    weights = learn_weights(events, 34)
-    mixed = F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in weights])
-
-    scored = _estimates(
-        occurrences(docs, words, hot, per_document=True).withColumn("n_train", F.col("n_main") + F.col("n_weights")),
-        contexts,
-        "n_train",
-        total,
-        vocabulary,
-    )
-    w = F.get(mixed, F.col("bucket"))
-    p = F.get(w, F.lit(0)) * F.col("p_pair") + F.get(w, F.lit(1)) * F.col("p_word") + F.get(w, F.lit(2)) * F.col("p_any")
-    return (
-        scored.select(
-            F.explode("docs").alias("doc_id"),
-            (F.col("n_word") > 0).cast("long").alias("known"),
-            F.log10((F.col("n_word") + 1) / F.lit(float(total + vocabulary + 1))).alias("base"),
-            F.log10(p).alias("score"),
-        )
-        .groupBy("doc_id")
-        .agg(
-            F.count("*").alias("n_tokens"),
-            F.sum("known").alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            F.sum("base").alias("base_score"),
-            F.sum("score").alias("score"),
+    words = Counts(counts.where(F.col("n") >= CONTEXT_SHARE * total).toPandas())
+    often = Counts(counts.where(F.col("n") >= PAIR_SHARE * total).toPandas())
+
+    def frequent_pairs(word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chosen = np.flatnonzero((often.find(word) >= 0) & (often.find(before) >= 0))
+        return chosen, pair_key(word[chosen], before[chosen])
+
+    pairs = Counts(tally(docs, frequent_pairs).where(F.col("n") >= PAIR_SHARE * total).toPandas())
+    groups = total // GROUP_TOKENS + 1
+
+    def held_out_events(blocks: pa.Table) -> pa.Table:
+        table, found = estimates(blocks, words, pairs, main=True)
+        found = found[table["fold"].to_numpy() == WEIGHTS]
+        # Ratios to the uniform estimate, to an eighth of a power of two; zero stays zero.
+        fine = lambda p: np.where(p > 0, np.round(np.log2(np.maximum(p * (vocabulary + 1), 1e-300)) * 8), -9999).astype(int)
+        events = pd.DataFrame(
+            {"bucket": found["bucket"], "pair": fine(found["p_pair"]), "word": fine(found["n_word"] / max(total_main, 1))}
         )
+        return pa.Table.from_pandas(events.value_counts().rename("n").reset_index(), preserve_index=False)
+
+    training = occurrences(docs.where(fold() != HELD_OUT), words, pairs, groups)
+    events = training.groupBy("group").applyInArrow(held_out_events, "bucket long, pair long, word long, n long")
+    events = events.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
+    for c in ("pair", "word"):
+        events[c] = np.where(events[c] == -9999, 0, np.exp2(events[c] / 8))
+    weights = learn_weights(events)
+
+    def score(blocks: pa.Table) -> pa.Table:
+        table, found = estimates(blocks, words, pairs, main=False)
+        n_word, w = found["n_word"].to_numpy(), weights[found["bucket"]]
+        p = w[:, 0] * found["p_pair"] + w[:, 1] * n_word / max(total, 1) + w[:, 2] / (vocabulary + 1)
+        columns = {"n_tokens": np.ones_like(n_word), "n_known": (n_word > 0).astype(np.int64)}
+        columns |= {"base_score": np.log10((n_word + 1) / (total + vocabulary + 1)), "score": np.log10(p.to_numpy())}
+        scored = pa.table({"doc_id": table["doc_id"]} | columns)
+        return scored.group_by("doc_id").aggregate([(c, "sum") for c in columns]).rename_columns(["doc_id", *columns])
+
+    kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
+    parts = occurrences(docs, words, pairs, groups).groupBy("group").applyInArrow(score, kind)
+    return parts.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum("n_known").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"),
+        F.sum("score").alias("score"),
     )
