@@ -108,11 +108,12 @@ def tally(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray])
     return counted.groupBy("key").agg(F.sum("n_main").alias("n_main"), F.sum("n").alias("n"))
 
 
-def occurrences(docs: DataFrame, words: Counts, pairs: Counts, groups: int) -> DataFrame:
+def occurrences(docs: DataFrame, left_out: int, words: Counts, pairs: Counts, groups: int, kept: list[str]) -> DataFrame:
     """All tokens in compressed blocks, dealt so that those whose counts must meet share a ``group``.
 
-    A block holds ``word``, ``context`` (a row of ``words``, -1 for all rare
-    ones), ``fold`` and ``doc_id`` of every token.
+    A block holds for every token ``word``, ``context`` (a row of ``words``, -1
+    for all rare ones), ``counted`` (not in the fold ``left_out``) and the
+    columns ``kept`` of its document.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +128,8 @@ def occurrences(docs: DataFrame, words: Counts, pairs: Counts, groups: int) -> D
             order = sorted_order(context, word, group)
             block = pa.RecordBatch.from_arrays(
                 [pa.array(word[order]), pa.array(context[order])]
-                + [batch[c].take(pa.array(doc[order])) for c in ("fold", "doc_id")],
-                ["word", "context", "fold", "doc_id"],
+                + [batch[c].take(pa.array(doc[order])) for c in ("counted", *kept)],
+                ["word", "context", "counted", *kept],
             )
             group, first = np.unique(group[order], return_index=True)
             data = []
@@ -139,7 +140,9 @@ def occurrences(docs: DataFrame, words: Counts, pairs: Counts, groups: int) -> D
                 data.append(sink.getvalue().to_pybytes())
             yield pa.RecordBatch.from_pydict({"group": group.astype(np.int64), "block": data})
 
-    return docs.select("doc_id", "text", fold().alias("fold")).mapInArrow(deal, "group long, block binary")
+    # A missing id is in no fold, so it is left out as well.
+    counted = F.coalesce(fold() != left_out, F.lit(False)).alias("counted")
+    return docs.select("text", *kept, counted).mapInArrow(deal, "group long, block binary")
 
 
 def _sums(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -150,13 +153,12 @@ def _sums(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
 def estimates(blocks: pa.Table, words: Counts, pairs: Counts, main: bool) -> tuple[pa.Table, pd.DataFrame]:
     """The tokens of a group, and for each its context's bucket, its count and its share after the context.
 
-    With ``main`` the counts leave out the part that the weights are learned from.
+    With ``main`` the counts of frequent words and pairs are those of the main training part.
     """
     table = pa.concat_tables(pa.ipc.open_stream(b).read_all() for b in blocks["block"].to_pylist())
-    word, context, part = (table[c].to_numpy() for c in ("word", "context", "fold"))
+    word, context, counted = (table[c].to_numpy() for c in ("word", "context", "counted"))
     order = sorted_order(context, word)
-    word, context, part = word[order], context[order], part[order]
-    counted = ((part != HELD_OUT) & ~(main & (part == WEIGHTS))).astype(np.int64)
+    word, context, counted = word[order], context[order], counted[order].astype(np.int64)
     new_word = np.append(True, word[1:] != word[:-1])
     new_pair = new_word | np.append(True, context[1:] != context[:-1])
     n_word = _sums(np.flatnonzero(new_word), counted)
@@ -218,7 +220,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def held_out_events(blocks: pa.Table) -> pa.Table:
         table, found = estimates(blocks, words, pairs, main=True)
-        found = found[table["fold"].to_numpy() == WEIGHTS]
+        found = found[~table["counted"].to_numpy()]
         # Ratios to the uniform estimate, to an eighth of a power of two; zero stays zero.
         fine = lambda p: np.where(p > 0, np.round(np.log2(np.maximum(p * (vocabulary + 1), 1e-300)) * 8), -9999).astype(int)
         events = pd.DataFrame(
@@ -226,7 +228,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         )
         return pa.Table.from_pandas(events.value_counts().rename("n").reset_index(), preserve_index=False)
 
-    training = occurrences(docs.where(fold() != HELD_OUT), words, pairs, groups)
+    training = occurrences(docs.where(fold() != HELD_OUT), WEIGHTS, words, pairs, groups, kept=[])
     events = training.groupBy("group").applyInArrow(held_out_events, "bucket long, pair long, word long, n long")
     events = events.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
     for c in ("pair", "word"):
@@ -243,7 +245,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         return scored.group_by("doc_id").aggregate([(c, "sum") for c in columns]).rename_columns(["doc_id", *columns])
 
     kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
-    parts = occurrences(docs, words, pairs, groups).groupBy("group").applyInArrow(score, kind)
+    parts = occurrences(docs, HELD_OUT, words, pairs, groups, kept=["doc_id"]).groupBy("group").applyInArrow(score, kind)
     return parts.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum("n_known").alias("n_known"),
