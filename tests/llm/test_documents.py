@@ -75,6 +75,26 @@ def test_chunks_join_to_the_text_and_repeats_go(documents):
     assert lines(before) == lines((r["doc_id"], r["text"]) for r in rows)
 
 
+def test_shared_passages_of_any_length_go_whole(spark):
+    # Made-up lines; every passage stands between other lines in each of its three documents.
+    rows, expected = [], {}
+    for n in range(2, 11):
+        for spaced in (0, 1):
+            passage = "\n\n".join(f"passage {n} {spaced} line {i}" for i in range(n))
+            passage = passage if spaced else passage.replace("\n\n", "\n")
+            for copy in range(3):
+                i = 100 * n + 10 * spaced + copy
+                before, after = (f"{side} {i} a\n{side} {i} b\n{side} {i} c" for side in ("before", "after"))
+                rows.append((i, f"{before}\n{passage}\n{after}"))
+                expected[i] = f"{before}\n{after}" if copy else rows[-1][1]
+    # A single shared line is no passage.
+    rows += [(1, "one\nshared line\ntwo"), (2, "three\nshared line\nfour")]
+    expected |= dict(rows[-2:])
+    got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == expected
+    assert all((r["chunks"]["n_removed"] > 0) == (r["text"] != dict(rows)[r["doc_id"]]) for r in got)
+
+
 def simhash(text):
     w = words((text or "").translate(ASCII_LOWER))
     shingles = [" ".join(w[i : i + 4]) for i in range(max(len(w) - 3, 1))] if w else []
