@@ -6,12 +6,13 @@ share for words never seen. How much each counts depends on how frequent the
 predecessor is; those weights are learned by expectation-maximisation from
 occurrences in a part of the training documents that the estimates leave out.
 
-A word is a context of its own if it makes up at least one millionth of the
-corpus, so there are a million contexts at most whatever the corpus' size; rarer
-predecessors share one context. Occurrences travel to the counts of their
-words in compressed blocks, and only sums per document come back. Words and
-pairs that are frequent have their counts in every task, so their occurrences
-are dealt over many blocks and no task gets a large share of the corpus.
+Every word is a context of its own. Occurrences travel to the counts of their
+words in compressed blocks, and only sums per document come back. Words that
+make up at least a millionth of the corpus, a million at most, and frequent pairs
+have their counts in every task, so their occurrences are dealt over many blocks
+and no task gets a large share of the corpus. An occurrence with one rare word,
+be it the predecessor or the word itself, meets the counts of that one; where
+both are rare, their counts are joined.
 """
 
 from __future__ import annotations
@@ -22,14 +23,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import store
 
 # Documents are dealt into folds by a checksum of their id.
 FOLDS, HELD_OUT, WEIGHTS = 7, 2, 3
-CONTEXT_SHARE = 1e-6
+# Words that make up this share of the corpus have their counts in every task.
+WORD_SHARE = 1e-6
 # Pairs of words that make up this share of the corpus are counted ahead.
 PAIR_SHARE = 1e-5
 # Contexts whose frequencies lie within a factor of four share their weights.
@@ -111,18 +113,23 @@ def tally(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray])
 def occurrences(docs: DataFrame, left_out: int, words: Counts, pairs: Counts, groups: int, kept: list[str]) -> DataFrame:
     """All tokens in compressed blocks, dealt so that those whose counts must meet share a ``group``.
 
-    A block holds for every token ``word``, ``context`` (a row of ``words``, -1
-    for all rare ones), ``counted`` (not in the fold ``left_out``) and the
-    columns ``kept`` of its document.
+    A block holds for every token ``word``, ``context``, ``counted`` (not in the
+    fold ``left_out``) and the columns ``kept`` of its document. ``context`` is
+    the predecessor's row of ``words``, or -1 if both are rare. For a frequent
+    word after a rare one, ``word`` is the predecessor and ``context`` is -2 less
+    the word's row.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         zstd = pa.ipc.IpcWriteOptions(compression="zstd")
         for batch, word, before, doc in tokens(batches):
-            context = words.find(before)
-            key = pair_key(word, np.where(context < 0, 0, before))
+            context, at = words.find(before), words.find(word)
+            after_rare = (context < 0) & (at >= 0)
+            context = np.where(after_rare, -2 - at, context)
+            word = np.where(after_rare, before, word)
             # Frequent pairs may go anywhere, frequent words by pair, and rare words stay together.
-            place = np.where(pairs.find(key) >= 0, doc, np.where(words.find(word) >= 0, key, word))
+            key = pair_key(word, before)
+            place = np.where((context < 0) | (at < 0), word, np.where(pairs.find(key) >= 0, doc, key))
             group = ((place * MIX).view(np.uint64) >> np.uint64(33)) % np.uint64(groups)
             group, context = group.astype(np.min_scalar_type(groups)), context.astype(np.int32)
             order = sorted_order(context, word, group)
@@ -150,8 +157,14 @@ def _sums(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.repeat(np.add.reduceat(values, starts), np.diff(np.append(starts, len(values))))
 
 
+def shares(n_context: np.ndarray, n_word: np.ndarray, n_pair: np.ndarray) -> pd.DataFrame:
+    """For each token its context's bucket, its count and its share after the context."""
+    bucket = np.where(n_context > 0, np.log(np.maximum(n_context, 1)) // np.log(BUCKET_BASE) + 1, 0).astype(int)
+    return pd.DataFrame({"bucket": bucket, "n_word": n_word, "p_pair": n_pair / np.maximum(n_context, 1)})
+
+
 def estimates(blocks: pa.Table, words: Counts, pairs: Counts, main: bool) -> tuple[pa.Table, pd.DataFrame]:
-    """The tokens of a group, and for each its context's bucket, its count and its share after the context.
+    """The tokens of a group and their ``shares``; those of rare words after rare ones lack the context's count.
 
     With ``main`` the counts of frequent words and pairs are those of the main training part.
     """
@@ -161,20 +174,52 @@ def estimates(blocks: pa.Table, words: Counts, pairs: Counts, main: bool) -> tup
     word, context, counted = word[order], context[order], counted[order].astype(np.int64)
     new_word = np.append(True, word[1:] != word[:-1])
     new_pair = new_word | np.append(True, context[1:] != context[:-1])
-    n_word = _sums(np.flatnonzero(new_word), counted)
+    after_rare = context < -1
+    n_word = _sums(np.flatnonzero(new_word), counted * ~after_rare)
     n_pair = _sums(np.flatnonzero(new_pair), counted)
     column = 0 if main else 1
     at = words.find(word)
     n_word[at >= 0] = words.n[at[at >= 0], column]
     before = np.zeros_like(word)
     before[context >= 0] = words.key[context[context >= 0]]
-    at = pairs.find(pair_key(word, before))
+    at = np.where(context >= 0, pairs.find(pair_key(word, before)), -1)
     n_pair[at >= 0] = pairs.n[at[at >= 0], column]
     n_context = np.zeros_like(word)
     n_context[context >= 0] = words.n[context[context >= 0], column]
-    bucket = np.where(n_context > 0, np.log(np.maximum(n_context, 1)) // np.log(BUCKET_BASE) + 1, 0).astype(int)
-    columns = {"bucket": bucket, "n_word": n_word, "p_pair": n_pair / np.maximum(n_context, 1) * (n_context > 0)}
-    return table.take(pa.array(order)), pd.DataFrame(columns)
+    n_context[after_rare] = n_word[after_rare]
+    n_word[after_rare] = words.n[-2 - context[after_rare], column]
+    return table.take(pa.array(order)), shares(n_context, n_word, n_pair)
+
+
+def rare_pairs(docs: DataFrame, words: Counts, rare: DataFrame) -> DataFrame:
+    """Every occurrence of a rare word after a rare one: ``doc_id``, ``fold`` and its counts.
+
+    ``rare`` holds the counts of the words that ``words`` lacks. The counts are
+    ``n_context``, ``n_word`` and ``n_pair``, and with ``_main`` those of the main training part.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, word, before, doc in tokens(batches):
+            chosen = np.flatnonzero((words.find(word) < 0) & (words.find(before) < 0))
+            of_doc = [batch[c].take(pa.array(doc[chosen])) for c in ("doc_id", "fold")]
+            columns = [*of_doc, pa.array(word[chosen]), pa.array(before[chosen])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fold", "word", "context"])
+
+    def with_counts(found: DataFrame, name: str) -> DataFrame:
+        counts = rare.select(F.col("key").alias(name), F.col("n_main").alias(f"n_{name}_main"), F.col("n").alias(f"n_{name}"))
+        return found.join(counts, name, "left")
+
+    kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fold int, word long, context long"
+    found = with_counts(docs.select("doc_id", "text", fold().alias("fold")).mapInArrow(pick, kind), "word")
+    pair = Window.partitionBy("word", "context")
+    found = found.withColumns(
+        {
+            "n_pair_main": F.count_if(~F.col("fold").isin(HELD_OUT, WEIGHTS)).over(pair),
+            "n_pair": F.count_if(F.col("fold") != HELD_OUT).over(pair),
+        }
+    )
+    found = with_counts(found, "context").drop("word", "context")
+    return store(found.fillna(0, [c for c in found.columns if c.startswith("n_")]), "rare_pairs")
 
 
 def learn_weights(events: pd.DataFrame) -> np.ndarray:
@@ -208,7 +253,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_main"), F.lit(0)), F.count("*")
     ).first()
     # Every row stands for at least a millionth of all tokens, so there are a million at most.
-    words = Counts(counts.where(F.col("n") >= CONTEXT_SHARE * total).toPandas())
+    words = Counts(counts.where(F.col("n") >= WORD_SHARE * total).toPandas())
+    rare = rare_pairs(docs, words, counts.where(F.col("n") < WORD_SHARE * total))
     often = Counts(counts.where(F.col("n") >= PAIR_SHARE * total).toPandas())
 
     def frequent_pairs(word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,9 +264,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     pairs = Counts(tally(docs, frequent_pairs).where(F.col("n") >= PAIR_SHARE * total).toPandas())
     groups = total // GROUP_TOKENS + 1
 
-    def held_out_events(blocks: pa.Table) -> pa.Table:
-        table, found = estimates(blocks, words, pairs, main=True)
-        found = found[~table["counted"].to_numpy()]
+    def events_of(found: pd.DataFrame) -> pa.Table:
         # Ratios to the uniform estimate, to an eighth of a power of two; zero stays zero.
         fine = lambda p: np.where(p > 0, np.round(np.log2(np.maximum(p * (vocabulary + 1), 1e-300)) * 8), -9999).astype(int)
         events = pd.DataFrame(
@@ -228,24 +272,45 @@ def score_documents(docs: DataFrame) -> DataFrame:
         )
         return pa.Table.from_pandas(events.value_counts().rename("n").reset_index(), preserve_index=False)
 
+    def held_out_events(blocks: pa.Table) -> pa.Table:
+        table, found = estimates(blocks, words, pairs, main=True)
+        return events_of(found[~table["counted"].to_numpy() & (table["context"].to_numpy() != -1)])
+
+    def rare_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = (batch[c].to_numpy() for c in ("n_context_main", "n_word_main", "n_pair_main"))
+            yield from events_of(shares(*n)).to_batches()
+
     training = occurrences(docs.where(fold() != HELD_OUT), WEIGHTS, words, pairs, groups, kept=[])
-    events = training.groupBy("group").applyInArrow(held_out_events, "bucket long, pair long, word long, n long")
+    kind = "bucket long, pair long, word long, n long"
+    events = training.groupBy("group").applyInArrow(held_out_events, kind)
+    events = events.unionByName(rare.where(F.col("fold") == WEIGHTS).mapInArrow(rare_events, kind))
     events = events.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
     for c in ("pair", "word"):
         events[c] = np.where(events[c] == -9999, 0, np.exp2(events[c] / 8))
     weights = learn_weights(events)
 
-    def score(blocks: pa.Table) -> pa.Table:
-        table, found = estimates(blocks, words, pairs, main=False)
+    def sums(doc_id: pa.Array | pa.ChunkedArray, found: pd.DataFrame) -> pa.Table:
         n_word, w = found["n_word"].to_numpy(), weights[found["bucket"]]
         p = w[:, 0] * found["p_pair"] + w[:, 1] * n_word / max(total, 1) + w[:, 2] / (vocabulary + 1)
         columns = {"n_tokens": np.ones_like(n_word), "n_known": (n_word > 0).astype(np.int64)}
         columns |= {"base_score": np.log10((n_word + 1) / (total + vocabulary + 1)), "score": np.log10(p.to_numpy())}
-        scored = pa.table({"doc_id": table["doc_id"]} | columns)
+        scored = pa.table({"doc_id": doc_id} | columns)
         return scored.group_by("doc_id").aggregate([(c, "sum") for c in columns]).rename_columns(["doc_id", *columns])
 
+    def score(blocks: pa.Table) -> pa.Table:
+        table, found = estimates(blocks, words, pairs, main=False)
+        complete = table["context"].to_numpy() != -1
+        return sums(table["doc_id"].filter(pa.array(complete)), found[complete])
+
+    def rare_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = (batch[c].to_numpy() for c in ("n_context", "n_word", "n_pair"))
+            yield from sums(batch["doc_id"], shares(*n)).to_batches()
+
     kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
     parts = occurrences(docs, HELD_OUT, words, pairs, groups, kept=["doc_id"]).groupBy("group").applyInArrow(score, kind)
+    parts = parts.unionByName(rare.mapInArrow(rare_score, kind))
     return parts.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum("n_known").alias("n_known"),

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from sensorlake.llm import interpolation
 from sensorlake.llm.chat import conversation_digest, training_examples
 from sensorlake.llm.cutting_stock import plan
 from sensorlake.llm.html_text import extract_text
@@ -98,6 +99,24 @@ def test_model_scores_held_out_texts_better_than_counts(spark):
     assert sum(got[i]["score"] for i in held) > 0.5 * sum(got[i]["base_score"] for i in held)
 
 
+def test_scores_do_not_depend_on_which_words_count_as_frequent(spark, monkeypatch):
+    # Made-up sentences over words of very different frequency, some only in a few texts.
+    draw = np.random.default_rng(2)
+    texts = [" ".join(f"w{k}" for k in draw.zipf(1.4, 30) % 500) for _ in range(150)]
+    rows = [(i, f"{t} rare{i // 9} next{i // 9}") for i, t in enumerate(texts)] + [(None, "w1 rare3 next3 w2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = lambda: {r["doc_id"]: r for r in score_documents(docs).collect()}
+    whole = scores()
+    monkeypatch.setattr(interpolation, "WORD_SHARE", 0.01)
+    monkeypatch.setattr(interpolation, "PAIR_SHARE", 0.02)
+    split = scores()
+    assert split.keys() == whole.keys()
+    for i, r in whole.items():
+        assert split[i][:4] == r[:4]
+        assert split[i]["base_score"] == pytest.approx(r["base_score"])
+        assert split[i]["score"] == pytest.approx(r["score"])
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["http://A.net/x", "https://b.example.net/en/1", "http://example.com/de/", "http://x.org/fr/9?q=1", "http://notnet/x"]
     urls += [None, "", "no scheme", "http://c.net", "http://x.com/a#b?c", "http://example.net/en?x"]
