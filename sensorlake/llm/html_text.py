@@ -33,6 +33,9 @@ FURNITURE = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE = frozenset("article articlebody content entry main maincontent post story".split())
+# An element that is an article by its tag, or else by a word in its attributes.
+ARTICLE_TAG = r"(?i)</(article|main)\s*>"
+ARTICLE_WORD = rf"(?i)<[^>]*\s(class|id|role|itemprop)\s*=[^>]*\b({'|'.join(sorted(ARTICLE))})\b"
 HIDDEN = frozenset("head script style noscript template svg iframe select textarea button".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -137,13 +140,17 @@ def node_features(page: PageParser) -> np.ndarray:
 
 
 def marked_labels(page: PageParser) -> np.ndarray:
-    """1 for elements of the marked article and for those around it, else 0."""
+    """1 for elements of the marked article and for those around it, else 0.
+
+    Where no tag marks an article, words in the elements' attributes do.
+    """
     inside, keep = {}, {}
+    tagged = any(node.tag in ("article", "main") for node in page.order)
     for node in page.order:
         state = inside[node.up] if node.up else 0
         if node.own[0] or node.tag in HIDDEN:
             state = -1
-        elif state == 0 and node.tag in ("article", "main"):
+        elif state == 0 and (node.tag in ("article", "main") if tagged else node.own[1]):
             state = 1
         inside[node] = state
         keep[node] = state == 1
@@ -155,21 +162,27 @@ def marked_labels(page: PageParser) -> np.ndarray:
 
 def with_furniture_inside(html: str, turn: int) -> str:
     """The page once more, with what stands around the article also put into it under another name."""
-    around = re.sub(r"(?s)^.*?<body[^>]*>|<article.*</article>|</body>.*$", " ", html)
+    around = re.sub(r"(?si)^.*?<body[^>]*>|<(article|main)\b.*</\1\s*>|</body>.*$", " ", html)
     name = sorted(FURNITURE)[turn % len(FURNITURE)]
-    return html.replace("</article>", f'<div class="{name}"><p>{around}</p></div></article>')
+    return re.sub(ARTICLE_TAG, lambda end: f'<div class="{name}"><p>{around}</p></div>{end[0]}', html)
 
 
-def train(pages: list[str]) -> BoostedTrees:
-    marked = [p for p in pages if "</article>" in p]
-    parsed = [parse_page(h) for i, p in enumerate(marked) for h in (p, with_furniture_inside(p, i))]
+def train(pages: list[str]) -> BoostedTrees | None:
+    """The model learned from pages that mark an article; None without any."""
+    parsed = [parse_page(h) for i, p in enumerate(pages) for h in (p, with_furniture_inside(p, i))]
+    parsed = [p for p in parsed if marked_labels(p).any()]
     if not parsed:
-        return BoostedTrees()
+        return None
     return BoostedTrees().fit(
         np.concatenate([node_features(p) for p in parsed]), np.concatenate([marked_labels(p) for p in parsed])
     )
 
 
+def chances_by_words(features: np.ndarray) -> np.ndarray:
+    """Without a model: everything is likely but what is hidden or lies in furniture."""
+    return np.where((features[:, [0, 2, 4]] > 0).any(axis=1), 0.1, 0.9)
+
+
 def kept_nodes(page: PageParser, chances: np.ndarray) -> set[Node]:
     """The likeliest choice in which no element is kept below a dropped one."""
     chances = np.clip(chances, 1e-6, 1 - 1e-6)
@@ -186,10 +199,11 @@ def kept_nodes(page: PageParser, chances: np.ndarray) -> set[Node]:
     return kept
 
 
-def main_text(html: str | None, model: BoostedTrees) -> str:
+def main_text(html: str | None, model: BoostedTrees | None) -> str:
     """Text of the kept elements: one line per block, white space as single blanks."""
     page = parse_page(html)
-    kept = kept_nodes(page, model.predict(node_features(page)))
+    features = node_features(page)
+    kept = kept_nodes(page, model.predict(features) if model else chances_by_words(features))
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.pieces:
         if node in kept:
@@ -201,9 +215,11 @@ def main_text(html: str | None, model: BoostedTrees) -> str:
 def extract_text(pages: DataFrame, html: str = "html", into: str = "main_text") -> DataFrame:
     """``pages`` with the main text in column ``into``; empty for missing or empty pages.
 
-    Trained on up to ``TRAINING_PAGES`` pages of the table that mark an article.
+    Trained on up to ``TRAINING_PAGES`` pages of the table that mark an article;
+    if none does, only hidden elements and furniture are left out.
     """
-    found = pages.where(F.contains(html, F.lit("</article>"))).select(F.col(html).alias("html"))
+    marked = F.col(html).rlike(ARTICLE_TAG) | F.col(html).rlike(ARTICLE_WORD)
+    found = pages.where(marked).select(F.col(html).alias("html"))
     sample = found.orderBy(F.xxhash64("html")).limit(TRAINING_PAGES)
     model = train([row["html"] for row in sample.collect()])
 

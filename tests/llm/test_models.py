@@ -146,3 +146,17 @@ def test_main_text_of_held_out_pages(spark, data_dir):
     assert got[-1] == "A <title>\nFirst line of text.\nSecond one, which is longer than the first."
     assert got[-2] == "" and got[-3] == ""
     assert sum(bool(t) for t in got.values()) > 0.95 * len(got) - 3
+
+
+@pytest.mark.parametrize("mark", ["ARTICLE", "main", 'div class="post"', "div"])
+def test_main_text_without_article_tags(spark, mark):
+    # Made-up pages that mark their article in other ways, or not at all.
+    story = "The {0}th story is told at some length, so that it looks like a text and not like a menu."
+    page = (
+        '<html><body><nav class="menu"><a href="/">Home</a></nav><{1}><p>'
+        + story
+        + "</p><p>It ends here.</p></{2}><footer>Contact</footer></body></html>"
+    )
+    rows = [(i, page.format(i, mark, mark.split()[0])) for i in range(40)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()
+    assert all(r["main_text"] == story.format(r["page_id"]) + "\nIt ends here." for r in got)
