@@ -212,6 +212,13 @@ def main_text(html: str | None, model: BoostedTrees | None) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def different_pages(found: DataFrame, most: int) -> list[str]:
+    """Up to ``most`` different values of ``html``; only hashes are compared over the whole table."""
+    chosen = found.select(F.xxhash64("html").alias("hash")).distinct().orderBy("hash").limit(most)
+    pages = found.join(F.broadcast(chosen), F.xxhash64("html") == F.col("hash"))
+    return [row["html"] for row in pages.groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").collect()]
+
+
 def extract_text(pages: DataFrame, html: str = "html", into: str = "main_text") -> DataFrame:
     """``pages`` with the main text in column ``into``; empty for missing or empty pages.
 
@@ -220,8 +227,7 @@ def extract_text(pages: DataFrame, html: str = "html", into: str = "main_text")
     """
     marked = F.col(html).rlike(ARTICLE_TAG) | F.col(html).rlike(ARTICLE_WORD)
     found = pages.where(marked).select(F.col(html).alias("html"))
-    sample = found.orderBy(F.xxhash64("html")).limit(TRAINING_PAGES)
-    model = train([row["html"] for row in sample.collect()])
+    model = train(different_pages(found, TRAINING_PAGES))
 
     @F.pandas_udf("string")
     def extracted(pages: pd.Series) -> pd.Series:

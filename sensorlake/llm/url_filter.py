@@ -21,7 +21,7 @@ from sensorlake.llm.common import UPPER
 ALLOW, BLOCK = "allow", "block"
 # (host and path, verdict); a rule holds for the host's subdomains too.
 RULES = (("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW))
-# Rows that the classifier is trained on, at most.
+# Different addresses that the classifier is trained on, at most.
 TRAINING_ROWS = 20_000
 
 
@@ -78,6 +78,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules=RULES, into: str = "fil
     rates = suffix_rates(judged)
     sample = (
         judged.where("verdict is not null")
+        .distinct()
         .orderBy(F.xxhash64("url"), "url")
         .limit(TRAINING_ROWS)
         .join(rates, F.col("suffix") == F.col("rated"))

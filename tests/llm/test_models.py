@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sensorlake.llm import interpolation
+from sensorlake.llm import interpolation, url_filter
 from sensorlake.llm.chat import conversation_digest, training_examples
 from sensorlake.llm.cutting_stock import plan
-from sensorlake.llm.html_text import extract_text
+from sensorlake.llm.html_text import different_pages, extract_text
 from sensorlake.llm.interpolation import score_documents
 from sensorlake.llm.packing import SEQUENCE, default_tokenizer, pack_documents
 from sensorlake.llm.url_filter import judge_urls
@@ -132,6 +132,18 @@ def test_url_rules_and_classifier(spark):
     assert all(g["verdict"] in ("allow", "block") for g in got.values())
 
 
+def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+    # Made-up addresses; the one that comes first in the sample's order has many copies.
+    monkeypatch.setattr(url_filter, "TRAINING_ROWS", 60)
+    rows = [(f"http://h{i}.net/page/{i}{i}?a=1",) for i in range(50)] + [(f"http://h{i}.org/fr/text",) for i in range(50)]
+    urls = spark.createDataFrame([*rows, ("http://other.info/page/77?a=1",)], "url string")
+    first = urls.where("url not like '%info%'").orderBy(F.xxhash64("url")).limit(1)
+    judged = judge_urls(urls.union(first.crossJoin(spark.range(100)).select("url")))
+    assert judged.where("filter.p_block > 0").count() > 0
+    pages = urls.union(first.crossJoin(spark.range(100)).select("url")).withColumnRenamed("url", "html")
+    assert len(set(different_pages(pages, 60))) == 60
+
+
 def test_main_text_of_held_out_pages(spark, data_dir):
     # Made-up pages with furniture that the table's own pages lack.
     page = (
