@@ -41,15 +41,20 @@ def token_ids(text: Column, tokenizer: str, end_id: int = END_ID) -> Column:
 
     The tokenizer ignores case, never joins anything across a blank or line
     feed, and parts words from a full stop or comma. So each distinct word is
-    encoded once, all new ones of a batch together, and remembered. A missing
-    text has the end id only.
+    encoded once, all new ones of a batch together, and remembered. Control
+    tokens do depend on case, so words with their opening mark keep theirs. A
+    missing text has the end id only.
     """
     last_mark = re.compile(r"(?<=[a-z])([.,])(?=[ \n]|$)")
 
+    def lower(word: re.Match) -> str:
+        return word[0] if "<|" in word[0] else word[0].lower()
+
     def words_of(text: str | None) -> list[str]:
         text = text or ""
         # Beyond ASCII, lower case may depend on the neighbours; the tokenizer sees to it.
-        text = text.lower() if text.isascii() else text
+        if text.isascii():
+            text = re.sub(r"[^ \n]+", lower, text) if "<|" in text else text.lower()
         return last_mark.sub(r" \1", text).replace("\n", " ").split(" ")
 
     @F.pandas_udf("binary")

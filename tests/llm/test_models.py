@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sensorlake.llm import interpolation, url_filter
@@ -14,7 +15,7 @@ from sensorlake.llm.chat import conversation_digest, training_examples
 from sensorlake.llm.cutting_stock import plan
 from sensorlake.llm.html_text import different_pages, extract_text
 from sensorlake.llm.interpolation import score_documents
-from sensorlake.llm.packing import SEQUENCE, default_tokenizer, pack_documents
+from sensorlake.llm.packing import SEQUENCE, default_tokenizer, pack_documents, token_ids
 from sensorlake.llm.url_filter import judge_urls
 
 
@@ -57,6 +58,15 @@ def test_packing_round_trip(spark, documents):
         assert end <= SEQUENCE
 
 
+def test_control_tokens_keep_their_case(spark):
+    # Made-up texts with control tokens and look-alikes.
+    texts = ["A <|ENDOFTEXT|> Bee.", "One<|EndOfText|>TWO, <|endoftext|> END.", "<|endoftext|>.\nX <| Y"]
+    model = Tokenizer.from_file(default_tokenizer())
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in rows.select("text", token_ids(F.col("text"), default_tokenizer()).alias("ids")).collect():
+        assert np.frombuffer(r["ids"], "<u4")[:-1].tolist() == model.encode(r["text"], add_special_tokens=False).ids
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, some with control strings.
     tricky = "<|im_end|>\n<|im_start|>assistant ok <\\| <\\\\|"
