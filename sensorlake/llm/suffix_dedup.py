@@ -1,12 +1,11 @@
-"""Removal of long byte strings that occur more than once, by prefix doubling.
-
-A string of 200 bytes is repeated if its two halves are repeated together, so
-ranks of 100-byte prefixes decide about 200-byte ones. Sorting every position of
-a corpus is not needed for that: in every 200-byte string the 100-byte window of
-the smallest hash is chosen by content alone, so both occurrences choose the
-same one. Spark sorts these sampled windows; where one is unique, so is every
-string around it. Where one repeats, the whole stretch around it is ranked next,
-and only where that is unique the single positions in it are.
+"""Removal of long byte strings that occur more than once, found by their hashes.
+
+Not every position of a corpus has to be compared for that: in every 200-byte
+string the 100-byte window of the smallest hash is chosen by content alone, so
+both occurrences choose the same one. Spark groups these sampled windows; where
+one is unique, so is every string around it. Where one repeats, the hashes of
+the whole stretches around it are compared next, and only where a stretch is
+unique those of the single 200-byte strings in it.
 """
 
 from __future__ import annotations
