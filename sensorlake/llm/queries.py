@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.alignment import align_tokenizers, default_tokenizers
 from sensorlake.llm.common import read_documents
 from sensorlake.llm.decontaminate import mark_contaminated
 from sensorlake.llm.host_quality import judge_documents
 from sensorlake.llm.html_text import extract_text
 from sensorlake.llm.interpolation import HELD_OUT, fold, score_documents
 from sensorlake.llm.line_chunks import remove_repeated_chunks
+from sensorlake.llm.neighbour_vote import vote_of_neighbours
 from sensorlake.llm.packing import default_tokenizer, pack_documents
 from sensorlake.llm.simhash import near_duplicate_groups, with_component
 from sensorlake.llm.suffix_dedup import remove_repeated_strings
 from sensorlake.llm.url_filter import judge_urls
+from sensorlake.llm.whitening import whiten_vectors
+
+# Documents with a lower quality score are predicted to be bad.
+KEPT_FROM = 0.3
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +91,35 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding on the four strongest directions of the table, scaled to unit variance."""
+    found = whiten_vectors(read_documents(spark, root, "embeddings"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return found.select("row.vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error", each).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "part.whitened",
+        "part.explained",
+        "identity_error",
+    )
+
+
+def quality_votes(spark: SparkSession, root: str) -> DataFrame:
+    """How good every document is, judged by the labels of documents like it; a fifth of the labels is held out."""
+    docs = read_documents(spark, root).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = vote_of_neighbours(docs, read_documents(spark, root, "labels").where(~held_out).select("doc_id", "quality"))
+    return scores.select("row.doc_id", "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEPT_FROM).cast("int").alias("predicted")
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in every document."""
+    found = align_tokenizers(read_documents(spark, root), *default_tokenizers())
+    names = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return found.select("row.doc_id", *names)
