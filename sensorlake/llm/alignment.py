@@ -30,6 +30,8 @@ HELD_PAIRS = 1_000_000
 # Words whose tokens a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
 ENCODED_BYTES = 1 << 20
+# Words in a row for the piece tokenizer, which takes more time for each word of a long text.
+PIECED_TOGETHER = 50
 
 # A text is cut before each blank or line feed that follows something visible.
 # Other white space, such as a carriage return, may share a token with what precedes it.
@@ -68,7 +70,9 @@ class ByteLevelTokenizer:
             for token, rank in content["model"]["vocab"].items()
             if rank not in special
         }
-        self.token_bytes = dict(zip(ranks.values(), ranks))
+        self.token_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.token_bytes[rank] = token
         self._encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
@@ -82,17 +86,23 @@ class PieceTokenizer:
         import sentencepiece
 
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
-        size = self._model.get_piece_size()
-        self.token_bytes = {
-            token: bytes([int(piece[1:-1], 16)]) if self._model.is_byte(token) else piece.replace("▁", " ").encode()
-            for token, piece in ((token, self._model.id_to_piece(token)) for token in range(size))
-        }
+        pieces = map(self._model.id_to_piece, range(self._model.get_piece_size()))
+        self.token_bytes = [
+            bytes([int(piece[1:-1], 16)]) if self._model.is_byte(token) else piece.replace(BLANK_MARK, " ").encode()
+            for token, piece in enumerate(pieces)
+        ]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text that starts with a blank or a line feed; before the latter, the added blank is a token of its own."""
-        if text == " ":  # The tokenizer adds no blank to an empty text.
+    def encode(self, words: list[str]) -> list[int]:
+        """Ids of words that each start with a blank or a line feed.
+
+        Before a line feed, the blank that the tokenizer adds is a token of its
+        own. It adds none to an empty text.
+        """
+        if words == [" "]:
             return [self._model.piece_to_id(BLANK_MARK)]
-        return self._model.encode(text[1:]) if text.startswith(" ") else self._model.encode(text)[1:]
+        texts = ["".join(words[i : i + PIECED_TOGETHER]) for i in range(0, len(words), PIECED_TOGETHER)]
+        found = self._model.encode([text[1:] if text[0] == " " else text for text in texts], num_threads=1)
+        return [token for text, ids in zip(texts, found) for token in (ids if text[0] == " " else ids[1:])]
 
 
 def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -126,6 +136,10 @@ class WordAligner:
 
     def __init__(self, path_a: str, path_b: str):
         self.a, self.b = ByteLevelTokenizer(path_a), PieceTokenizer(path_b)
+        self.lengths_a, self.lengths_b = (np.array([*map(len, tokens.token_bytes)]) for tokens in (self.a, self.b))
+        # Each id as text: before another of its kind in a group, A's last one, and B's last one.
+        self.spelled = [f"{token}{mark}" for mark in ",|;" for token in range(max(len(self.lengths_a), len(self.lengths_b)))]
+        self.spelled_lengths = np.array([*map(len, self.spelled)])
         self._forget()
 
     def _forget(self) -> None:
@@ -137,13 +151,13 @@ class WordAligner:
     def _encode(self, words: list[str]) -> list[tuple]:
         """The words' tokens, all in one go if these spell the words exactly, else in halves; None for a word that isn't."""
         text = "".join(words)
-        ids_a, ids_b = self.a.encode(text), self.b.encode(text)
-        bytes_a, bytes_b = [self.a.token_bytes[i] for i in ids_a], [self.b.token_bytes[i] for i in ids_b]
-        raw = text.encode()
-        if b"".join(bytes_a) == raw == b"".join(bytes_b):
-            return [(words, ids_a, bytes_a, ids_b, bytes_b)]
+        ids_a, ids_b = self.a.encode(text), self.b.encode(words)
+        spelled_a = b"".join(map(self.a.token_bytes.__getitem__, ids_a))
+        spelled_b = b"".join(map(self.b.token_bytes.__getitem__, ids_b))
+        if spelled_a == text.encode() == spelled_b:
+            return [(words, np.array(ids_a, np.int64), np.array(ids_b, np.int64))]
         if len(words) == 1:
-            return [(words, None, None, None, None)]
+            return [(words, None, None)]
         half = len(words) // 2
         return self._encode(words[:half]) + self._encode(words[half:])
 
@@ -167,7 +181,7 @@ class WordAligner:
             self._take(*part, sizes, firsts, pairs)
         self.sizes, self.first, self.pairs = np.concatenate(sizes), np.concatenate(firsts), np.concatenate(pairs)
 
-    def _take(self, words, ids_a, bytes_a, ids_b, bytes_b, sizes, firsts, pairs) -> None:
+    def _take(self, words, ids_a, ids_b, sizes, firsts, pairs) -> None:
         taken = firsts[-1][-1]
         for word in words:
             self.number[word] = len(self.number)
@@ -176,7 +190,7 @@ class WordAligner:
             firsts.append(np.array([taken]))
             self.groups.append("")
             return
-        ends_a, ends_b = np.cumsum([*map(len, bytes_a)]), np.cumsum([*map(len, bytes_b)])
+        ends_a, ends_b = np.cumsum(self.lengths_a[ids_a]), np.cumsum(self.lengths_b[ids_b])
         ends = np.cumsum([len(word.encode()) for word in words])
         group_a, group_b, in_a, in_b = align(ends_a, ends_b)
         # Every word ends where a token of each kind does.
@@ -184,21 +198,21 @@ class WordAligner:
         last_group = group_a[last_a]
         sizes.append(np.diff(np.stack([last_a, last_b, last_group], axis=1), axis=0, prepend=-1))
         firsts.append(taken + np.searchsorted(in_a, last_a, "right"))
-        pairs.append((np.array(ids_a, np.int64)[in_a] << 32) | np.array(ids_b, np.int64)[in_b])
+        pairs.append((ids_a[in_a] << 32) | ids_b[in_b])
         self.groups.extend(self._spell(ids_a, group_a, ids_b, group_b, last_group))
 
-    @staticmethod
-    def _spell(ids_a, group_a, ids_b, group_b, last_group) -> list[str]:
-        """Each word's groups as ``a1,a2|b1;a3|b2``."""
-        text_a, text_b = list(map(str, ids_a)), list(map(str, ids_b))
-        first_a = np.searchsorted(group_a, np.arange(group_a[-1] + 2)).tolist()
-        first_b = np.searchsorted(group_b, np.arange(group_a[-1] + 2)).tolist()
-        groups = [
-            ",".join(text_a[a:next_a]) + "|" + ",".join(text_b[b:next_b])
-            for a, next_a, b, next_b in zip(first_a, first_a[1:], first_b, first_b[1:])
-        ]
-        borders = [0, *(last_group + 1).tolist()]
-        return [";".join(groups[start:end]) for start, end in zip(borders, borders[1:])]
+    def _spell(self, ids_a, group_a, ids_b, group_b, last_group) -> list[str]:
+        """Each word's groups as ``a1,a2|b1;a3|b2;``."""
+        vocabulary = len(self.spelled) // 3
+        last_a, last_b = (np.append(np.diff(group) > 0, True) for group in (group_a, group_b))
+        parts = np.concatenate([ids_a + vocabulary * last_a, ids_b + 2 * vocabulary * last_b])
+        groups = np.concatenate([2 * group_a, 2 * group_b + 1])
+        order = np.argsort(groups, kind="stable")
+        parts = parts[order]
+        text = "".join(map(self.spelled.__getitem__, parts.tolist()))
+        last_part = np.searchsorted(groups[order], 2 * last_group + 1, "right") - 1
+        borders = [0, *np.cumsum(self.spelled_lengths[parts])[last_part].tolist()]
+        return [text[start:end] for start, end in zip(borders, borders[1:])]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -234,12 +248,12 @@ def _aligned(texts: list[list[str]], aligner: WordAligner) -> Iterator[tuple]:
         if not words or (sizes < 0).any():
             yield 0, 0, 0, 0, "", b"", b""
             continue
-        first, sizes_of = aligner.first[found], np.diff(aligner.first)[found]
+        first, sizes_of = aligner.first[found], aligner.first[found + 1] - aligner.first[found]
         places = np.arange(sizes_of.sum()) - np.repeat(np.cumsum(sizes_of) - sizes_of - first, sizes_of)
         pairs, at = np.unique(aligner.pairs[places], return_inverse=True)
         times = np.bincount(at, np.repeat(counts, sizes_of)).astype("<u4")
         n_a, n_b, n_groups = (sizes * counts[:, None]).sum(axis=0).tolist()
-        digest = hashlib.sha256(";".join(map(aligner.groups.__getitem__, numbers)).encode()).hexdigest()
+        digest = hashlib.sha256("".join(map(aligner.groups.__getitem__, numbers))[:-1].encode()).hexdigest()
         yield n_a, n_b, n_groups, int(times.sum()), digest, pairs.astype("<i8").tobytes(), times.tobytes()
 
 
