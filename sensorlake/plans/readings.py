@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake import schemas
 from sensorlake.operators import landing, refine
 from sensorlake.schemas import MESSAGE_KEY
-from sensorlake.sources.tables import read_table, scratch_dir
+from sensorlake.sources.parts import LOG, new_part, read_parts, write_part
+from sensorlake.sources.tables import read_table, shared_dir, table_path
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
@@ -33,42 +37,60 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
     return landing.duplicate_payloads(messages(spark, root))
 
 
-def _typed_messages(spark: SparkSession, root: str, typer) -> DataFrame:
-    """Type every landable message, then collapse repeated deliveries.
+TYPED = "topic string, kafka_partition int, kafka_offset long, create_time_ms long, sensor_id string, metric_name string, metric_value double, status string, ingestion_ts timestamp_ntz"
+FILES = "path string, length long, modified timestamp, part string"
+
+
+def typed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed message typed, from a stored table that takes in each input file once.
 
-    Repeated deliveries are identical rows, so typing before the dedup gives
-    the same rows; the dedup shuffle then carries a few typed columns instead
-    of the JSON text.
+    Payloads are parsed when their file is first seen, by whichever job comes
+    first; all jobs then read typed columns. A log holds the files taken in. A
+    part counts while all its files are still there as they were; files of
+    other parts are taken in again. Repeated deliveries, which may lie in
+    different files, are identical rows and collapse here.
     """
-    classified = landing.with_reject_reason(messages(spark, root))
-    return typer(landing.landed(classified)).dropDuplicates(list(MESSAGE_KEY))
+    path = table_path(root, "sensor_messages")
+    store = f"{shared_dir(spark)}/sensorlake/typed_messages/{zlib.crc32(path.encode()):08x}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
+    # The names of files, not their content, come to the driver.
+    now = {tuple(row) for row in files.select("path", "length", "modificationTime").collect()}
+    parts: dict[str, set] = {}
+    for *file, part in read_parts(spark, store, LOG, FILES).collect():
+        parts.setdefault(part, set()).add(tuple(file))
+    valid = [part for part, taken in parts.items() if taken <= now]
+    new = sorted(now - {file for part in valid for file in parts[part]})
+    if new:
+        part = new_part()
+        arrived = spark.read.schema(schemas.SENSOR_MESSAGES).parquet(*[name for name, *_ in new])
+        write_part(refine.staging_readings(landing.landed(landing.with_reject_reason(arrived))), store, "typed", part)
+        write_part(spark.createDataFrame([(*file, part) for file in new], FILES), store, LOG, part)
+        valid.append(part)
+    return read_parts(spark, store, "typed", TYPED, valid).dropDuplicates(list(MESSAGE_KEY))
 
 
 def bronze_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings of every landed message; unconvertible values are NULL."""
-    return _typed_messages(spark, root, refine.bronze_readings)
+    return typed_messages(spark, root).drop("status").withColumnRenamed("ingestion_ts", "last_updated_at")
 
 
 def bronze_readings_strict(spark: SparkSession, root: str) -> DataFrame:
-    """Typed readings that fail the job on the first value that does not convert."""
-    return _typed_messages(spark, root, lambda envelope: refine.bronze_readings(envelope, strict=True))
+    """Typed readings that fail the job on the first value that does not convert.
 
-
-def bronze_table(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze readings written once as Parquet to the shared folder, for jobs that read them twice."""
-    path = scratch_dir(spark, "bronze_readings")
-    bronze_readings(spark, root).write.parquet(path)
-    return spark.read.parquet(path)
+    Repeated deliveries are identical rows, so they collapse after typing, when only a few columns are shuffled.
+    """
+    envelope = landing.landed(landing.with_reject_reason(messages(spark, root)))
+    return refine.bronze_readings(envelope, strict=True).dropDuplicates(list(MESSAGE_KEY))
 
 
 def staging_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings keeping the producer's status, for the live feed."""
-    return _typed_messages(spark, root, refine.staging_readings)
+    return typed_messages(spark, root)
 
 
 def silver_readings(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned readings: sensor present, unit stripped, metric upper-cased."""
-    return _typed_messages(spark, root, lambda envelope: refine.silver_readings(refine.bronze_readings(envelope)))
+    return refine.silver_readings(bronze_readings(spark, root))
 
 
 def metric_name_catalog(spark: SparkSession, root: str) -> DataFrame:
