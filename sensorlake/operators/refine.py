@@ -67,10 +67,11 @@ def staging_readings(envelope: DataFrame, strict: bool = False) -> DataFrame:
     return _typed(envelope, with_status=True, strict=strict, time_name="ingestion_ts")
 
 
-def silver_readings(bronze: DataFrame) -> DataFrame:
+def silver_readings(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Drop readings without a sensor, strip the unit suffix and upper-case the metric.
 
     No deduplication: producer retries stay as separate rows, NULL values stay.
+    Bronze columns named in ``keep`` come last.
     """
     return bronze.where(F.col("sensor_id").isNotNull()).select(
         "topic",
@@ -80,6 +81,7 @@ def silver_readings(bronze: DataFrame) -> DataFrame:
         clean_metric_name(F.col("metric_name")).alias("metric_name"),
         "metric_value",
         F.col("last_updated_at").alias("ingestion_timestamp"),
+        *keep,
     )
 
 

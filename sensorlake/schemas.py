@@ -103,6 +103,16 @@ REFRESH_RUNS = _schema(
     ("started_at", TimestampNTZType()),
 )
 
+# Which messages each refresh run read, and which staged files it loaded.
+RUN_OFFSETS = _schema(
+    ("run_id", LongType()),
+    ("topic", StringType()),
+    ("kafka_partition", LongType()),
+    ("first_offset", LongType()),
+    ("last_offset", LongType()),
+)
+RUN_FILES = _schema(("run_id", LongType()), ("stage_file", StringType()))
+
 # Placeholder for the document-store feed that is declared but never connected.
 DOCUMENT_STORE_SENSORS = _schema(
     ("sensor_id", StringType()),
@@ -119,6 +129,8 @@ TABLES = {
     "master_state": MASTER_STATE,
     "history_versions": HISTORY_VERSIONS,
     "refresh_runs": REFRESH_RUNS,
+    "run_offsets": RUN_OFFSETS,
+    "run_files": RUN_FILES,
 }
 
 MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")

@@ -7,7 +7,16 @@ import math
 
 import duckdb
 
-TABLE_NAMES = ("sensor_messages", "batch_readings", "stage_lines", "master_state", "history_versions", "refresh_runs")
+TABLE_NAMES = (
+    "sensor_messages",
+    "batch_readings",
+    "stage_lines",
+    "master_state",
+    "history_versions",
+    "refresh_runs",
+    "run_offsets",
+    "run_files",
+)
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sensorlake.plans import batch, dashboard, distribution, history, loading, marts, quality, readings, state
+from sensorlake.plans import batch, dashboard, distribution, history, loading, marts, quality, readings, state, timelines
 from tests.compare import duck, same_rows
 
 CASES = [
@@ -56,6 +56,10 @@ CASES = [
     (dashboard.distinct_sensors, dashboard.DISTINCT_SENSORS_SQL),
     (dashboard.filter_metric, dashboard.FILTER_METRIC_SQL),
     (dashboard.filter_sensors, dashboard.FILTER_SENSORS_SQL),
+    (timelines.health_episodes, timelines.HEALTH_EPISODES_SQL),
+    (timelines.baseline_anomalies, timelines.BASELINE_ANOMALIES_SQL),
+    (timelines.hourly_state_grid, timelines.HOURLY_STATE_GRID_SQL),
+    (timelines.late_rows_by_run, timelines.LATE_ROWS_BY_RUN_SQL),
     (distribution.box_stats, distribution.BOX_STATS_SQL),
     (distribution.value_density, distribution.VALUE_DENSITY_SQL),
 ]
