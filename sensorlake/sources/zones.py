@@ -22,8 +22,9 @@ def publish_zones(rows: DataFrame, zones_root: str, zones: Sequence[str] = DEFAU
 
     ``rows`` feeds one write per zone, so it is persisted (memory, spilling to
     disk) for the duration of the writes and the landing selection runs once.
+    Each file's rows are written by one task, so every name has one object.
     """
-    rows = rows.persist()
+    rows = rows.repartition(name_col).persist()
     paths = []
     try:
         for zone in zones:
