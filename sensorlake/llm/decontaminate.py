@@ -31,10 +31,12 @@ def fold(words: Column) -> Column:
 
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
-    """How often each word (in lower case) occurs over all documents."""
-    return (
-        docs.select(F.explode(raw_words(F.lower(text))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    )
+    """How often each word (in lower case) occurs over all documents.
+
+    Words are lower-cased one by one, since beyond ASCII the result may depend on what stands beside a letter.
+    """
+    words = docs.select(F.explode(raw_words(F.col(text))).alias("own"))
+    return words.groupBy(F.lower("own").alias("word")).agg(F.count("*").alias("n"))
 
 
 def prefix_words(benchmark: DataFrame, counts: DataFrame, item: str, text: str, window: int) -> DataFrame:
@@ -146,8 +148,8 @@ def mark_contaminated(
     )
     bounded = prefixes.count() <= BROADCAST_ROWS
     tokens = docs.select(
-        document_key(id_column, text).alias("key"), F.posexplode(raw_words(F.lower(text))).alias("at", "token")
-    )
+        document_key(id_column, text).alias("key"), F.posexplode(raw_words(F.col(text))).alias("at", "own")
+    ).select("key", "at", F.lower("own").alias("token"))
     if bounded:
         # A first look with the bare words keeps nearly all tokens from meeting the wider rows.
         wanted = F.broadcast(prefixes.select(F.col("word").alias("wanted")).distinct())

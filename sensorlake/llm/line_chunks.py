@@ -18,6 +18,7 @@ from sensorlake.llm.common import document_key, let, store
 
 
 WORDS = r"[^\x20\x09-\x0D]"
+TWO_LINES_WITH_WORDS = WORDS + r"[^\n]*\n[\s\S]*?" + WORDS
 
 
 def split_lines(text: Column) -> Column:
@@ -84,13 +85,12 @@ def line_chunks(text: Column) -> Column:
 
 
 def hashed_stretches(text: Column) -> Column:
-    """Bounds and two independent hashes of all chunks and pairs that have two lines and a word at least."""
+    """Bounds and two independent hashes of all chunks and pairs that have two lines with words at least."""
 
     def hashed(lines: Column, bounds: Column) -> Column:
         def entry(body: Column) -> Column:
-            has_words = body.rlike(WORDS) & (bounds.getField("last") > bounds.getField("first"))
             hashes = F.struct(F.xxhash64(body).alias("a"), F.xxhash64(F.lit(1), body).alias("b"))
-            return F.when(has_words, F.struct(bounds.alias("bounds"), hashes.alias("hash")))
+            return F.when(body.rlike(TWO_LINES_WITH_WORDS), F.struct(bounds.alias("bounds"), hashes.alias("hash")))
 
         return let(stretch(lines, bounds), entry)
 

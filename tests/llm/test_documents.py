@@ -87,9 +87,10 @@ def test_shared_passages_of_any_length_go_whole(spark):
                 before, after = (f"{side} {i} a\n{side} {i} b\n{side} {i} c" for side in ("before", "after"))
                 rows.append((i, f"{before}\n{passage}\n{after}"))
                 expected[i] = f"{before}\n{after}" if copy else rows[-1][1]
-    # A single shared line is no passage.
+    # A single shared line is no passage, nor is a heading between empty lines.
     rows += [(1, "one\nshared line\ntwo"), (2, "three\nshared line\nfour")]
-    expected |= dict(rows[-2:])
+    rows += [(3 + i, f"text {i}\n\nShared heading\n\n{i} more\n{i} end") for i in range(40)]
+    expected |= dict(rows[-42:])
     got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["text"] for r in got} == expected
     assert all((r["chunks"]["n_removed"] > 0) == (r["text"] != dict(rows)[r["doc_id"]]) for r in got)
@@ -146,6 +147,13 @@ def test_tiles_lose_no_link():
             assert root(int(a)) == root(int(b))
 
 
+def test_only_a_to_z_lose_their_case_in_benchmark_words(spark):
+    texts = {1: "ΟΔΟΣ ΑΒ", 2: "ΟΔΟΣ.ΑΒ", 3: "xΟΔΟΣ", 4: "οδος"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    rows = mark_contaminated(docs, spark.createDataFrame([(1, "ΟΔΟΣ")], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["benchmark"]["n_hit"] for r in rows} == {1: 1, 2: 1, 3: 0, 4: 0}
+
+
 def test_benchmark_overlap(spark, documents):
     texts = {r["doc_id"]: r["text"] for r in documents.collect() if r["text"]}
     tokens = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(ASCII_LOWER))
