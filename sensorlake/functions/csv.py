@@ -1,8 +1,8 @@
 """Splitting one CSV line into fields by position, as built-in regex expressions.
 
 Fields split on commas outside double quotes. A quoted field drops its quotes,
-reads ``""`` as one quote and keeps commas; an unquoted field is kept as it is,
-untrimmed. A trailing carriage return is not part of the line.
+reads ``""`` as one quote and keeps commas; an unquoted field, which doesn't start
+with a quote but may hold some, is kept as it is, untrimmed. A trailing carriage return is not part of the line.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+_FIELD = r'("(?:[^"]|"")*"|(?:[^,"][^,]*)?)'
 
 
 def strip_carriage_return(line: Column) -> Column:

@@ -38,7 +38,7 @@ def check_unique_load_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB SQL stating the result of the loading jobs.
-_FIELD_SQL = r'("(?:[^"]|"")*"|[^,"]*)'
+_FIELD_SQL = r'("(?:[^"]|"")*"|(?:[^,"][^,]*)?)'
 _LINE_SQL = "^" + ",".join([_FIELD_SQL] * 5) + "$"
 
 PARSED_LINES_SQL = (

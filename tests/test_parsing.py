@@ -123,6 +123,7 @@ def test_split_fields(spark):
         'a,b,c,d,e,f',
         'a,"unterminated,c,d,e',
         ',,,,',
+        'a"b,3.5" pipe,1,"x, ""y""",',
     ]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     ok, fields = csv.split_fields(F.col("line"), 5)
@@ -132,6 +133,8 @@ def test_split_fields(spark):
     assert got[2] == (True, "a", 'Nozzle 3" gauge', None, "t", "f")
     assert got[3][0] is False and got[4][0] is False and got[5][0] is False
     assert got[6] == (True, None, None, None, None, None)
+    # A quote inside an unquoted field is part of it.
+    assert got[7] == (True, 'a"b', '3.5" pipe', "1", 'x, "y"', None)
 
 
 def test_kafka_columns_become_message_rows(spark):
