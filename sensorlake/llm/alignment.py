@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import store
+from sensorlake.llm.common import byte_of_letter, store
 
 # Pairs of tokens whose counts every task holds (17 bytes each); the rest is joined.
 HELD_PAIRS = 1_000_000
@@ -45,16 +45,6 @@ BLANK_MARK = "▁"
 BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_of_letter() -> dict[str, int]:
-    """The byte that each letter stands for in a byte-level vocabulary.
-
-    Visible bytes stand for themselves; the others, in order, got the letters from U+0100 on.
-    """
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
-
-
 class ByteLevelTokenizer:
     """A byte-level BPE vocabulary whose ids follow the order of its merges."""
 
@@ -64,7 +54,7 @@ class ByteLevelTokenizer:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         special = {token["id"] for token in content["added_tokens"]}
-        letters = _byte_of_letter()
+        letters = byte_of_letter()
         ranks = {
             bytes(letters[letter] for letter in token): rank
             for token, rank in content["model"]["vocab"].items()

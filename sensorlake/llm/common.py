@@ -37,6 +37,16 @@ def document_key(id_column: str = "doc_id", text: str = "text") -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(F.col(text)).alias("hash"))
 
 
+def byte_of_letter() -> dict[str, int]:
+    """The byte that each letter stands for in a byte-level vocabulary.
+
+    Visible bytes stand for themselves; the others, in order, got the letters from U+0100 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 

@@ -9,25 +9,30 @@ search however many there are.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import store
+from sensorlake.llm.common import byte_of_letter, store
 from sensorlake.llm.cutting_stock import plan
 
 SEQUENCE = 4096
 END_ID = 2
-# Piece lengths are rounded up to multiples of this for the plan.
+# Lengths are rounded up to multiples of this for the plan. Short pieces of equal
+# length are bundled up to BUNDLE tokens first, so that rounding adds little to them.
 GRAIN = 16
+BUNDLE = 512
 # Words whose ids a Python worker remembers before it starts afresh.
 CACHED_WORDS = 400_000
 ENCODED_TOGETHER = 10_000
+# Characters whose words are held at a time.
+READ_TOGETHER = 1 << 21
 # Pieces that are ranked together.
 RANKED_TOGETHER = 50_000
 
@@ -36,45 +41,102 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def token_ids(text: Column, tokenizer: str, end_id: int = END_ID) -> Column:
-    """Token ids of a text followed by ``end_id``, as little-endian unsigned 32-bit numbers.
+# What the tokenizer takes as one piece of a word, and the end mark that this module puts after each.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+END_MARK = "\0"
+# Letters that every library lower-cases alike and that have one spelling only.
+LATIN = re.compile("[\u0021-\u012f\u0131-\u017f]*")
+LAST_MARK = re.compile(r"(?<=[a-z])([.,])(?=[ \n]|$)")
+
+
+class WordEncoder:
+    """Token ids of words, each encoded once and remembered.
 
     The tokenizer ignores case, never joins anything across a blank or line
-    feed, and parts words from a full stop or comma. So each distinct word is
-    encoded once, all new ones of a batch together, and remembered. Control
-    tokens do depend on case, so words with their opening mark keep theirs. A
-    missing text has the end id only.
+    feed, and parts words from a full stop or comma. Its ids follow the order of
+    its merges, so a merge table by id gives the same ids as the tokenizer. That
+    is used for plain words; the rest goes to the tokenizer itself. Control
+    tokens do depend on case, so words with their opening mark keep theirs.
     """
-    last_mark = re.compile(r"(?<=[a-z])([.,])(?=[ \n]|$)")
 
-    def lower(word: re.Match) -> str:
-        return word[0] if "<|" in word[0] else word[0].lower()
+    def __init__(self, path: str):
+        import regex
+        import tiktoken
+        from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_file(path)
+        self._parts = regex.compile(WORD_PARTS)
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        special = {token["id"] for token in content["added_tokens"]}
+        ends = content["model"]["end_of_word_suffix"]
+        letters = byte_of_letter()
+        ranks = {}
+        for token, rank in content["model"]["vocab"].items():
+            if rank not in special:
+                last = token.endswith(ends)
+                word = bytes(letters[letter] for letter in (token.removesuffix(ends) if last else token))
+                ranks[word + END_MARK.encode() * last] = rank
+        self._ends = np.zeros(max(ranks.values()) + 1, bool)
+        self._ends[[rank for word, rank in ranks.items() if len(word) > 1 and word.endswith(END_MARK.encode())]] = True
+        self._merges = tiktoken.Encoding(
+            "words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}
+        )
+        self.known: dict[str, bytes] = {}
+
+    @staticmethod
     def words_of(text: str | None) -> list[str]:
         text = text or ""
         # Beyond ASCII, lower case may depend on the neighbours; the tokenizer sees to it.
         if text.isascii():
-            text = re.sub(r"[^ \n]+", lower, text) if "<|" in text else text.lower()
-        return last_mark.sub(r" \1", text).replace("\n", " ").split(" ")
+            text = re.sub(r"[^ \n]+", lambda w: w[0] if "<|" in w[0] else w[0].lower(), text) if "<|" in text else text.lower()
+        return LAST_MARK.sub(r" \1", text).replace("\n", " ").split(" ")
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        plain, others = [], []
+        for word in words - self.known.keys():
+            easy = word.isprintable() and LATIN.fullmatch(word) and "<|" not in word
+            (plain if easy and word else others).append(word)
+        for start in range(0, len(others), ENCODED_TOGETHER):
+            part = others[start : start + ENCODED_TOGETHER]
+            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        if plain:
+            parts = [[word.lower()] if word.isalpha() else self._parts.findall(word.lower()) for word in plain]
+            text = END_MARK.join([part for some in parts for part in some]) + END_MARK
+            ids = np.array(self._merges.encode_ordinary(text), "<u4")
+            last = np.flatnonzero(self._ends[ids])[np.cumsum([*map(len, parts)]) - 1]
+            borders, raw = [0, *(4 * (last + 1)).tolist()], ids.tobytes()
+            self.known.update(zip(plain, [raw[start:end] for start, end in zip(borders, borders[1:])]))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit numbers, reading a bounded number of characters at a time."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(self.words_of(text))
+            size += len(text or "")
+            if size > READ_TOGETHER:
+                yield from self._known(waiting)
+                waiting, size = [], 0
+        yield from self._known(waiting)
+
+    def _known(self, texts: list[list[str]]) -> Iterator[bytes]:
+        self.learn({word for words in texts for word in words})
+        return (b"".join(map(self.known.__getitem__, words)) for words in texts)
+
+
+def token_ids(text: Column, tokenizer: str, end_id: int = END_ID) -> Column:
+    """Token ids of a text followed by ``end_id``, as little-endian unsigned 32-bit numbers; a missing text has the latter only."""
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_file(tokenizer)
+        encoder = WordEncoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
-        known: dict[str, bytes] = {}
         for texts in batches:
-            split = [words_of(text) for text in texts]
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            new = list({word for words in split for word in words} - known.keys())
-            for start in range(0, len(new), ENCODED_TOGETHER):
-                part = new[start : start + ENCODED_TOGETHER]
-                for word, found in zip(part, model.encode_batch_fast(part, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
-            yield pd.Series([b"".join([known[word] for word in words]) + end for words in split])
+            yield pd.Series([ids + end for ids in encoder.encode(texts)])
 
     return encode(text)
 
@@ -109,6 +171,17 @@ def _slots(histogram: dict[int, int]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["slot_size", "first_rank", "end_rank", "per_sequence", "first_sequence"])
 
 
+def _bundles(histogram: dict[int, int]) -> pd.DataFrame:
+    """For every length how many pieces make a bundle, the bundles' size in grains, and how many of that size come earlier."""
+    rows, earlier = [], {}
+    for length, n in sorted(histogram.items()):
+        bundled = max(1, BUNDLE // length)
+        size, bundles = -(-bundled * length // GRAIN), -(-n // bundled)
+        rows.append((length, bundled, size, bundles, earlier.get(size, 0)))
+        earlier[size] = earlier.get(size, 0) + bundles
+    return pd.DataFrame(rows, columns=["of_length", "bundled", "size", "bundles", "earlier"])
+
+
 def pack_pieces(pieces: DataFrame) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the place of each piece in its sequence.
 
@@ -120,25 +193,26 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
     spark = pieces.sparkSession
     total = pieces.count()
     groups = total // RANKED_TOGETHER + 1
-    sized = pieces.withColumn("size", F.ceil(F.col("length") / GRAIN).cast("int")).withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int")
-    )
-    counts = sized.groupBy("size", "part").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col("size").alias("in_size"), F.col("part").alias("in_part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skip")
+    parted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int"))
+    counts = parted.groupBy("length", "part").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    skipped = counts.select(
+        F.col("length").alias("in_length"), F.col("part").alias("in_part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skip")
     )
-    # One row per length class, and a bounded number of ranges for each.
-    histogram = {row["size"]: row["n"] for row in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
+    # One row for each length, and a bounded number of ranges for each class of lengths.
+    bundles = _bundles({row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()})
     slots = spark.createDataFrame(
-        _slots(histogram),
+        _slots(bundles.groupby("size")["bundles"].sum().to_dict()),
         "slot_size int, first_rank long, end_rank long, per_sequence long, first_sequence long",
     )
-    order = Window.partitionBy("size", "part").orderBy(*[c for c in pieces.columns])
+    lengths = spark.createDataFrame(bundles, "of_length long, bundled long, size int, bundles long, earlier long")
+    order = Window.partitionBy("length", "part").orderBy(*[c for c in pieces.columns])
     ranked = (
-        sized.withColumn("row", F.row_number().over(order))
-        .join(offsets, (F.col("size") == F.col("in_size")) & (F.col("part") == F.col("in_part")))
-        .withColumn("rank", F.col("row") - 1 + F.col("skip"))
+        parted.withColumn("row", F.row_number().over(order))
+        .join(skipped, (F.col("length") == F.col("in_length")) & (F.col("part") == F.col("in_part")))
+        .withColumn("of_equals", F.col("row") - 1 + F.col("skip"))
+        .join(F.broadcast(lengths), F.col("length") == F.col("of_length"))
+        .withColumn("rank", F.col("earlier") + F.floor(F.col("of_equals") / F.col("bundled")))
     )
     placed = ranked.join(
         F.broadcast(slots),
@@ -147,7 +221,7 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
         "sequence_id",
         F.col("first_sequence") + F.floor((F.col("rank") - F.col("first_rank")) / F.col("per_sequence")),
     )
-    inside = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    inside = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank", "of_equals")
     return placed.select(
         *pieces.columns,
         "sequence_id",
