@@ -42,7 +42,7 @@ MIX = np.int64(0x1E3779B97F4A7C15)
 ROUNDS = 40
 # Documents whose words a task holds at a time, and tokens that meet in one group.
 DOCUMENTS_AT_ONCE = 2500
-GROUP_TOKENS = 2_000_000
+GROUP_TOKENS = 1_200_000
 
 
 def fold(doc_id: str = "doc_id"):
@@ -82,6 +82,11 @@ class Counts:
         at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
         return np.where(self.key[at] == key, at, -1)
 
+    def find_words(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of a slice's words and of their predecessors, which are the same words one place later."""
+        at = self.find(word)
+        return at, np.append(self.find(np.array([END])), at[:-1])
+
 
 def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of documents with the words in them, their predecessors and the document of each."""
@@ -123,7 +128,7 @@ def occurrences(docs: DataFrame, left_out: int, words: Counts, pairs: Counts, gr
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         zstd = pa.ipc.IpcWriteOptions(compression="zstd")
         for batch, word, before, doc in tokens(batches):
-            context, at = words.find(before), words.find(word)
+            at, context = words.find_words(word)
             after_rare = (context < 0) & (at >= 0)
             context = np.where(after_rare, -2 - at, context)
             word = np.where(after_rare, before, word)
@@ -200,7 +205,8 @@ def rare_pairs(docs: DataFrame, words: Counts, rare: DataFrame) -> DataFrame:
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, word, before, doc in tokens(batches):
-            chosen = np.flatnonzero((words.find(word) < 0) & (words.find(before) < 0))
+            of_word, of_before = words.find_words(word)
+            chosen = np.flatnonzero((of_word < 0) & (of_before < 0))
             of_doc = [batch[c].take(pa.array(doc[chosen])) for c in ("doc_id", "fold")]
             columns = [*of_doc, pa.array(word[chosen]), pa.array(before[chosen])]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fold", "word", "context"])
@@ -258,7 +264,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     often = Counts(counts.where(F.col("n") >= PAIR_SHARE * total).toPandas())
 
     def frequent_pairs(word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        chosen = np.flatnonzero((often.find(word) >= 0) & (often.find(before) >= 0))
+        of_word, of_before = often.find_words(word)
+        chosen = np.flatnonzero((of_word >= 0) & (of_before >= 0))
         return chosen, pair_key(word[chosen], before[chosen])
 
     pairs = Counts(tally(docs, frequent_pairs).where(F.col("n") >= PAIR_SHARE * total).toPandas())
