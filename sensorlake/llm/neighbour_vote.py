@@ -20,7 +20,7 @@ from sensorlake.llm.common import store
 
 # Bounds of what is learned from; every text is scored, whatever their size.
 LABELLED_TEXTS = 10_000
-TEXTS_FOR_DIRECTIONS = 4_000
+TEXTS_FOR_DIRECTIONS = 2_000
 
 DIRECTIONS = 64
 NEIGHBOURS = 15
@@ -86,8 +86,11 @@ class LatentSpace:
         holding = (counts > 0).sum(axis=0)
         weights = (np.log((1 + len(counts)) / (1 + holding)) + 1).astype(np.float32)
         terms = cls.weigh(counts, weights)
-        _, vectors = np.linalg.eigh(terms.T @ terms)
-        return cls(weights, np.ascontiguousarray(vectors[:, ::-1][:, :DIRECTIONS], np.float32))
+        # The products of texts are a smaller matrix than those of terms, and give the same directions.
+        strengths, texts = np.linalg.eigh(terms @ terms.T)
+        strengths, texts = np.sqrt(np.maximum(strengths[::-1][:DIRECTIONS], 0)), texts[:, ::-1][:, :DIRECTIONS]
+        found = strengths > 1e-3 * strengths[0]
+        return cls(weights, (terms.T @ (texts[:, found] / strengths[found])).astype(np.float32))
 
     def place(self, texts: list[str | None]) -> np.ndarray:
         """The texts' vectors, of length 1."""

@@ -31,7 +31,8 @@ def test_vote_equals_sorting_all_cosines():
 def test_latent_vectors_have_length_one():
     texts = [text for _, text, _ in made_up_texts(30, 2)] + [None, "", "x" * 3_000_000]
     space = LatentSpace.fit(np.stack([term_counts(text) for text in texts[:31]]))
-    assert space.place(texts).shape == (33, DIRECTIONS)
+    assert len(space.place(texts)) == len(texts) and space.directions.shape[1] <= DIRECTIONS
+    assert np.allclose(space.directions.T @ space.directions, np.eye(space.directions.shape[1]), atol=1e-3)
     assert np.allclose(np.linalg.norm(space.place(texts), axis=1), 1, atol=1e-4)
 
 
