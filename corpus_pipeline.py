@@ -4,6 +4,10 @@ Each stage takes (spark, documents, tables folder) and returns the documents it
 keeps, with the same columns; the last one returns where every piece of every
 document lies in the packed sequences. The stages' results are written one by
 one, so a later stage never repeats an earlier one's work.
+
+Documents with a missing or empty text have too few words and go in the first
+stage. Where a later stage meets one, it stays as it is. Repeated rows stay until
+near duplicates are dropped, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
