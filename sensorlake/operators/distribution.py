@@ -1,43 +1,84 @@
 """Distribution summaries behind the dashboard charts: box plots, density curves, distinct counts.
 
-Exact quartiles are found without gathering a group into one task. A group of
-readings may be huge (one metric and status can hold a large share of all
-rows), so values are first collapsed to distinct (value, count) pairs, split
-into value buckets at bounds taken from a quantile sketch, and only the few
-buckets that contain a wanted rank are ordered exactly. Every step is a
-partial aggregation or a window over one bucket of one group.
+Exact quartiles are found without sorting a group of readings, which may hold a
+large share of all rows. A quantile sketch first tells between which two values
+each quartile must lie. Only distinct values inside those narrow brackets are
+then ordered; everything between them is merely counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.parsing import hour_floor
 from sensorlake.operators.common import join_null_safe
+from sensorlake.sources.tables import write_scratch
 
 QUARTILES = (0.25, 0.5, 0.75)
+# The sketch is off by at most n / ACCURACY ranks; brackets are four times as wide on either side.
+ACCURACY = 10_000
+MARGIN = 4 / ACCURACY
 
 
-def _group_key(by: Sequence[str]):
-    return [F.col(c) for c in by]
+def _values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Group columns and non-NULL values ``v``, written once because several passes read them."""
+    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("v"))
+    return write_scratch(rows, "distribution_values")
 
 
-def value_counts(df: DataFrame, value: str, by: Sequence[str], materialize: bool = True) -> DataFrame:
-    """Distinct non-NULL values per group with their number of rows (partial aggregation).
+def _brackets(values: DataFrame, by: Sequence[str], probabilities: Sequence[float], order_all_below: int) -> DataFrame:
+    """Per group: ``n`` and ``brackets``, one (low, high) for each probability.
 
-    Every later step of the quantile search reads this table several times, so
-    by default it is checkpointed once to the shared checkpoint folder, which
-    also cuts the lineage back to the raw readings.
+    In groups of fewer than ``order_all_below`` values the sketch could be off by
+    a whole rank, so there the first bracket holds everything.
     """
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, F.col(value).cast("double").alias("v"))
+    edges = [min(max(p + side * MARGIN, 0.0), 1.0) for p in probabilities for side in (-1, 1)]
+    found = values.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", edges, ACCURACY).alias("e"),
+        F.min("v").alias("least"),
+        F.max("v").alias("most"),
+    )
+    sketched = F.array(
+        *[F.struct(F.col("e")[2 * i].alias("low"), F.col("e")[2 * i + 1].alias("high")) for i in range(len(probabilities))]
+    )
+    everything = F.array(F.struct(F.col("least").alias("low"), F.col("most").alias("high")))
+    brackets = F.when(F.col("n") < order_all_below, everything).otherwise(sketched)
+    return write_scratch(found.select(*by, "n", brackets.alias("brackets")), "distribution_brackets")
+
+
+def _interpolated(probability: float, at: Column, first: Column, last: Column) -> Column:
+    """The quantile of a group, from its ordered values and the positions that each one takes."""
+    h = (F.col("n") - 1) * F.lit(probability)
+
+    def value_at(k: Column) -> Column:
+        # Every wanted position lies in a bracket, or the sketch broke its bound; never pass over that.
+        missed = F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")
+        return F.coalesce(F.max(F.when((first <= k) & (k <= last), at)), missed)
+
+    low, high = value_at(F.floor(h)), value_at(F.ceil(h))
+    return low + (h - F.floor(h)) * (high - low)
+
+
+def _quantiles(values: DataFrame, by: Sequence[str], probabilities: Sequence[float], order_all_below: int) -> DataFrame:
+    v, brackets = F.col("v"), F.col("brackets")
+    inside = F.exists(brackets, lambda b: (b["low"] <= v) & (v <= b["high"]))
+    # Values between two brackets are counted in one row that comes right after the lower bracket.
+    below = F.array_max(F.transform(F.filter(brackets, lambda b: b["high"] < v), lambda b: b["high"]))
+    counted = (
+        join_null_safe(values, _brackets(values, by, probabilities, order_all_below), by)
+        .groupBy(*by, "n", F.when(inside, v).otherwise(below).alias("at"), (~inside).alias("between"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    return counts.checkpoint(eager=True) if materialize else counts
+    so_far = Window.partitionBy(*by).orderBy(F.col("at").asc_nulls_first(), "between")
+    placed = counted.withColumn("last", F.sum("c").over(so_far) - 1)
+    at, first = F.when(~F.col("between"), F.col("at")), F.col("last") - F.col("c") + 1
+    return placed.groupBy(*by, "n").agg(
+        *[_interpolated(p, at, first, F.col("last")).alias(f"q{i}") for i, p in enumerate(probabilities)]
+    )
 
 
 def exact_quantiles(
@@ -45,7 +86,7 @@ def exact_quantiles(
     value: str,
     by: Sequence[str],
     probabilities: Sequence[float] = QUARTILES,
-    buckets: int = 64,
+    order_all_below: int = 4 * ACCURACY,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group (NULL values ignored).
 
@@ -53,68 +94,15 @@ def exact_quantiles(
     ``x[floor(h)] + (h - floor(h)) * (x[ceil(h)] - x[floor(h)])`` with ``h = (n - 1) p``.
     Returns ``by`` columns, ``n`` and one ``q<i>`` column per probability.
     """
-    return quantiles_from_counts(value_counts(df, value, by), by, probabilities, buckets)
+    return _quantiles(_values(df, value, by), list(by), probabilities, order_all_below)
 
 
-def quantiles_from_counts(
-    counts: DataFrame, by: Sequence[str], probabilities: Sequence[float] = QUARTILES, buckets: int = 64
+def box_stats(
+    df: DataFrame,
+    value: str = "metric_value",
+    by: Sequence[str] = ("metric_name", "status"),
+    order_all_below: int = 4 * ACCURACY,
 ) -> DataFrame:
-    """Exact quantiles from distinct (value ``v``, count ``c``) rows per group.
-
-    Bucket bounds are sketch quantiles of the distinct values, so each bucket
-    holds about 1/``buckets`` of a group's distinct values; only buckets that
-    contain a wanted position are ordered, one task per bucket.
-    """
-    by = list(by)
-    fractions = [i / buckets for i in range(1, buckets)]
-    sketch = counts.groupBy(*by).agg(
-        F.sum("c").alias("n"),
-        F.percentile_approx("v", fractions, 10 * buckets).alias("bounds"),
-    )
-    bucketed = join_null_safe(counts, sketch.select(*by, "bounds"), by).withColumn(
-        "b", F.size(F.filter(F.col("bounds"), lambda bound: bound < F.col("v")))
-    ).drop("bounds")
-
-    # Rows per bucket and each bucket's first position within its group (small: groups x buckets).
-    totals = bucketed.groupBy(*by, "b").agg(F.sum("c").alias("rows"))
-    before = Window.partitionBy(*by).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("start", F.coalesce(F.sum("rows").over(before), F.lit(0)))
-
-    # Wanted 0-based positions: floor(h) and ceil(h) for each probability.
-    positions = []
-    for i, p in enumerate(probabilities):
-        h = (F.col("n") - 1) * F.lit(p)
-        positions.append(F.struct(F.lit(i).alias("i"), F.lit("lo").alias("side"), F.floor(h).alias("k")))
-        positions.append(F.struct(F.lit(i).alias("i"), F.lit("hi").alias("side"), F.ceil(h).alias("k")))
-    wanted = sketch.select(*by, "n", F.explode(F.array(*positions)).alias("w")).select(*by, "n", "w.*")
-    located = join_null_safe(wanted, totals, by).where(
-        (F.col("k") >= F.col("start")) & (F.col("k") < F.col("start") + F.col("rows"))
-    )
-
-    # Order only the buckets that hold a wanted position.
-    needed = located.select(*by, "b", "start").distinct()
-    chunk = join_null_safe(bucketed, needed, by + ["b"])
-    within = Window.partitionBy(*by, "b").orderBy("v")
-    chunk = chunk.withColumn("last", F.col("start") + F.sum("c").over(within) - 1).withColumn(
-        "first", F.col("last") - F.col("c") + 1
-    )
-    hits = join_null_safe(
-        located.select(*by, "b", "i", "side", "k"), chunk.select(*by, "b", "v", "first", "last"), by + ["b"]
-    ).where((F.col("k") >= F.col("first")) & (F.col("k") <= F.col("last")))
-
-    picked = hits.groupBy(*by).pivot("side", ["lo", "hi"]).agg(
-        *[F.max(F.when(F.col("i") == i, F.col("v"))).alias(f"x{i}") for i in range(len(probabilities))]
-    )
-    result = join_null_safe(sketch.select(*by, "n"), picked, by)
-    cols = [*by, "n"]
-    for i, p in enumerate(probabilities):
-        h = (F.col("n") - 1) * F.lit(p)
-        lo, hi = F.col(f"lo_x{i}"), F.col(f"hi_x{i}")
-        cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(f"q{i}"))
-    return result.select(*cols)
-
-
-def box_stats(df: DataFrame, value: str = "metric_value", by: Sequence[str] = ("metric_name", "status")) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts of ``value`` per group.
 
     Groups without a non-NULL value give no row. ``whisker_low`` is the smallest
@@ -122,27 +110,24 @@ def box_stats(df: DataFrame, value: str = "metric_value", by: Sequence[str] = ("
     ``q3 + 1.5 iqr``, ``outliers`` the number of values outside that interval.
     """
     by = list(by)
-    counts = value_counts(df, value, by)
-    quart = quantiles_from_counts(counts, by).select(
-        *by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
-    )
-    iqr = F.col("q3") - F.col("q1")
-    fences = quart.select(
-        *by, (F.col("q1") - 1.5 * iqr).alias("low_fence"), (F.col("q3") + 1.5 * iqr).alias("high_fence")
-    )
-    inside = (F.col("v") >= F.col("low_fence")) & (F.col("v") <= F.col("high_fence"))
-    whiskers = (
-        join_null_safe(counts, fences, by)
-        .groupBy(*by)
+    values = _values(df, value, by)
+    quartiles = write_scratch(
+        _quantiles(values, by, QUARTILES, order_all_below).select(
+            *by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+        ),
+        "distribution_quartiles",
+    )
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = (F.col("v") >= F.col("q1") - reach) & (F.col("v") <= F.col("q3") + reach)
+    return (
+        join_null_safe(values, quartiles, by)
+        .groupBy(*by, "n", "q1", "median", "q3")
         .agg(
             F.min(F.when(inside, F.col("v"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
-            F.coalesce(F.sum(F.when(~inside, F.col("c"))), F.lit(0)).cast("long").alias("outliers"),
+            F.count_if(~inside).alias("outliers"),
         )
     )
-    return join_null_safe(quart, whiskers, by).select(
-        *by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
-    )
 
 
 def box_stats_approx(

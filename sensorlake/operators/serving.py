@@ -57,15 +57,18 @@ def live_feed(staging: DataFrame, n: int | None = 200) -> DataFrame:
 
 
 def gold_feed(master: DataFrame, n: int | None = 500) -> DataFrame:
-    """Gold page feed: the ``n`` most recently updated sensors with their value band."""
+    """Gold page feed: the ``n`` most recently updated sensors with their value band.
+
+    Without ``n`` it is the whole fleet, in no order.
+    """
     rows = master.select(
         "sensor_id",
         "metric_name",
         "metric_value",
         F.col("last_updated_at").alias("ts"),
         health_band(F.col("metric_value")).alias("status"),
-    ).orderBy(*gold_order())
-    return rows if n is None else rows.limit(n)
+    )
+    return rows if n is None else rows.orderBy(*gold_order()).limit(n)
 
 
 def filter_sensors(feed: DataFrame, ids: Sequence[str] | DataFrame | None = None) -> DataFrame:

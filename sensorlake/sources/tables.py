@@ -83,3 +83,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/sensorlake/{job}/{uuid.uuid4().hex}"
+
+
+def write_scratch(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    For rows that several passes need. Spark knows the size of the files, so it
+    broadcasts such a table in a join only where it is small.
+    """
+    path = scratch_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -31,10 +31,19 @@ def _groups(rows):
     return out
 
 
-@pytest.mark.parametrize("buckets", [2, 7, 256])
-def test_exact_quantiles_match_numpy(spark, buckets):
+@pytest.mark.parametrize("order_all_below", [0, 40_000])
+def test_exact_quantiles_match_numpy(spark, order_all_below):
     rows, df = _values(spark, 3)
-    got = distribution.exact_quantiles(df, "metric_value", ["metric_name", "status"], buckets=buckets).collect()
+    # Groups large enough for brackets: one with spread values, one with heavy ties.
+    rng = random.Random(8)
+    large = [("large", "OK", rng.lognormvariate(3, 1)) for _ in range(60_000)]
+    large += [("tied", "OK", float(rng.choice([1, 1, 1, 2, 3]))) for _ in range(50_000)]
+    rows, df = rows + large, df.union(spark.createDataFrame(large, df.schema))
+    if not order_all_below:
+        rows, df = large, df.where("metric_name in ('large', 'tied')")
+    got = distribution.exact_quantiles(
+        df, "metric_value", ["metric_name", "status"], order_all_below=order_all_below
+    ).collect()
     expected = {k: (len(v), *np.quantile(v, [0.25, 0.5, 0.75], method="linear")) for k, v in _groups(rows).items()}
     assert len(got) == len(expected)
     for r in got:
@@ -57,6 +66,20 @@ def test_box_stats_whiskers_and_outliers(spark):
     assert ("nulls", "OK") not in got
 
 
+def test_box_stats_shuffles_at_most_five_times(spark, monkeypatch):
+    rows, df = _values(spark, 4)
+    plans = []
+
+    def written(step, job, write=distribution.write_scratch):
+        plans.append(step._jdf.queryExecution().executedPlan().toString())
+        return write(step, job)
+
+    monkeypatch.setattr(distribution, "write_scratch", written)
+    result = distribution.box_stats(df)
+    plans.append(result._jdf.queryExecution().executedPlan().toString())
+    assert sum(plan.count("Exchange hashpartitioning") for plan in plans) <= 5
+
+
 def test_box_stats_approx_ranks(spark):
     rows, df = _values(spark, 5)
     for r in distribution.box_stats_approx(df).collect():
