@@ -52,7 +52,7 @@ def newer_than_target(source: DataFrame, target: DataFrame, ts: str = "last_upda
     return source.where(F.col(ts) > high_water_mark(target, ts))
 
 
-def _replace_matching(target: DataFrame, batch: DataFrame) -> DataFrame:
+def replace_matching(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Target rows whose key no batch row has (NULL matches nothing), plus every batch row.
 
     One pass: both sides are unioned and a per-sensor window tells whether the
@@ -67,6 +67,17 @@ def _replace_matching(target: DataFrame, batch: DataFrame) -> DataFrame:
     return rows.where(keep).select(*MASTER_COLUMNS)
 
 
+def keep_newest(table: DataFrame, readings: DataFrame) -> DataFrame:
+    """Merge readings into a current-state table that keeps each row's broker time and offset.
+
+    Per sensor the newest row of both stays, so the result does not depend on how
+    the readings were split into merges. Rows of a starting table have no topic;
+    they lose ties, and those without a sensor id all stay.
+    """
+    fixed = F.col("sensor_id").isNull() & F.col("topic").isNull()
+    return latest_per_key(table.where(~fixed).unionByName(readings)).unionByName(table.where(fixed))
+
+
 def upsert_latest_drop_late(target: DataFrame, source: DataFrame) -> DataFrame:
     """Incremental upsert with the global high-water mark; rows at or before it are lost.
 
@@ -76,7 +87,7 @@ def upsert_latest_drop_late(target: DataFrame, source: DataFrame) -> DataFrame:
     mark = high_water_mark(target)
     first_run = target.agg(F.count(F.lit(1))).scalar() == F.lit(0)
     batch = latest_per_key(source.where(F.when(first_run, F.lit(True)).otherwise(F.col("last_updated_at") > mark)))
-    return _replace_matching(target, batch)
+    return replace_matching(target, batch)
 
 
 def upsert_latest_keep_late(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ this library never deletes input files itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.parsing import ntz_literal
+from sensorlake.sources.tables import write_scratch
 
 # Columns of a producer CSV batch file, in file order.
 WIDE_CSV_SCHEMA = "sensor_id string, temperature double, vibration double, pressure double, timestamp string"
@@ -116,23 +117,42 @@ def landing_stream(spark: SparkSession, landing_dir: str, archive_dir: str, glob
     )
 
 
-def _lines_of_files(files: DataFrame) -> DataFrame:
-    """(stage_file, line_no, line) rows from (path, whole text) rows; a final line feed ends the last line."""
-    text = F.regexp_replace(F.col("value"), "\n$", "")
-    return files.select(
-        F.col("path").alias("stage_file"),
-        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
-    ).select("stage_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """(stage_file, line_no, line) from (path, split, line) rows as a scan gives them.
+
+    Spark cuts a large file into splits that different tasks read, each in order.
+    Lines are written once with their place in the scan; a line's number then
+    follows from the number of lines in the earlier splits of its file, so no
+    task ever holds a whole file.
+    """
+    scanned = write_scratch(lines.withColumn("place", F.monotonically_increasing_id()), "staged_lines")
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        scanned.groupBy("path", "split")
+        .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    )
+    number = F.col("before") + F.col("place") - F.col("first") + 1
+    return scanned.join(splits, ["path", "split"]).select(
+        F.col("path").alias("stage_file"), number.cast("int").alias("line_no"), "line"
+    )
+
+
+def _scanned_lines(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
 
 
 def read_stage_files(spark: SparkSession, stage_dir: str, glob: str = "*.csv") -> DataFrame:
     """Staged CSV files as one row per physical line, in the shape the stage loader reads.
 
-    Each file is read whole by one task (staged files are bounded in size), so
-    line numbers are exact.
+    Only a line feed ends a line. Files may be larger than a task's memory; an
+    empty file has no lines.
     """
-    files = spark.read.text(stage_dir, wholetext=True, pathGlobFilter=glob)
-    return _lines_of_files(files.select(F.col("_metadata.file_path").alias("path"), "value"))
+    return _numbered_lines(_scanned_lines(spark.read.text(stage_dir, lineSep="\n", pathGlobFilter=glob)))
 
 
 def start_stage_load(
@@ -147,12 +167,10 @@ def start_stage_load(
     """
     from sensorlake.operators import loading
 
-    files = spark.readStream.text(stage_dir, wholetext=True, pathGlobFilter=glob).select(
-        F.col("_metadata.file_path").alias("path"), "value"
-    )
+    lines = _scanned_lines(spark.readStream.text(stage_dir, lineSep="\n", pathGlobFilter=glob))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = loading.load_stage_files(_lines_of_files(batch))
+        rows = loading.load_stage_files(_numbered_lines(batch))
         (
             rows.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
@@ -161,5 +179,5 @@ def start_stage_load(
             .parquet(load_path)
         )
 
-    writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -1,10 +1,11 @@
 """Keeping the current-state table up to date from the topic stream.
 
-Each micro-batch is landed, typed and merged into the previous table version
-by the batch upsert rules, and written as the next complete version
-(``version = batch id + 1``; version 0 is the starting table). A replayed
-micro-batch finds its version complete and changes nothing. Repeated deliveries
-are identical rows and cannot change which reading of a sensor is the newest.
+Each micro-batch is landed, typed, reduced to the newest reading per sensor and
+merged into the table as its next version (``version = batch id + 1``; version 0
+is the starting table). Only the hash buckets of sensors that the micro-batch
+holds are read and rewritten. A replayed micro-batch finds its version complete
+and changes nothing. Repeated deliveries are identical rows and cannot change
+which reading of a sensor is the newest.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake import schemas
 from sensorlake.operators import landing, refine, state
+from sensorlake.sources import buckets as bucketed
 from sensorlake.sources import versions
 
 
@@ -24,35 +26,35 @@ def start_latest_state(
     checkpoint: str,
     late: str = "keep",
     trigger: dict | None = None,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    """Merge every micro-batch of readings into the current-state table, one version per batch."""
+    """Merge every micro-batch of readings into the current-state table, one version per batch.
+
+    With ``late="keep"`` rows are stored with their broker time and offset, so
+    readings that tie on the device time win or lose alike however the stream was
+    cut. ``buckets`` should let one bucket fit into one task comfortably.
+    """
+    if late not in ("keep", "drop"):
+        raise ValueError(f"late must be 'drop' or 'keep', not {late!r}")
     spark = messages.sparkSession
-    versions.write_version(initial.select(*state.MASTER_COLUMNS), table_root, 0)
-    newest_root = f"{checkpoint}-newest"
-
-    def newest_readings(readings: DataFrame, batch_id: int) -> DataFrame:
-        """The newest reading per sensor over all micro-batches so far.
-
-        Kept with its broker time and offset, which the published table lacks:
-        readings that tie on the device time then win or lose alike however the
-        stream was cut.
-        """
-        if batch_id:
-            readings = readings.unionByName(versions.read_version(spark, newest_root, batch_id - 1, readings.schema))
-        versions.write_version(state.latest_per_key(readings), newest_root, batch_id)
-        return versions.read_version(spark, newest_root, batch_id, readings.schema)
+    bucketed.write_buckets(initial.select(*state.MASTER_COLUMNS), "sensor_id", table_root, 0, buckets)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if versions.is_complete(spark, versions.version_path(table_root, version)):
+        if bucketed.is_written(spark, table_root, batch_id + 1):
             return
         readings = refine.bronze_readings(landing.landed(landing.with_reject_reason(batch)))
-        if late == "keep":
-            readings, base = newest_readings(readings, batch_id), 0
-        else:
-            base = batch_id
-        previous = versions.read_version(spark, table_root, base, schemas.MASTER_STATE)
-        versions.write_version(state.upsert_latest(previous, readings, late=late), table_root, version)
+        if late == "drop":
+            table = bucketed.read_buckets(spark, table_root, schemas.MASTER_STATE, batch_id)
+            readings = readings if table.isEmpty() else state.newer_than_target(readings, table)
+        newest_root = f"{checkpoint}-newest"
+        versions.write_version(state.latest_per_key(readings), newest_root, batch_id)
+        newest = versions.read_version(spark, newest_root, batch_id, readings.schema)
+
+        touched = newest.select(bucketed.bucket_of("sensor_id", buckets).alias("bucket")).distinct().collect()
+        # Rows of the starting table have no broker columns and read as NULL there.
+        previous = bucketed.read_buckets(spark, table_root, newest.schema, batch_id, [row["bucket"] for row in touched])
+        merge = state.keep_newest if late == "keep" else state.replace_matching
+        bucketed.write_buckets(merge(previous, newest), "sensor_id", table_root, batch_id + 1, buckets)
 
     writer = messages.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

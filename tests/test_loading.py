@@ -140,3 +140,24 @@ def test_materialize_view_and_table(spark, work_dir):
     assert placeholder.count() == 0 and placeholder.columns == [
         "sensor_id", "metric_name", "metric_value", "source_timestamp", "load_timestamp"
     ]
+
+
+def test_line_numbers_of_files_read_in_many_splits(spark, tmp_path):
+    from sensorlake.sources.files import read_stage_files
+
+    texts = {
+        "long.csv": "".join(f"row {i},{'x' * (i % 90)}\n" for i in range(3000)),
+        "odd.csv": "a\r\n\n\nlast line without an end",
+        "empty.csv": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        got = read_stage_files(spark, str(tmp_path))
+        rows = sorted((r.stage_file.rsplit("/", 1)[1], r.line_no, r.line) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    lines = {name: text.removesuffix("\n").split("\n") for name, text in texts.items() if text}
+    assert rows == sorted((name, i, line) for name, found in lines.items() for i, line in enumerate(found, 1))
