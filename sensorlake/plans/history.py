@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from sensorlake.operators import history
 from sensorlake.plans import loading as loading_sql
 from sensorlake.plans.loading import load_table
-from sensorlake.sources.tables import read_table
+from sensorlake.sources import versions
+from sensorlake.sources.tables import read_table, scratch_dir
 
 # Run applied by the one-run extension job and the moment of the point-in-time lookup.
 EXTEND_RUN_TS = dt.datetime(2025, 2, 15, 0, 0, 0)
@@ -21,20 +22,43 @@ def successful_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "refresh_runs").where(F.col("run_status") == F.lit("success")).select("run_ts")
 
 
-def snapshot_sensor_history(spark: SparkSession, root: str) -> DataFrame:
+def _replay(spark: SparkSession, root: str, table: str | None, close_deleted: bool) -> DataFrame:
+    """The history of all successful runs, written as the version of the newest one."""
+    runs = successful_runs(spark, root)
+    newest = runs.agg(F.max("run_ts")).first()[0]
+    return versions.apply_run(
+        table or scratch_dir(spark, "sensor_history"),
+        0 if newest is None else versions.run_number(newest),
+        read_table(spark, root, "history_versions"),
+        lambda _: history.replay_history(load_table(spark, root), runs, close_deleted=close_deleted),
+    )
+
+
+def snapshot_sensor_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """History after replaying every successful run; vanished sensors close their version."""
-    return history.replay_history(load_table(spark, root), successful_runs(spark, root), close_deleted=True)
+    return _replay(spark, root, table, close_deleted=True)
 
 
-def snapshot_history_keep_deleted(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_history_keep_deleted(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """History after replaying every successful run; versions never close by absence."""
-    return history.replay_history(load_table(spark, root), successful_runs(spark, root), close_deleted=False)
+    return _replay(spark, root, table, close_deleted=False)
+
+
+def extend_history_one_run(
+    spark: SparkSession, root: str, run_ts: dt.datetime = EXTEND_RUN_TS, table: str | None = None
+) -> DataFrame:
+    """The existing history after one more snapshot run, written as a new version."""
 
+    def snapshot(recorded: DataFrame) -> DataFrame:
+        source = history.snapshot_source(load_table(spark, root), run_ts)
+        return history.apply_snapshot(recorded, source, run_ts, close_deleted=True)
 
-def extend_history_one_run(spark: SparkSession, root: str, run_ts: dt.datetime = EXTEND_RUN_TS) -> DataFrame:
-    """The existing history after one more snapshot run."""
-    source = history.snapshot_source(load_table(spark, root), run_ts)
-    return history.apply_snapshot(read_table(spark, root, "history_versions"), source, run_ts, close_deleted=True)
+    return versions.apply_run(
+        table or scratch_dir(spark, "sensor_history"),
+        versions.run_number(run_ts),
+        read_table(spark, root, "history_versions"),
+        snapshot,
+    )
 
 
 def history_as_of(spark: SparkSession, root: str, moment: dt.datetime = AS_OF_MOMENT) -> DataFrame:

@@ -13,7 +13,8 @@ from sensorlake.plans import loading as loading_sql
 from sensorlake.plans import readings as readings_sql
 from sensorlake.plans.loading import load_table
 from sensorlake.plans.readings import bronze_readings, silver_readings
-from sensorlake.sources.tables import read_table
+from sensorlake.sources import versions
+from sensorlake.sources.tables import read_table, scratch_dir
 
 # Moment the freshness check looks back from (end of the covered period).
 FRESHNESS_AS_OF = dt.datetime(2025, 3, 3, 0, 0, 0)
@@ -60,14 +61,16 @@ def check_value_range(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_value_range(silver_readings(spark, root))
 
 
-def run_quality_suite(spark: SparkSession, root: str, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
-    """One pass/fail line per check of a refresh."""
-    return quality.quality_report(
-        bronze_readings(spark, root),
-        read_table(spark, root, "master_state"),
-        load_table(spark, root),
-        as_of,
+def run_quality_suite(
+    spark: SparkSession, root: str, as_of: dt.datetime = FRESHNESS_AS_OF, reports: str | None = None
+) -> DataFrame:
+    """One pass/fail line per check of a refresh, written to ``reports`` once for each ``as_of``."""
+    reports, run = reports or scratch_dir(spark, "quality_reports"), versions.run_number(as_of)
+    report = quality.quality_report(
+        bronze_readings(spark, root), read_table(spark, root, "master_state"), load_table(spark, root), as_of
     )
+    versions.write_version(report, reports, run)
+    return versions.read_version(spark, reports, run, report.schema)
 
 
 def sensor_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:

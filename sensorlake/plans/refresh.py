@@ -28,11 +28,6 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _run_number(run_ts: dt.datetime) -> int:
-    """A refresh run's batch number: its logical time in seconds since the epoch."""
-    return int((run_ts - dt.datetime(1970, 1, 1)).total_seconds())
-
-
 def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     rows = []
     for name, path in written.items():
@@ -55,6 +50,9 @@ def latest_successful_run(spark: SparkSession, root: str) -> dt.datetime | None:
 def refresh(spark: SparkSession, root: str, out: str, run_ts: dt.datetime, as_of: dt.datetime | None = None) -> DataFrame:
     """Run one refresh at ``run_ts`` over the tables in ``root``; outputs go under ``out``.
 
+    Runs may come in any order and more than once: a staged file is loaded by the
+    first run that meets it, and a run older than the newest one leaves the
+    history and the current state as they are.
     Returns one row per written table with its path and row count.
     """
     as_of = as_of or run_ts
@@ -64,9 +62,9 @@ def refresh(spark: SparkSession, root: str, out: str, run_ts: dt.datetime, as_of
     #    loaded add nothing, and a rerun of this refresh finds its batch written.
     load_path = f"{out}/load_table"
     done = versions.complete_batches(spark, load_path)
-    this_batch = _run_number(run_ts)
+    this_batch = versions.run_number(run_ts)
     if this_batch not in done:
-        previous_load = versions.read_batches(spark, load_path, schemas.LOAD_TABLE, upto=this_batch - 1)
+        previous_load = versions.read_batches(spark, load_path, schemas.LOAD_TABLE)
         new_lines = loading.load_stage_files(read_table(spark, root, "stage_lines"), previous_load)
         versions.append_batch(new_lines, load_path, this_batch)
     load = versions.read_batches(spark, load_path, schemas.LOAD_TABLE)
@@ -76,14 +74,13 @@ def refresh(spark: SparkSession, root: str, out: str, run_ts: dt.datetime, as_of
 
     # 2. Snapshot the history at this run.
     hist_path = f"{out}/history"
-    base_history = versions.read_latest(spark, hist_path, schemas.HISTORY_VERSIONS)
-    if base_history is None:
-        base_history = read_table(spark, root, "history_versions")
-    snap = history.apply_snapshot(base_history, history.snapshot_source(load, run_ts), run_ts)
-    hist_version = (versions.latest_version(spark, hist_path) or 0) + 1
-    versions.write_version(snap, hist_path, hist_version)
-    hist = versions.read_version(spark, hist_path, hist_version, schemas.HISTORY_VERSIONS)
-    written["history"] = versions.version_path(hist_path, hist_version)
+    hist = versions.apply_run(
+        hist_path,
+        this_batch,
+        read_table(spark, root, "history_versions"),
+        lambda recorded: history.apply_snapshot(recorded, history.snapshot_source(load, run_ts), run_ts),
+    )
+    written["history"] = versions.version_path(hist_path, versions.latest_version(spark, hist_path))
 
     # 3. Land and refine the topic once; silver is stored typed for all marts and checks.
     classified = landing.with_reject_reason(landing.distinct_messages(read_table(spark, root, "sensor_messages")))
@@ -106,13 +103,13 @@ def refresh(spark: SparkSession, root: str, out: str, run_ts: dt.datetime, as_of
 
     # 4. Current state.
     master_path = f"{out}/master"
-    base_master = versions.read_latest(spark, master_path, schemas.MASTER_STATE)
-    if base_master is None:
-        base_master = read_table(spark, root, "master_state")
-    master_version = (versions.latest_version(spark, master_path) or 0) + 1
-    versions.write_version(state.upsert_latest(base_master, bronze, late="drop"), master_path, master_version)
-    master = versions.read_version(spark, master_path, master_version, schemas.MASTER_STATE)
-    written["master"] = versions.version_path(master_path, master_version)
+    master = versions.apply_run(
+        master_path,
+        this_batch,
+        read_table(spark, root, "master_state"),
+        lambda current: state.upsert_latest(current, bronze, late="drop"),
+    )
+    written["master"] = versions.version_path(master_path, versions.latest_version(spark, master_path))
 
     # 5. Marts.
     marts_out = {

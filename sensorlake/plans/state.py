@@ -1,4 +1,8 @@
-"""Jobs maintaining the current-state table."""
+"""Jobs maintaining the current-state table.
+
+Those that build or change it write it as a new version in the folder ``table``,
+by default a fresh one, and return what readers then see.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.operators import state
 from sensorlake.plans import readings as readings_sql
 from sensorlake.plans.readings import bronze_readings
-from sensorlake.sources.tables import read_table
+from sensorlake.sources import versions
+from sensorlake.sources.tables import read_table, scratch_dir
+
+
+def latest_per_sensor(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Current state from scratch: newest typed reading per sensor, written as the table's first version."""
+    table = table or scratch_dir(spark, "latest_per_sensor")
+    newest = state.latest_per_sensor(bronze_readings(spark, root))
+    return versions.apply_run(table, 0, newest, lambda first: first)
 
 
-def latest_per_sensor(spark: SparkSession, root: str) -> DataFrame:
-    """Current state from scratch: newest typed reading per sensor."""
-    return state.latest_per_sensor(bronze_readings(spark, root))
+def _upsert(spark: SparkSession, root: str, table: str | None, run: int, late: str) -> DataFrame:
+    readings = bronze_readings(spark, root)
+    return versions.apply_run(
+        table or scratch_dir(spark, "sensor_master"),
+        run,
+        read_table(spark, root, "master_state"),
+        lambda current: state.upsert_latest(current, readings, late=late),
+    )
 
 
-def upsert_sensor_master(spark: SparkSession, root: str) -> DataFrame:
+def upsert_sensor_master(spark: SparkSession, root: str, table: str | None = None, run: int = 1) -> DataFrame:
     """Upsert with the global high-water mark; late rows are dropped."""
-    return state.upsert_latest(read_table(spark, root, "master_state"), bronze_readings(spark, root), late="drop")
+    return _upsert(spark, root, table, run, "drop")
 
 
-def upsert_sensor_master_keep_late(spark: SparkSession, root: str) -> DataFrame:
+def upsert_sensor_master_keep_late(spark: SparkSession, root: str, table: str | None = None, run: int = 1) -> DataFrame:
     """Upsert that keeps each sensor's newest reading whenever it arrived."""
-    return state.upsert_latest(read_table(spark, root, "master_state"), bronze_readings(spark, root), late="keep")
+    return _upsert(spark, root, table, run, "keep")
 
 
 def upsert_late_loss(spark: SparkSession, root: str) -> DataFrame:

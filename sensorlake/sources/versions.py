@@ -10,6 +10,9 @@ One writer per table is assumed.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -66,6 +69,26 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None = None
     return None if version is None else read_version(spark, root, version, schema)
 
 
+def run_number(run_ts: dt.datetime) -> int:
+    """The number of a refresh run: its logical time in seconds since the epoch."""
+    return int((run_ts - dt.datetime(1970, 1, 1)).total_seconds())
+
+
+def apply_run(root: str, run: int, start: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table after ``run``, whose version is ``change`` of the newest one, or of ``start`` for the first run.
+
+    A run that was applied before, or that is older than the newest one, changes
+    nothing: every run sees the whole input, so a newer one has left nothing out.
+    """
+    spark = start.sparkSession
+    newest = latest_version(spark, root)
+    if newest is None or newest < run:
+        base = start if newest is None else read_version(spark, root, newest, start.schema)
+        write_version(change(base), root, run)
+        newest = run
+    return read_version(spark, root, newest, start.schema)
+
+
 def batch_path(root: str, batch: int) -> str:
     return f"{root.rstrip('/')}/batch={batch:012d}"
 
