@@ -6,6 +6,10 @@ both occurrences choose the same one. Spark groups these sampled windows; where
 one is unique, so is every string around it. Where one repeats, the hashes of
 the whole stretches around it are compared next, and only where a stretch is
 unique those of the single 200-byte strings in it.
+
+A hot string would send all its copies to one task. So copies that meet within a
+batch settle each other there, and only one of them goes on to meet the copies of
+other batches. Strings count as equal when 96 bits of two separate hashes agree.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,18 +27,23 @@ from sensorlake.llm.common import store
 LENGTH = 200
 HALF = LENGTH // 2
 PLACES = 2**20
+# Strings whose hashes are held at a time.
+STRINGS_AT_ONCE = 1_000_000
 # A random odd multiplier and one random value per byte make the rolling hash.
 _RANDOM = np.random.default_rng(20)
 STEP = int(_RANDOM.integers(2**62, dtype=np.uint64)) * 2 + 1
 STEP_BACK = pow(STEP, -1, 2**64)
 BYTE = _RANDOM.integers(2**64, size=256, dtype=np.uint64)
+CHECK_STEP = int(_RANDOM.integers(2**30)) * 2 + 1
+CHECK_STEP_BACK = pow(CHECK_STEP, -1, 2**32)
+CHECK_BYTE = _RANDOM.integers(2**32, size=256, dtype=np.uint32)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    steps = np.full(n + 1, base, np.uint64)
+def _powers(base: int, n: int, kind: type = np.uint64) -> np.ndarray:
+    steps = np.full(n + 1, base, kind)
     steps[0] = 1
-    return np.multiply.accumulate(steps)
+    return np.multiply.accumulate(steps, dtype=kind)
 
 
 class Hashes:
@@ -44,12 +54,19 @@ class Hashes:
         terms = BYTE[self.codes] * _powers(STEP, len(data))[:-1]
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
         self.back = _powers(STEP_BACK, len(data))
+        terms = CHECK_BYTE[self.codes] * _powers(CHECK_STEP, len(data), np.uint32)[:-1]
+        self.check_sums = np.concatenate([np.zeros(1, np.uint32), np.cumsum(terms, dtype=np.uint32)])
+        self.check_back = _powers(CHECK_STEP_BACK, len(data), np.uint32)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         value = (self.sums[end] - self.sums[start]) * self.back[start]
         value = (value ^ (value >> np.uint64(32))) * MIX
         return value ^ (value >> np.uint64(29))
 
+    def check(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A second, shorter hash by other random values."""
+        return ((self.check_sums[end] - self.check_sums[start]) * self.check_back[start]).view(np.int32)
+
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every window, from running minima within blocks of the window's width."""
@@ -62,14 +79,14 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: n - width + 1], ahead[width - 1 : n])
 
 
-def sampled_windows(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def sampled_windows(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts that choose the same window.
 
-    Returns the window's hash, a hash of the whole stretch that the run's
+    Returns the window's hash, both hashes of the whole stretch that the run's
     strings cover, and the first and last start of every run.
     """
     if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     hashes = Hashes(data)
     at = np.arange(len(data) - HALF + 1)
     halves = hashes.of(at, at + HALF)
@@ -83,30 +100,44 @@ def sampled_windows(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     first = np.append(0, cut)
     last = np.append(cut, len(chosen)) - 1
     stretch = hashes.of(first, last + LENGTH) ^ (last - first).astype(np.uint64)
-    return halves[chosen[first]].view(np.int64), stretch.view(np.int64), first, last
+    return halves[chosen[first]].view(np.int64), stretch.view(np.int64), hashes.check(first, last + LENGTH), first, last
+
+
+def _settled(found: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """Let equal rows of a batch meet: the first stands for all of them, with their number in ``copies``.
+
+    The others are known to repeat. They count two copies, and a ``spread`` of
+    their own keeps them apart from the group that the first one joins.
+    """
+    again = found.duplicated(keys).to_numpy()
+    copies = found.groupby(keys, sort=False)[keys[0]].transform("size")
+    return found.assign(copies=np.where(again, 2, copies), spread=np.where(again, np.arange(len(found)), -1))
 
 
 def _runs(docs: DataFrame) -> DataFrame:
+    names = ["half", "stretch", "check", "first", "last"]
+
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [sampled_windows((text or "").encode()) for text in batch["text"]]
             if found:
-                half, stretch, first, last = (np.concatenate(column) for column in zip(*found))
-                row = np.repeat(batch["row"].to_numpy(), [len(f[0]) for f in found])
-                yield pd.DataFrame({"half": half, "stretch": stretch, "row": row, "first": first, "last": last})
+                rows = pd.DataFrame(dict(zip(names, (np.concatenate(column) for column in zip(*found)))))
+                rows["row"] = np.repeat(batch["row"].to_numpy(), [len(f[0]) for f in found])
+                yield _settled(rows, ["half", "stretch", "check"])[[*names, "row", "copies", "spread"]]
 
-    return docs.select("row", "text").mapInPandas(runs, "half long, stretch long, row long, first int, last int")
+    schema = "half long, stretch long, check int, first int, last int, row long, copies int, spread int"
+    return docs.select("row", "text").mapInPandas(runs, schema)
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """Per document (column ``row``): ranges of starts whose 200-byte string occurs elsewhere too."""
-    by_half = Window.partitionBy("half")
-    by_stretch = Window.partitionBy("half", "stretch")
+    by_half = Window.partitionBy("half", "spread")
+    by_stretch = Window.partitionBy("half", "spread", "stretch", "check")
     ranked = (
         _runs(docs)
-        .withColumn("same", F.count("*").over(by_stretch))
+        .withColumn("same", F.sum("copies").over(by_stretch))
         .withColumn("place", F.row_number().over(by_stretch.orderBy("row", "first")))
-        .withColumn("alike", F.count("*").over(by_half))
+        .withColumn("alike", F.sum("copies").over(by_half))
         .where("alike > 1")
     )
     ranked = store(
@@ -118,20 +149,36 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("first", "last", "whole")).alias("runs")
     )
 
+    def strings_of(row: int, text: str, runs) -> pd.DataFrame:
+        starts = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs])
+        needed = np.concatenate([np.full(r["last"] + 1 - r["first"], not r["whole"]) for r in runs])
+        hashes = Hashes(text.encode())
+        full, check = hashes.of(starts, starts + LENGTH), hashes.check(starts, starts + LENGTH)
+        return pd.DataFrame({"full": full.view(np.int64), "check": check, "row": row, "start": starts, "needed": needed})
+
     def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+
+        def met() -> pd.DataFrame:
+            strings = _settled(pd.concat(held), ["full", "check"])
+            held.clear()
+            return strings[(strings["spread"] < 0) | strings["needed"]]
+
         for batch in batches:
             for row, text, runs in zip(batch["row"], batch["text"], batch["runs"]):
-                starts = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs])
-                needed = np.concatenate([np.full(r["last"] + 1 - r["first"], not r["whole"]) for r in runs])
-                full = Hashes(text.encode()).of(starts, starts + LENGTH)
-                yield pd.DataFrame({"full": full.view(np.int64), "row": row, "start": starts, "needed": needed})
+                held.append(strings_of(row, text, runs))
+                if sum(map(len, held)) > STRINGS_AT_ONCE:
+                    yield met()
+        if held:
+            yield met()
 
     strings = (
         docs.join(unsure, F.col("row") == F.col("in_row"))
         .select("row", "text", "runs")
-        .mapInPandas(positions, "full long, row long, start int, needed boolean")
+        .mapInPandas(positions, "full long, check int, row long, start int, needed boolean, copies int, spread int")
     )
-    found = strings.withColumn("n", F.count("*").over(Window.partitionBy("full"))).where("n > 1 and needed")
+    copies = F.sum("copies").over(Window.partitionBy("full", "check", "spread"))
+    found = strings.withColumn("n", copies).where("n > 1 and needed")
     return ranked.where("whole").select("row", "first", "last").unionByName(
         found.select("row", F.col("start").alias("first"), F.col("start").alias("last"))
     )
@@ -143,7 +190,8 @@ def remove_repeated_strings(docs: DataFrame, text: str = "text", id_column: str
     Every byte covered by a 200-byte string that also starts anywhere else, in
     the same text or another, is removed; all occurrences go. Texts are UTF-8
     bytes, and a missing text is empty. Rows that repeat a document repeat its
-    strings, so both lose them. An empty table gives an empty result.
+    strings, so both lose them. Ids keep their type and may be missing. An empty
+    table gives an empty result.
     """
     numbered = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text).alias("text")
@@ -152,20 +200,24 @@ def remove_repeated_strings(docs: DataFrame, text: str = "text", id_column: str
         F.collect_list(F.struct("first", "last")).alias("runs")
     )
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
+            runs = batch.column("runs")
+            ends = runs.offsets.to_numpy()
+            firsts, lasts = (column.to_numpy() for column in runs.values.flatten())
+            n_bytes, kept, n_spans = [], [], []
+            for i, text in enumerate(batch.column("text").to_pylist()):
                 data = (text or "").encode()
                 change = np.zeros(len(data) + 1, np.int64)
-                if runs is not None:
-                    np.add.at(change, [r["first"] for r in runs], 1)
-                    np.add.at(change, [r["last"] + LENGTH for r in runs], -1)
+                np.add.at(change, firsts[ends[i] : ends[i + 1]], 1)
+                np.add.at(change, lasts[ends[i] : ends[i + 1]] + LENGTH, -1)
                 gone = np.cumsum(change)[:-1] > 0
-                spans = int(np.count_nonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)) == 1))
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                rows.append((doc_id, len(data), kept, spans))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "kept", "n_spans"]).astype({"doc_id": "Int64"})
+                n_bytes.append(len(data))
+                kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
+                n_spans.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
+            found = {"n_bytes": pa.array(n_bytes, pa.int64()), "kept": pa.array(kept, pa.binary()), "n_spans": pa.array(n_spans, pa.int64())}
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | found)
 
     joined = numbered.join(removed, F.col("row") == F.col("in_row"), "left").select("doc_id", "text", "runs")
-    return joined.mapInPandas(cut, "doc_id long, n_bytes long, kept binary, n_spans long")
+    id_type = numbered.schema["doc_id"].dataType.simpleString()
+    return joined.mapInArrow(cut, f"doc_id {id_type}, n_bytes long, kept binary, n_spans long")

@@ -200,6 +200,16 @@ def test_repeated_strings(documents):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_repeated_strings_keep_ids_of_any_kind(spark):
+    # Made-up texts: a hot passage in most documents, over several tasks.
+    hot = "".join(chr(97 + i * i % 23) for i in range(260))
+    for kind, ids in (("long", [None, 2**53 + 1, *range(40)]), ("string", [None, "9007199254740993", *map(str, range(40))])):
+        rows = [(i, chr(48 + n) + hot + chr(48 + n)) for n, i in enumerate(ids)]
+        docs = spark.createDataFrame(rows, f"doc_id {kind}, text string").repartition(5)
+        got = {r["doc_id"]: (bytes(r["kept"]).decode(), r["n_spans"]) for r in remove_repeated_strings(docs).collect()}
+        assert got == {i: (2 * chr(48 + n), 1) for n, i in enumerate(ids)}
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
