@@ -2,6 +2,7 @@
 
 import pytest
 
+from sensorlake.operators import state as operators
 from sensorlake.plans import dashboard, history, marts, readings, state
 
 
@@ -14,7 +15,8 @@ def _optimized(df) -> str:
 
 
 def test_latest_per_sensor_limits_rows_before_the_shuffle(spark, data_dir):
-    plan = _plan(state.latest_per_sensor(spark, f"{data_dir}/sf0.001"))
+    # The job returns the table it wrote, so look at the plan that computes it.
+    plan = _plan(operators.latest_per_sensor(readings.bronze_readings(spark, f"{data_dir}/sf0.001")))
     assert "WindowGroupLimit" in plan
 
 
