@@ -18,7 +18,8 @@ from sensorlake.llm.common import document_key, let, store
 
 
 WORDS = r"[^\x20\x09-\x0D]"
-TWO_LINES_WITH_WORDS = WORDS + r"[^\n]*\n[\s\S]*?" + WORDS
+# Anchored and without backtracking, so a long line is read once and not from each of its characters.
+TWO_LINES_WITH_WORDS = r"\A[\x20\x09-\x0D]*+[^\n]*+\n[\x20\x09-\x0D]*+" + WORDS
 
 
 def split_lines(text: Column) -> Column:
@@ -72,6 +73,27 @@ def pair_bounds(lines: Column) -> Column:
     )
 
 
+def all_bounds(lines: Column) -> Column:
+    """The bounds of all chunks and pairs, each once.
+
+    Both bounds travel in one number, because Spark finds equal numbers by hash
+    but compares every struct with every other. The higher half is the distance
+    to the last line; two neighbouring line numbers would give few distinct hashes.
+    """
+    bits = F.lit(2**32)
+
+    def number(bounds: Column) -> Column:
+        first, last = bounds.getField("first"), bounds.getField("last")
+        return (last - first) * bits + first
+
+    def bounds_of(n: Column) -> Column:
+        first = (n % bits).cast("int")
+        return F.struct(first.alias("first"), (first + F.shiftright(n, 32).cast("int")).alias("last"))
+
+    numbers = F.array_union(F.transform(chunk_bounds(lines), number), F.transform(pair_bounds(lines), number))
+    return F.transform(numbers, bounds_of)
+
+
 def stretch(lines: Column, bounds: Column) -> Column:
     first, last = bounds.getField("first"), bounds.getField("last")
     return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
@@ -96,9 +118,7 @@ def hashed_stretches(text: Column) -> Column:
 
     return let(
         split_lines(text),
-        lambda lines: F.array_compact(
-            F.transform(F.array_union(chunk_bounds(lines), pair_bounds(lines)), lambda bounds: hashed(lines, bounds))
-        ),
+        lambda lines: F.array_compact(F.transform(all_bounds(lines), lambda bounds: hashed(lines, bounds))),
     )
 
 

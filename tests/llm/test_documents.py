@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -54,6 +55,16 @@ def test_a_bad_host_loses_its_passing_documents(spark):
     assert kept == set(range(200))
 
 
+def test_long_lines_and_many_lines_take_little_time(spark):
+    one_line, many_lines = "word " * 60_000, "\n".join(f"line {i}" for i in range(30_000))
+    rows = [(1, one_line), (2, " \n" + one_line), (3, many_lines), (4, many_lines)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    began = time.monotonic()
+    left = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(docs).collect()}
+    assert time.monotonic() - began < 30
+    assert left == dict(rows[:3]) | {4: ""}
+
+
 def test_chunks_join_to_the_text_and_repeats_go(documents):
     whole = documents.select("text", F.array_join(line_chunks(F.col("text")), "\n").alias("again")).collect()
     assert all((r["text"] or "") == r["again"] for r in whole)
