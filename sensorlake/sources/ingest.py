@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from sensorlake import schemas
 from sensorlake.functions.parsing import ntz_literal
 from sensorlake.operators.batch import LANDING_NAME
 from sensorlake.sources.files import WIDE_CSV_SCHEMA
-from sensorlake.sources.zones import publish_zones
+from sensorlake.sources.zones import few_listing_tasks, publish_zones
 
 OBJECT = "batch_file="
 ZONES = ("landing", "raw", "curated", "archive")
@@ -38,38 +39,48 @@ class Areas:
         self.root = root.rstrip("/")
         self._files = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _found(self, area: str, pattern: str) -> Iterator[str]:
+        folder = self._path(f"{self.root}/{area}")
+        listed = self._files.listStatus(folder) if self._files.exists(folder) else ()
+        found = (status.getPath().getName() for status in listed)
+        return (name for name in found if re.fullmatch(pattern, name))
+
     def names(self, area: str, pattern: str) -> list[str]:
         """Names in ``area`` that match ``pattern`` as a whole."""
-        folder = self._path(f"{self.root}/{area}")
-        if not self._files.exists(folder):
-            return []
-        found = (status.getPath().getName() for status in self._files.listStatus(folder))
-        return sorted(name for name in found if re.fullmatch(pattern, name))
+        return sorted(self._found(area, pattern))
+
+    def holds(self, area: str, pattern: str) -> bool:
+        """Whether ``area`` has any such name; looks no further than the first."""
+        return next(self._found(area, pattern), None) is not None
 
     def move(self, names: list[str], source: str, target: str) -> None:
         """Move files or objects; one of the same name in ``target`` is set aside first."""
         aside = f"replaced/{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(f"{self.root}/{target}"))
         for name in names:
-            if self._files.exists(self._path(f"{self.root}/{target}/{name}")):
-                self._rename(f"{target}/{name}", aside, name)
-            self._rename(f"{source}/{name}", target, name)
+            place = self._path(f"{self.root}/{target}/{name}")
+            if self._files.exists(place):
+                self._files.mkdirs(self._path(f"{self.root}/{aside}"))
+                self._rename(place, self._path(f"{self.root}/{aside}/{name}"))
+            self._rename(self._path(f"{self.root}/{source}/{name}"), place)
 
-    def _rename(self, source: str, folder: str, name: str) -> None:
-        self._files.mkdirs(self._path(f"{self.root}/{folder}"))
-        if not self._files.rename(self._path(f"{self.root}/{source}"), self._path(f"{self.root}/{folder}/{name}")):
-            raise OSError(f"could not move {source} to {folder}")
+    def _rename(self, source, target) -> None:
+        if not self._files.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
 
 
 def _read_csv(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """Rows of the named CSV files; a landing file is called like its CSV file without ``.csv``."""
     files = spark.read.schema(WIDE_CSV_SCHEMA).options(header="true", escape='"', mode="FAILFAST")
-    rows = files.csv([f"{root}/csv/{name}" for name in names])
+    with few_listing_tasks(spark):
+        rows = files.csv([f"{root}/csv/{name}" for name in names])
     return rows.withColumn("batch_file", F.regexp_replace(F.col("_metadata.file_name"), r"\.csv$", ""))
 
 
 def _read_zone(spark: SparkSession, root: str, zone: str, names: list[str] | None = None) -> DataFrame:
     paths = [f"{root}/{zone}/{name}" for name in names] if names else [f"{root}/{zone}"]
-    return spark.read.option("basePath", f"{root}/{zone}").schema(schemas.BATCH_READINGS).parquet(*paths)
+    with few_listing_tasks(spark):
+        return spark.read.option("basePath", f"{root}/{zone}").schema(schemas.BATCH_READINGS).parquet(*paths)
 
 
 def convert_csv(spark: SparkSession, root: str, processed_at: dt.datetime) -> list[str]:
@@ -98,7 +109,7 @@ def zone_contents(spark: SparkSession, root: str) -> DataFrame:
     areas = Areas(spark, root)
     waiting = areas.names("csv", r".*\.csv")
     zones = {"csv": _read_csv(spark, areas.root, waiting)} if waiting else {}
-    zones |= {zone: _read_zone(spark, areas.root, zone) for zone in ZONES if areas.names(zone, OBJECT + ".*")}
+    zones |= {zone: _read_zone(spark, areas.root, zone) for zone in ZONES if areas.holds(zone, OBJECT + ".*")}
     found = spark.createDataFrame([], "zone string, file_name string, row_count long")
     for zone, rows in zones.items():
         counts = rows.groupBy(F.col("batch_file").alias("file_name")).agg(F.count("*").alias("row_count"))

@@ -2,10 +2,11 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 
-from sensorlake.sources import ingest
+from sensorlake.sources import ingest, zones
 
 NOON = dt.datetime(2025, 2, 1, 12)
 
@@ -80,3 +81,26 @@ def test_broken_run_is_repeated(spark, work_dir, monkeypatch, moves):
 
 def test_nothing_waiting(spark, work_dir):
     assert ingest.ingest_batch_files(spark, work_dir).collect() == []
+
+
+def most_tasks(spark, action):
+    """The most tasks that any stage of the action has."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted by a test")
+    action()
+    tracker = spark.sparkContext.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return max((tracker.getStageInfo(stage).numTasks for stage in stages), default=0)
+
+
+def test_many_files_are_listed_in_few_tasks(spark, work_dir):
+    names = [f"line_batch_{n}.parquet" for n in range(40)]
+    for name in names:
+        put_csv(work_dir, name, 1)
+    before = spark.conf.get(zones.LISTING_TASKS)
+    few = 4 * spark.sparkContext.defaultParallelism
+    assert few < len(names)
+    assert 0 < most_tasks(spark, lambda: ingest._read_csv(spark, work_dir, [f"{name}.csv" for name in names])) <= few
+    ingest.convert_csv(spark, work_dir, NOON)
+    assert spark.conf.get(zones.LISTING_TASKS) == before
+    assert zones.read_zone(spark, f"{work_dir}/landing").count() == len(names)
