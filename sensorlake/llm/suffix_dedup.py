@@ -38,6 +38,26 @@ CHECK_STEP = int(_RANDOM.integers(2**30)) * 2 + 1
 CHECK_STEP_BACK = pow(CHECK_STEP, -1, 2**32)
 CHECK_BYTE = _RANDOM.integers(2**32, size=256, dtype=np.uint32)
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Texts are shuffled twice, in two thirds of the space that Spark's own compression of shuffled rows needs.
+PACKED = "zstd"
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` (columns ``row`` and ``text``) with each text as ``size`` bytes of UTF-8, compressed in ``packed``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(text or "").encode() for text in batch["text"].to_pylist()]
+            columns = [pa.array(map(len, texts), pa.int64()), pa.array([pa.compress(t, PACKED, asbytes=True) for t in texts], pa.binary())]
+            others = [name for name in batch.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in others), *columns], [*others, "size", "packed"])
+
+    kept = docs.drop("text").schema
+    return docs.mapInArrow(pack, kept.add("size", "long").add("packed", "binary"))
+
+
+def unpacked(packed: bytes, size: int) -> bytes:
+    return pa.decompress(packed, size, PACKED, asbytes=True) if size else b""
 
 
 def _powers(base: int, n: int, kind: type = np.uint64) -> np.ndarray:
@@ -149,10 +169,10 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("first", "last", "whole")).alias("runs")
     )
 
-    def strings_of(row: int, text: str, runs) -> pd.DataFrame:
+    def strings_of(row: int, data: bytes, runs) -> pd.DataFrame:
         starts = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs])
         needed = np.concatenate([np.full(r["last"] + 1 - r["first"], not r["whole"]) for r in runs])
-        hashes = Hashes(text.encode())
+        hashes = Hashes(data)
         full, check = hashes.of(starts, starts + LENGTH), hashes.check(starts, starts + LENGTH)
         return pd.DataFrame({"full": full.view(np.int64), "check": check, "row": row, "start": starts, "needed": needed})
 
@@ -165,16 +185,17 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
             return strings[(strings["spread"] < 0) | strings["needed"]]
 
         for batch in batches:
-            for row, text, runs in zip(batch["row"], batch["text"], batch["runs"]):
-                held.append(strings_of(row, text, runs))
+            for row, size, packed, runs in zip(batch["row"], batch["size"], batch["packed"], batch["runs"]):
+                held.append(strings_of(row, unpacked(packed, size), runs))
                 if sum(map(len, held)) > STRINGS_AT_ONCE:
                     yield met()
         if held:
             yield met()
 
     strings = (
-        docs.join(unsure, F.col("row") == F.col("in_row"))
-        .select("row", "text", "runs")
+        packed_texts(docs)
+        .join(unsure, F.col("row") == F.col("in_row"))
+        .select("row", "size", "packed", "runs")
         .mapInPandas(positions, "full long, check int, row long, start int, needed boolean, copies int, spread int")
     )
     copies = F.sum("copies").over(Window.partitionBy("full", "check", "spread"))
@@ -206,8 +227,8 @@ def remove_repeated_strings(docs: DataFrame, text: str = "text", id_column: str
             ends = runs.offsets.to_numpy()
             firsts, lasts = (column.to_numpy() for column in runs.values.flatten())
             n_bytes, kept, n_spans = [], [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                data = (text or "").encode()
+            for i, (packed, size) in enumerate(zip(batch.column("packed").to_pylist(), batch.column("size").to_pylist())):
+                data = unpacked(packed, size)
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, firsts[ends[i] : ends[i + 1]], 1)
                 np.add.at(change, lasts[ends[i] : ends[i + 1]] + LENGTH, -1)
@@ -218,6 +239,6 @@ def remove_repeated_strings(docs: DataFrame, text: str = "text", id_column: str
             found = {"n_bytes": pa.array(n_bytes, pa.int64()), "kept": pa.array(kept, pa.binary()), "n_spans": pa.array(n_spans, pa.int64())}
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | found)
 
-    joined = numbered.join(removed, F.col("row") == F.col("in_row"), "left").select("doc_id", "text", "runs")
+    joined = packed_texts(numbered).join(removed, F.col("row") == F.col("in_row"), "left").select("doc_id", "size", "packed", "runs")
     id_type = numbered.schema["doc_id"].dataType.simpleString()
     return joined.mapInArrow(cut, f"doc_id {id_type}, n_bytes long, kept binary, n_spans long")

@@ -13,7 +13,7 @@ from sensorlake.llm.decontaminate import mark_contaminated
 from sensorlake.llm.host_quality import judge_documents
 from sensorlake.llm.line_chunks import line_chunks, remove_repeated_chunks
 from sensorlake.llm.simhash import drop_near_duplicates, near_duplicate_groups, tile_links, with_component
-from sensorlake.llm.suffix_dedup import remove_repeated_strings
+from sensorlake.llm.suffix_dedup import packed_texts, remove_repeated_strings, unpacked
 
 ASCII_LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -211,6 +211,13 @@ def test_repeated_strings(documents):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_texts_travel_packed(spark):
+    texts = ["", None, "é" * 3, "the pump was checked and the valve was closed " * 40]
+    rows = packed_texts(spark.createDataFrame(list(enumerate(texts)), "row long, text string")).orderBy("row").collect()
+    assert [unpacked(bytes(r["packed"]), r["size"]).decode() for r in rows] == [text or "" for text in texts]
+    assert len(rows[3]["packed"]) < len(texts[3]) / 10
+
+
 def test_repeated_strings_keep_ids_of_any_kind(spark):
     # Made-up texts: a hot passage in most documents, over several tasks.
     hot = "".join(chr(97 + i * i % 23) for i in range(260))
