@@ -102,5 +102,6 @@ def test_many_files_are_listed_in_few_tasks(spark, work_dir):
     assert few < len(names)
     assert 0 < most_tasks(spark, lambda: ingest._read_csv(spark, work_dir, [f"{name}.csv" for name in names])) <= few
     ingest.convert_csv(spark, work_dir, NOON)
+    assert 0 < most_tasks(spark, lambda: zones.read_zone(spark, f"{work_dir}/landing")) <= few
     assert spark.conf.get(zones.LISTING_TASKS) == before
     assert zones.read_zone(spark, f"{work_dir}/landing").count() == len(names)
