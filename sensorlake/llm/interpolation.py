@@ -6,24 +6,24 @@ share for words never seen. How much each counts depends on how frequent the
 predecessor is; those weights are learned by expectation-maximisation from
 occurrences in a part of the training documents that the estimates leave out.
 
-Every word is a context of its own. Occurrences travel to the counts of their
-words in compressed blocks, and only sums per document come back. Words that
-make up at least a millionth of the corpus, a million at most, and frequent pairs
-have their counts in every task, so their occurrences are dealt over many blocks
-and no task gets a large share of the corpus. An occurrence with one rare word,
-be it the predecessor or the word itself, meets the counts of that one; where
-both are rare, their counts are joined.
+Every word is a context of its own. Texts are turned into numbers once, in
+slices of a few megabytes. A slice sends each of its different words and pairs
+of words once, with its own count, to the place where the counts of all slices
+are added up, and gets the sums back. So what travels grows with the corpus, and
+a frequent word or pair is no more work than a rare one. The sums of frequent
+ones are in every task and are not sent back to each slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import store
@@ -32,16 +32,16 @@ from sensorlake.llm.common import store
 FOLDS, HELD_OUT, WEIGHTS = 7, 2, 3
 # Words that make up this share of the corpus have their counts in every task.
 WORD_SHARE = 1e-6
-# Pairs of words that make up this share of the corpus are counted ahead.
+# So have pairs of words that make up this share.
 PAIR_SHARE = 1e-5
 # Contexts whose frequencies lie within a factor of four share their weights.
 BUCKET_BASE = 4
 BUCKETS = 34
-END = np.frombuffer(xxhash.xxh64_digest(b"\n"), ">i8")[0].astype(np.int64)
-MIX = np.int64(0x1E3779B97F4A7C15)
+END = xxhash.xxh64_intdigest(b"\n")
+MIX = np.uint64(0x1E3779B97F4A7C15)
 ROUNDS = 40
-# Documents whose words a task holds at a time, and tokens that meet in one group.
-DOCUMENTS_AT_ONCE = 2500
+# Text that a task holds as numbers at a time, and tokens whose counts meet in one group.
+SLICE_BYTES = 6_000_000
 GROUP_TOKENS = 1_200_000
 
 
@@ -49,183 +49,172 @@ def fold(doc_id: str = "doc_id"):
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(FOLDS)).cast("int")
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of a text's words (A-Z lower-cased) and of the end that closes every text."""
-    words = [*(text or "").encode().lower().split(), b"\n"]
-    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">i8")
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte, so that leading zeros take no room."""
+    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def sorted_order(*keys: np.ndarray) -> np.ndarray:
-    """The order by the last key, then by the one before it, and so on; quick for small types and sorted runs."""
-    order = np.argsort(keys[0])
-    for key in keys[1:]:
-        order = order[np.argsort(key[order], kind="stable")]
-    return order
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64).ravel()
 
 
-def pair_key(word: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return (word ^ (word >> 31)) * MIX + before
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the different words (A-Z lower-cased), the number of each token's word, and tokens per text.
 
-
-class Counts:
-    """Counts of frequent words or pairs, in the main training part and in all of it."""
-
-    def __init__(self, rows: pd.DataFrame):
-        rows = rows.sort_values("key")
-        self.key = rows["key"].to_numpy(np.int64)
-        self.n = rows[["n_main", "n"]].to_numpy(np.int64)
-
-    def find(self, key: np.ndarray) -> np.ndarray:
-        """The row of every key, or -1."""
-        if not len(self.key):
-            return np.full(len(key), -1)
-        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        return np.where(self.key[at] == key, at, -1)
-
-    def find_words(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of a slice's words and of their predecessors, which are the same words one place later."""
-        at = self.find(word)
-        return at, np.append(self.find(np.array([END])), at[:-1])
-
-
-def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices of documents with the words in them, their predecessors and the document of each."""
-    for whole in batches:
-        for start in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
-            batch = whole.slice(start, DOCUMENTS_AT_ONCE)
-            texts = [word_hashes(t) for t in batch["text"].to_pylist()]
-            word = np.concatenate(texts).astype(np.int64)
-            # Every text ends in the closing token, which so stands before the next one's first word.
-            yield batch, word, np.append(END, word[:-1]), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-
-
-def tally(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """How often the keys made from (words, predecessors) occur in training: ``key``, ``n_main``, ``n``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, word, before, doc in tokens(batches):
-            chosen, key = keys(word, before)
-            key, at = np.unique(key, return_inverse=True)
-            main = (batch["fold"].to_numpy() != WEIGHTS)[doc[chosen]]
-            n_main = np.bincount(at, main, len(key)).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"key": key, "n_main": n_main, "n": np.bincount(at, minlength=len(key))})
-
-    training = docs.where(fold() != HELD_OUT).select("text", fold().alias("fold"))
-    counted = training.mapInArrow(count, "key long, n_main long, n long")
-    return counted.groupBy("key").agg(F.sum("n_main").alias("n_main"), F.sum("n").alias("n"))
-
-
-def occurrences(docs: DataFrame, left_out: int, words: Counts, pairs: Counts, groups: int, kept: list[str]) -> DataFrame:
-    """All tokens in compressed blocks, dealt so that those whose counts must meet share a ``group``.
-
-    A block holds for every token ``word``, ``context``, ``counted`` (not in the
-    fold ``left_out``) and the columns ``kept`` of its document. ``context`` is
-    the predecessor's row of ``words``, or -1 if both are rare. For a frequent
-    word after a rare one, ``word`` is the predecessor and ``context`` is -2 less
-    the word's row.
+    Every text is closed by an end, which is word 0.
     """
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        zstd = pa.ipc.IpcWriteOptions(compression="zstd")
-        for batch, word, before, doc in tokens(batches):
-            at, context = words.find_words(word)
-            after_rare = (context < 0) & (at >= 0)
-            context = np.where(after_rare, -2 - at, context)
-            word = np.where(after_rare, before, word)
-            # Frequent pairs may go anywhere, frequent words by pair, and rare words stay together.
-            key = pair_key(word, before)
-            place = np.where((context < 0) | (at < 0), word, np.where(pairs.find(key) >= 0, doc, key))
-            group = ((place * MIX).view(np.uint64) >> np.uint64(33)) % np.uint64(groups)
-            group, context = group.astype(np.min_scalar_type(groups)), context.astype(np.int32)
-            order = sorted_order(context, word, group)
-            block = pa.RecordBatch.from_arrays(
-                [pa.array(word[order]), pa.array(context[order])]
-                + [batch[c].take(pa.array(doc[order])) for c in ("counted", *kept)],
-                ["word", "context", "counted", *kept],
-            )
-            group, first = np.unique(group[order], return_index=True)
-            data = []
-            for a, b in zip(first, np.append(first[1:], len(order))):
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words, text = split.flatten(), pc.list_parent_indices(split)
+    kept = pc.greater(pc.binary_length(words), 0)
+    words = words.filter(kept).dictionary_encode()
+    length = np.bincount(text.filter(kept).to_numpy(), minlength=len(texts))
+    hashes = map(xxhash.xxh64_intdigest, words.dictionary.cast(pa.binary()).to_pylist())
+    code = np.insert(words.indices.to_numpy().astype(np.int64) + 1, np.cumsum(length), 0)
+    return np.array([END, *hashes], np.uint64), code, length + 1
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as numbers; those that the weights are learned from have slices of their own."""
+    for batch in batches:
+        learning = pc.fill_null(pc.equal(batch["fold"], WEIGHTS), False)
+        for part in (batch.filter(learning), batch.filter(pc.invert(learning))):
+            size = np.cumsum(pc.fill_null(pc.binary_length(part["text"]), 0).to_numpy().astype(np.int64))
+            cuts = np.flatnonzero(np.diff(size // SLICE_BYTES, prepend=-1, append=-1))
+            for start, end in zip(cuts, cuts[1:]):
+                docs = part.slice(start, end - start)
+                word, code, length = numbered_words(docs["text"])
+                # A missing id is in no fold, so it is left out of training as well.
+                trained = pc.fill_null(pc.not_equal(docs["fold"], HELD_OUT), False)
+                kept = [docs["doc_id"], trained, pa.array(length)]
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, block.schema, options=zstd) as out:
-                    out.write_batch(block.slice(a, b - a))
-                data.append(sink.getvalue().to_pybytes())
-            yield pa.RecordBatch.from_pydict({"group": group.astype(np.int64), "block": data})
+                block = pa.RecordBatch.from_arrays(kept, ["doc_id", "trained", "length"])
+                with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(block)
+                row = {"learning": docs["fold"][0].as_py() == WEIGHTS, "n_words": len(word), "n_tokens": len(code)}
+                row |= {"n_trained": int(length[trained.to_numpy(zero_copy_only=False)].sum())}
+                row |= {"docs": sink.getvalue().to_pybytes(), "words": packed(word), "tokens": packed(code)}
+                yield pa.RecordBatch.from_pylist([row])
 
-    # A missing id is in no fold, so it is left out as well.
-    counted = F.coalesce(fold() != left_out, F.lit(False)).alias("counted")
-    return docs.select("text", *kept, counted).mapInArrow(deal, "group long, block binary")
 
+SLICE = "learning boolean, n_words long, n_tokens long, n_trained long, docs binary, words binary, tokens binary"
 
-def _sums(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sums of ``values`` from each start to the next, given back for every row."""
-    return np.repeat(np.add.reduceat(values, starts), np.diff(np.append(starts, len(values))))
 
+class Slice:
+    """The different words and pairs of a slice, and where they stand in its documents.
 
-def shares(n_context: np.ndarray, n_word: np.ndarray, n_pair: np.ndarray) -> pd.DataFrame:
-    """For each token its context's bucket, its count and its share after the context."""
-    bucket = np.where(n_context > 0, np.log(np.maximum(n_context, 1)) // np.log(BUCKET_BASE) + 1, 0).astype(int)
-    return pd.DataFrame({"bucket": bucket, "n_word": n_word, "p_pair": n_pair / np.maximum(n_context, 1)})
+    ``key`` holds the words' keys, which are odd, and then those of the pairs, which are even.
+    """
 
+    def __init__(self, row: dict):
+        self.docs = pa.ipc.open_stream(row["docs"]).read_all()
+        self.length = self.docs["length"].to_numpy()
+        hashes = unpacked(row["words"], row["n_words"]).view(np.uint64)
+        self.token = unpacked(row["tokens"], row["n_tokens"])
+        # Every text ends in word 0, which so stands before the next one's first word.
+        pair, self.pair = np.unique(self.token * len(hashes) + np.append(0, self.token[:-1]), return_inverse=True)
+        self.word, self.before = np.divmod(pair, len(hashes))
+        of_word, of_before = hashes[self.word], hashes[self.before]
+        pair_key = (of_word ^ (of_word >> np.uint64(31))) * MIX + of_before
+        self.key = np.concatenate([hashes | np.uint64(1), pair_key & ~np.uint64(1)])
+        self.order = np.argsort(self.key)
+
+    def trained(self) -> np.ndarray:
+        """How often each key occurs in the slice's training documents."""
+        counted = np.repeat(self.docs["trained"].to_numpy(), self.length)
+        n_words = len(self.key) - len(self.word)
+        n = [np.bincount(self.token[counted], minlength=n_words), np.bincount(self.pair[counted], minlength=len(self.word))]
+        return np.concatenate(n)
 
-def estimates(blocks: pa.Table, words: Counts, pairs: Counts, main: bool) -> tuple[pa.Table, pd.DataFrame]:
-    """The tokens of a group and their ``shares``; those of rare words after rare ones lack the context's count.
 
-    With ``main`` the counts of frequent words and pairs are those of the main training part.
-    """
-    table = pa.concat_tables(pa.ipc.open_stream(b).read_all() for b in blocks["block"].to_pylist())
-    word, context, counted = (table[c].to_numpy() for c in ("word", "context", "counted"))
-    order = sorted_order(context, word)
-    word, context, counted = word[order], context[order], counted[order].astype(np.int64)
-    new_word = np.append(True, word[1:] != word[:-1])
-    new_pair = new_word | np.append(True, context[1:] != context[:-1])
-    after_rare = context < -1
-    n_word = _sums(np.flatnonzero(new_word), counted * ~after_rare)
-    n_pair = _sums(np.flatnonzero(new_pair), counted)
-    column = 0 if main else 1
-    at = words.find(word)
-    n_word[at >= 0] = words.n[at[at >= 0], column]
-    before = np.zeros_like(word)
-    before[context >= 0] = words.key[context[context >= 0]]
-    at = np.where(context >= 0, pairs.find(pair_key(word, before)), -1)
-    n_pair[at >= 0] = pairs.n[at[at >= 0], column]
-    n_context = np.zeros_like(word)
-    n_context[context >= 0] = words.n[context[context >= 0], column]
-    n_context[after_rare] = n_word[after_rare]
-    n_word[after_rare] = words.n[-2 - context[after_rare], column]
-    return table.take(pa.array(order)), shares(n_context, n_word, n_pair)
-
-
-def rare_pairs(docs: DataFrame, words: Counts, rare: DataFrame) -> DataFrame:
-    """Every occurrence of a rare word after a rare one: ``doc_id``, ``fold`` and its counts.
-
-    ``rare`` holds the counts of the words that ``words`` lacks. The counts are
-    ``n_context``, ``n_word`` and ``n_pair``, and with ``_main`` those of the main training part.
+class Counts:
+    """Counts of the frequent words and pairs."""
+
+    def __init__(self, key: np.ndarray, n: np.ndarray):
+        order = np.argsort(key)
+        self.key, self.n = key[order], n[order]
+
+    def fill(self, key: np.ndarray, n: np.ndarray) -> None:
+        """Put the counts of those keys that are frequent into ``n``."""
+        if len(self.key):
+            at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+            found = self.key[at] == key
+            n[found] = self.n[at[found]]
+
+
+def deal(cut: DataFrame, groups: int) -> DataFrame:
+    """Every slice's keys in rising order and its own counts, cut into ranges of keys that share a ``group``."""
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                found = Slice(row)
+                key, n = found.key[found.order], found.trained()[found.order]
+                group, first = np.unique((key >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32), return_index=True)
+                ends = np.append(first[1:], len(key))
+                columns = {"slice": [row["slice"]] * len(group), "learning": [row["learning"]] * len(group)}
+                columns |= {"group": group.astype(np.int64), "size": ends - first}
+                columns |= {"keys": [packed(np.diff(key[a:b], prepend=np.uint64(0))) for a, b in zip(first, ends)]}
+                yield pa.RecordBatch.from_pydict(columns | {"n": [packed(n[a:b]) for a, b in zip(first, ends)]})
+
+    return cut.mapInArrow(ranges, "slice long, learning boolean, group long, size long, keys binary, n binary")
+
+
+def add_up(dealt: DataFrame, least_word: float, least_pair: float) -> DataFrame:
+    """The counts over all slices, sent back to every slice in the order of its keys.
+
+    ``n_main`` leaves out the slices that the weights are learned from. Keys with
+    at least ``least_word`` or ``least_pair`` occurrences get zeros; each group
+    returns them once, in a row without ``slice``, with its number of words.
     """
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, word, before, doc in tokens(batches):
-            of_word, of_before = words.find_words(word)
-            chosen = np.flatnonzero((of_word < 0) & (of_before < 0))
-            of_doc = [batch[c].take(pa.array(doc[chosen])) for c in ("doc_id", "fold")]
-            columns = [*of_doc, pa.array(word[chosen]), pa.array(before[chosen])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fold", "word", "context"])
-
-    def with_counts(found: DataFrame, name: str) -> DataFrame:
-        counts = rare.select(F.col("key").alias(name), F.col("n_main").alias(f"n_{name}_main"), F.col("n").alias(f"n_{name}"))
-        return found.join(counts, name, "left")
-
-    kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fold int, word long, context long"
-    found = with_counts(docs.select("doc_id", "text", fold().alias("fold")).mapInArrow(pick, kind), "word")
-    pair = Window.partitionBy("word", "context")
-    found = found.withColumns(
-        {
-            "n_pair_main": F.count_if(~F.col("fold").isin(HELD_OUT, WEIGHTS)).over(pair),
-            "n_pair": F.count_if(F.col("fold") != HELD_OUT).over(pair),
-        }
-    )
-    found = with_counts(found, "context").drop("word", "context")
-    return store(found.fillna(0, [c for c in found.columns if c.startswith("n_")]), "rare_pairs")
+    def total(blocks: pa.Table) -> pa.Table:
+        rows = blocks.to_pylist()
+        sizes = [r["size"] for r in rows]
+        key = np.concatenate([np.cumsum(unpacked(r["keys"], r["size"]).view(np.uint64)) for r in rows])
+        n = np.concatenate([unpacked(r["n"], r["size"]) for r in rows])
+        order = np.argsort(key)
+        key = key[order]
+        new = np.append(True, key[1:] != key[:-1])
+        starts = np.flatnonzero(new)
+        at = np.empty_like(order)
+        at[order] = np.cumsum(new) - 1
+        key = key[starts]
+        main = np.repeat([not r["learning"] for r in rows], sizes)
+        sums = {"n_main": np.add.reduceat((n * main)[order], starts), "n": np.add.reduceat(n[order], starts)}
+        is_word = key % np.uint64(2) == 1
+        often = sums["n"] >= np.where(is_word, least_word, least_pair)
+        shared = {"slice": None, "learning": None, "group": rows[0]["group"], "size": int(often.sum())}
+        shared |= {"keys": packed(key[often]), "n_words": int((is_word & (sums["n"] > 0)).sum())}
+        found = [shared | {c: packed(s[often]) for c, s in sums.items()}]
+        ends = np.cumsum(sizes)
+        for r, a, b in zip(rows, ends - sizes, ends):
+            back = {c: packed(np.where(often, 0, s)[at[a:b]]) for c, s in sums.items()}
+            found.append(r | back | {"keys": None, "n_words": 0})
+        return pa.Table.from_pylist(found, schema)
+
+    kinds = {"slice": pa.int64(), "learning": pa.bool_(), "group": pa.int64(), "size": pa.int64(), "keys": pa.binary()}
+    schema = pa.schema(kinds | {"n_words": pa.int64(), "n_main": pa.binary(), "n": pa.binary()})
+    columns = "slice long, learning boolean, group long, size long, keys binary, n_words long, n_main binary, n binary"
+    return dealt.groupBy("group").applyInArrow(total, columns)
+
+
+def with_counts(rows: pa.Table, often: Counts) -> tuple[Slice, np.ndarray, np.ndarray]:
+    """A slice from its own row and the rows sent back to it, with the counts of its words and of its pairs."""
+    rows = sorted(rows.to_pylist(), key=lambda r: r["group"])
+    found = Slice(rows[0])
+    n = np.empty(len(found.key), np.int64)
+    n[found.order] = np.concatenate([unpacked(r["counts"], r["size"]) for r in rows[1:]])
+    often.fill(found.key, n)
+    return found, *np.split(n, [len(n) - len(found.word)])
+
+
+def shares(n_context: np.ndarray, n_pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair its context's bucket and its share after the context."""
+    bucket = np.where(n_context > 0, np.log(np.maximum(n_context, 1)) // np.log(BUCKET_BASE) + 1, 0).astype(int)
+    return bucket, n_pair / np.maximum(n_context, 1)
 
 
 def learn_weights(events: pd.DataFrame) -> np.ndarray:
@@ -254,74 +243,70 @@ def score_documents(docs: DataFrame) -> DataFrame:
     A missing text is empty and has the closing token only. Rows that share an
     id, or have none, are scored together as one document in several parts.
     """
-    counts = store(tally(docs, lambda word, before: (slice(None), word)), "word_counts")
-    total, total_main, vocabulary = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_main"), F.lit(0)), F.count("*")
+    cut = docs.select("doc_id", "text", fold().alias("fold")).mapInArrow(slices, SLICE)
+    cut = store(cut.withColumn("slice", F.monotonically_increasing_id()), "numbered_words")
+    tokens, total, total_main = cut.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_trained", F.when(~F.col("learning"), F.col("n_trained")))]
     ).first()
-    # Every row stands for at least a millionth of all tokens, so there are a million at most.
-    words = Counts(counts.where(F.col("n") >= WORD_SHARE * total).toPandas())
-    rare = rare_pairs(docs, words, counts.where(F.col("n") < WORD_SHARE * total))
-    often = Counts(counts.where(F.col("n") >= PAIR_SHARE * total).toPandas())
-
-    def frequent_pairs(word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        of_word, of_before = often.find_words(word)
-        chosen = np.flatnonzero((of_word >= 0) & (of_before >= 0))
-        return chosen, pair_key(word[chosen], before[chosen])
-
-    pairs = Counts(tally(docs, frequent_pairs).where(F.col("n") >= PAIR_SHARE * total).toPandas())
-    groups = total // GROUP_TOKENS + 1
-
-    def events_of(found: pd.DataFrame) -> pa.Table:
-        # Ratios to the uniform estimate, to an eighth of a power of two; zero stays zero.
-        fine = lambda p: np.where(p > 0, np.round(np.log2(np.maximum(p * (vocabulary + 1), 1e-300)) * 8), -9999).astype(int)
-        events = pd.DataFrame(
-            {"bucket": found["bucket"], "pair": fine(found["p_pair"]), "word": fine(found["n_word"] / max(total_main, 1))}
-        )
-        return pa.Table.from_pandas(events.value_counts().rename("n").reset_index(), preserve_index=False)
-
-    def held_out_events(blocks: pa.Table) -> pa.Table:
-        table, found = estimates(blocks, words, pairs, main=True)
-        return events_of(found[~table["counted"].to_numpy() & (table["context"].to_numpy() != -1)])
-
-    def rare_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = (batch[c].to_numpy() for c in ("n_context_main", "n_word_main", "n_pair_main"))
-            yield from events_of(shares(*n)).to_batches()
-
-    training = occurrences(docs.where(fold() != HELD_OUT), WEIGHTS, words, pairs, groups, kept=[])
-    kind = "bucket long, pair long, word long, n long"
-    events = training.groupBy("group").applyInArrow(held_out_events, kind)
-    events = events.unionByName(rare.where(F.col("fold") == WEIGHTS).mapInArrow(rare_events, kind))
+    least = (max(share * total, 1) for share in (WORD_SHARE, PAIR_SHARE))
+    counts = store(add_up(deal(cut, tokens // GROUP_TOKENS + 1), *least), "word_counts")
+    # Every row stands for at least a millionth of all tokens, so there are a million words at most.
+    shared = counts.where("slice is null").select("size", "keys", "n_words", "n_main", "n").collect()
+    vocabulary = sum(r["n_words"] for r in shared)
+
+    def of_slices(column: str, chosen: str) -> tuple[DataFrame, Counts]:
+        """The chosen slices with the rows sent back to them, and the counts that all of them share."""
+        back = counts.where("slice is not null").where(chosen).select("slice", "group", "size", F.col(column).alias("counts"))
+        own = cut.where(chosen).withColumn("group", F.lit(-1).cast("long"))
+        none = np.array([], np.int64)
+        key, n = (np.concatenate([none, *[unpacked(r[c], r["size"]) for r in shared]]) for c in ("keys", column))
+        return own.unionByName(back, allowMissingColumns=True), Counts(key.view(np.uint64), n)
+
+    def fine(p: np.ndarray) -> np.ndarray:
+        """Ratios to the uniform estimate, to an eighth of a power of two; zero stays zero."""
+        return np.where(p > 0, np.round(np.log2(np.maximum(p * (vocabulary + 1), 1e-300)) * 8), -9999).astype(int)
+
+    learning, often_main = of_slices("n_main", "learning")
+
+    def events_of(rows: pa.Table) -> pa.Table:
+        found, n_word, n_pair = with_counts(rows, often_main)
+        bucket, p_pair = shares(n_word[found.before], n_pair)
+        events = pd.DataFrame({"bucket": bucket, "pair": fine(p_pair), "word": fine(n_word / max(total_main, 1))[found.word]})
+        events["n"] = np.bincount(found.pair)
+        return pa.Table.from_pandas(events.groupby(["bucket", "pair", "word"], as_index=False).sum(), preserve_index=False)
+
+    events = learning.groupBy("slice").applyInArrow(events_of, "bucket long, pair long, word long, n long")
     events = events.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
     for c in ("pair", "word"):
         events[c] = np.where(events[c] == -9999, 0, np.exp2(events[c] / 8))
     weights = learn_weights(events)
 
-    def sums(doc_id: pa.Array | pa.ChunkedArray, found: pd.DataFrame) -> pa.Table:
-        n_word, w = found["n_word"].to_numpy(), weights[found["bucket"]]
-        p = w[:, 0] * found["p_pair"] + w[:, 1] * n_word / max(total, 1) + w[:, 2] / (vocabulary + 1)
-        columns = {"n_tokens": np.ones_like(n_word), "n_known": (n_word > 0).astype(np.int64)}
-        columns |= {"base_score": np.log10((n_word + 1) / (total + vocabulary + 1)), "score": np.log10(p.to_numpy())}
-        scored = pa.table({"doc_id": doc_id} | columns)
-        return scored.group_by("doc_id").aggregate([(c, "sum") for c in columns]).rename_columns(["doc_id", *columns])
-
-    def score(blocks: pa.Table) -> pa.Table:
-        table, found = estimates(blocks, words, pairs, main=False)
-        complete = table["context"].to_numpy() != -1
-        return sums(table["doc_id"].filter(pa.array(complete)), found[complete])
-
-    def rare_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = (batch[c].to_numpy() for c in ("n_context", "n_word", "n_pair"))
-            yield from sums(batch["doc_id"], shares(*n)).to_batches()
+    scored, often = of_slices("n", "true")
+
+    def score(rows: pa.Table) -> pa.Table:
+        found, n_word, n_pair = with_counts(rows, often)
+        bucket, p_pair = shares(n_word[found.before], n_pair)
+        w = weights[bucket]
+        p = w[:, 0] * p_pair + w[:, 1] * n_word[found.word] / max(total, 1) + w[:, 2] / (vocabulary + 1)
+        starts = np.cumsum(found.length) - found.length
+        per_document = {
+            "n_tokens": found.length,
+            "n_known": np.add.reduceat((n_word > 0).astype(np.int64)[found.token], starts),
+            "base_score": np.add.reduceat(np.log10((n_word + 1) / (total + vocabulary + 1))[found.token], starts),
+            "score": np.add.reduceat(np.log10(p)[found.pair], starts),
+        }
+        return pa.table({"doc_id": found.docs["doc_id"]} | per_document)
 
     kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
-    parts = occurrences(docs, HELD_OUT, words, pairs, groups, kept=["doc_id"]).groupBy("group").applyInArrow(score, kind)
-    parts = parts.unionByName(rare.mapInArrow(rare_score, kind))
-    return parts.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        F.sum("base_score").alias("base_score"),
-        F.sum("score").alias("score"),
+    return (
+        scored.groupBy("slice")
+        .applyInArrow(score, kind)
+        .groupBy("doc_id")
+        .agg(
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum("n_known").alias("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            F.sum("base_score").alias("base_score"),
+            F.sum("score").alias("score"),
+        )
     )

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from sensorlake.llm import interpolation, url_filter
 from sensorlake.llm.chat import conversation_digest, training_examples
+from sensorlake.llm.common import store
 from sensorlake.llm.cutting_stock import plan
 from sensorlake.llm.html_text import different_pages, extract_text
 from sensorlake.llm.interpolation import score_documents
@@ -127,6 +128,30 @@ def test_scores_do_not_depend_on_which_words_count_as_frequent(spark, monkeypatc
         assert split[i]["score"] == pytest.approx(r["score"])
 
 
+def test_counts_come_back_by_slice_and_not_by_document(spark, monkeypatch):
+    # Made-up sentences; short slices and small groups make every document meet most groups.
+    draw = np.random.default_rng(4)
+    rows = [(i, " ".join(f"w{k}" for k in draw.zipf(1.3, 12) % 900)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    scores = lambda: {r["doc_id"]: r for r in score_documents(docs).collect()}
+    whole, stored = scores(), {}
+
+    def counted(df, name):
+        table = store(df, name)
+        stored[name] = table.count()
+        return table
+
+    monkeypatch.setattr(interpolation, "store", counted)
+    monkeypatch.setattr(interpolation, "GROUP_TOKENS", 500)
+    monkeypatch.setattr(interpolation, "SLICE_BYTES", 10_000, raising=False)
+    cut = scores()
+    assert 16 <= stored["word_counts"] < len(rows)
+    assert cut.keys() == whole.keys()
+    for i, r in whole.items():
+        assert cut[i][:4] == r[:4]
+        assert cut[i][4:] == pytest.approx(r[4:])
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["http://A.net/x", "https://b.example.net/en/1", "http://example.com/de/", "http://x.org/fr/9?q=1", "http://notnet/x"]
     urls += [None, "", "no scheme", "http://c.net", "http://x.com/a#b?c", "http://example.net/en?x"]
