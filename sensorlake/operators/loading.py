@@ -73,7 +73,12 @@ def stage_load_rejects(stage_lines: DataFrame) -> DataFrame:
     Aggregated per file with partial aggregation, so a very large file does not
     concentrate on one task.
     """
-    return _file_checks(parse_stage_lines(stage_lines)).where(F.col("bad_lines") > 0)
+    return rejected_files(parse_stage_lines(stage_lines))
+
+
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """``stage_load_rejects`` for lines that are already parsed."""
+    return _file_checks(parsed).where(F.col("bad_lines") > 0)
 
 
 def load_stage_files(stage_lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
@@ -84,8 +89,12 @@ def load_stage_files(stage_lines: DataFrame, loaded: DataFrame | None = None) ->
     found by one aggregation and removed by an anti-join against that small
     list of names.
     """
-    parsed = parse_stage_lines(stage_lines)
+    return loadable_lines(parse_stage_lines(stage_lines), loaded)
+
+
+def loadable_lines(parsed: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """``load_stage_files`` for lines that are already parsed."""
     if loaded is not None:
         parsed = parsed.join(loaded.select("stage_file").distinct(), "stage_file", "left_anti")
-    bad_files = _file_checks(parsed).where(F.col("bad_lines") > 0).select("stage_file")
+    bad_files = rejected_files(parsed).select("stage_file")
     return parsed.join(bad_files, "stage_file", "left_anti").select(*LOAD_COLUMNS)
